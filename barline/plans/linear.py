@@ -56,3 +56,114 @@ def series_linear_predictions(spark: SparkSession, root: str) -> DataFrame:
     preds = close_on_open_predictions(prepared_stock_pairs(spark, root))
     preds.write.mode("overwrite").partitionBy("series_id").parquet(path)
     return spark.read.parquet(path).select("series_id", "trade_date", "actual", "prediction")
+
+
+# Method labels of the panel forecasts.
+LINEAR_METHOD = "linear"
+LAGGED_METHOD = "linear_lag1"
+
+
+def _panel():
+    from barline.plans import panel as panel_jobs
+    return panel_jobs
+
+
+def panel_vectors(labelled: DataFrame, lagged: bool = False) -> DataFrame:
+    """Per target and date: split, label and the 73 features (same-day or previous date).
+
+    The previous date's features come from an equi-join of the panel with
+    itself shifted by one date number, so no window runs over the whole panel.
+    """
+    pj = _panel()
+    from barline.operators import panel as op
+    cols = op.panel_columns(pj.PANEL_SERIES)
+    if lagged:
+        prev = labelled.select((F.col("date_idx") + 1).alias("date_idx"),
+                               *[F.col(c).alias(f"_prev_{c}") for c in cols])
+        current_rows = labelled.select("date_idx", "trade_date", "split", *pj.TARGETS)
+        joined = current_rows.join(prev, "date_idx")
+        base = joined.select("trade_date", "split", *pj.TARGETS,
+                             *[F.col(f"_prev_{c}").alias(c) for c in cols if c not in pj.TARGETS],
+                             *[F.col(f"_prev_{t}").alias(f"_lagged_{t}") for t in pj.TARGETS])
+        # Features of a target are the lagged columns, the lagged other targets included.
+        rows = []
+        for t in pj.TARGETS:
+            feats = [f"_lagged_{c}" if c in pj.TARGETS else c for c in op.feature_columns(pj.PANEL_SERIES, t)]
+            rows.append(base.select(F.lit(t).alias("target"), "trade_date", "split",
+                                    F.col(t).alias("label"), F.array(*feats).alias("features")))
+        out = rows[0]
+        for r in rows[1:]:
+            out = out.unionByName(r)
+        return out
+    per_target = F.explode(F.array(*[
+        F.struct(F.lit(t).alias("target"), F.col(t).alias("label"),
+                 F.array(*op.feature_columns(pj.PANEL_SERIES, t)).alias("features"))
+        for t in pj.TARGETS])).alias("_t")
+    return labelled.select("trade_date", "split", per_target) \
+        .select("_t.target", "trade_date", "split", "_t.label", "_t.features")
+
+
+def _complete(vectors: DataFrame) -> DataFrame:
+    return vectors.where(F.forall("features", lambda x: x.isNotNull()))
+
+
+def fit_panel_models(vectors: DataFrame) -> DataFrame:
+    """One least-squares model per target over its complete training rows."""
+    train = _complete(vectors).where((F.col("split") == "train") & F.col("label").isNotNull())
+    from barline.models.linear import fit_ols
+    return fit_ols(train, n_features=73)
+
+
+def forecast_panel(vectors: DataFrame, models: DataFrame, method: str) -> DataFrame:
+    """Predictions for every complete test row of a fitted target."""
+    from barline.models.linear import predict
+    test = _complete(vectors).where(F.col("split") == "test")
+    return predict(models, test).select(F.lit(method).alias("method"), "target", "trade_date",
+                                        "prediction")
+
+
+def fit_linear_models(spark: SparkSession, root: str) -> DataFrame:
+    """Per core stock target, the least-squares model on its 73 same-day features."""
+    return fit_panel_models(panel_vectors(_panel().labelled_panel(spark, root)))
+
+
+def linear_forecast_run(spark: SparkSession, root: str) -> DataFrame:
+    """Fit each core stock's close on the other same-day panel columns and predict test dates.
+
+    The models are written first (one row per target) and read back for
+    scoring, so the fit runs once; the forecasts are written partitioned by
+    method and target, and the stored forecasts are returned.
+    """
+    from barline.sources.forecasts import write_by_key
+    vectors = panel_vectors(_panel().labelled_panel(spark, root))
+    models_path = store_path(spark, "models", LINEAR_METHOD)
+    fit_panel_models(vectors).write.mode("overwrite").parquet(models_path)
+    models = spark.read.parquet(models_path)
+    path = store_path(spark, "forecasts", LINEAR_METHOD)
+    write_by_key(forecast_panel(vectors, models, LINEAR_METHOD), path)
+    return spark.read.parquet(path).select("method", "target", "trade_date", "prediction")
+
+
+def lagged_linear_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Least squares on the previous panel date's features: a true one-day-ahead forecast."""
+    vectors = panel_vectors(_panel().labelled_panel(spark, root), lagged=True)
+    models = fit_panel_models(vectors)
+    return forecast_panel(vectors, models, LAGGED_METHOD)
+
+
+def unscale_panel_forecasts(spark: SparkSession, root: str) -> DataFrame:
+    """Linear panel forecasts mapped back to price units with the target column's bounds."""
+    from barline.operators import panel as op
+    pj = _panel()
+    vectors = panel_vectors(pj.labelled_panel(spark, root))
+    preds = forecast_panel(vectors, fit_panel_models(vectors), LINEAR_METHOD)
+    smooth = op.smoothed_series(*pj.panel_inputs(spark, root))
+    w = Window.partitionBy("series")
+    closes = smooth.select(
+        F.concat("series", F.lit("_Close")).alias("target"), "trade_date",
+        F.col("close").alias("actual"),
+        F.min("close").over(w).alias("_lo"), F.max("close").over(w).alias("_hi"))
+    return preds.join(closes, ["target", "trade_date"], "left").select(
+        "target", "trade_date", "prediction",
+        scale.unscale(F.col("prediction"), F.col("_lo"), F.col("_hi")).alias("price"),
+        "actual")

@@ -4,13 +4,13 @@ SELECT 'ticker' AS column_name, count(*) FILTER (WHERE ticker IS NULL) AS nulls
 UNION ALL
 SELECT 'trade_date' AS column_name, count(*) FILTER (WHERE trade_date IS NULL) AS nulls FROM daily_bars
 UNION ALL
-SELECT 'open' AS column_name, count(*) FILTER (WHERE open IS NULL OR isnan(open)) AS nulls FROM daily_bars
+SELECT 'open' AS column_name, count(*) FILTER (WHERE open IS NULL OR lower(CAST(open AS VARCHAR)) IN ('nan', '-nan')) AS nulls FROM daily_bars
 UNION ALL
-SELECT 'high' AS column_name, count(*) FILTER (WHERE high IS NULL OR isnan(high)) AS nulls FROM daily_bars
+SELECT 'high' AS column_name, count(*) FILTER (WHERE high IS NULL OR lower(CAST(high AS VARCHAR)) IN ('nan', '-nan')) AS nulls FROM daily_bars
 UNION ALL
-SELECT 'low' AS column_name, count(*) FILTER (WHERE low IS NULL OR isnan(low)) AS nulls FROM daily_bars
+SELECT 'low' AS column_name, count(*) FILTER (WHERE low IS NULL OR lower(CAST(low AS VARCHAR)) IN ('nan', '-nan')) AS nulls FROM daily_bars
 UNION ALL
-SELECT 'close' AS column_name, count(*) FILTER (WHERE close IS NULL OR isnan(close)) AS nulls FROM daily_bars
+SELECT 'close' AS column_name, count(*) FILTER (WHERE close IS NULL OR lower(CAST(close AS VARCHAR)) IN ('nan', '-nan')) AS nulls FROM daily_bars
 UNION ALL
 SELECT 'volume' AS column_name, count(*) FILTER (WHERE volume IS NULL) AS nulls FROM daily_bars
 UNION ALL

@@ -31,8 +31,8 @@ def wide_to_bars(wide: DataFrame, symbols: Sequence[str] = CORE_STOCKS,
     its values are missing.  Volume stays a double.
     """
     d = trim_space(F.col(date_col))
-    valid = d.rlike(r"^\d{4}-\d{2}-\d{2}$") & F.try_to_date(d, F.lit("yyyy-MM-dd")).isNotNull()
-    dated = wide.where(valid).withColumn("_date", F.try_to_date(d, F.lit("yyyy-MM-dd")))
+    valid = d.rlike(r"^\d{4}-\d{2}-\d{2}$") & F.try_to_date(d, "yyyy-MM-dd").isNotNull()
+    dated = wide.where(valid).withColumn("_date", F.try_to_date(d, "yyyy-MM-dd"))
     per_symbol = F.explode(F.array(*[
         F.struct(
             F.lit(s).alias("symbol"),
