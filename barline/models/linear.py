@@ -18,6 +18,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from barline.session import ship_package
+
 MODEL_SCHEMA = T.StructType([
     T.StructField("target", T.StringType()),
     T.StructField("n_train", T.LongType()),
@@ -90,6 +92,7 @@ def fit_ols(rows: DataFrame, n_features: int, min_rows: int | None = None) -> Da
     than the number of parameters) or a rank-deficient design gets no row.
     """
     need = (n_features + 2) if min_rows is None else min_rows
+    ship_package(rows.sparkSession)
     partial = rows.select("target", "features", "label").mapInPandas(_partial_factors, _FACTOR_SCHEMA)
     return partial.groupBy("target").applyInPandas(_solve_group(need), MODEL_SCHEMA)
 

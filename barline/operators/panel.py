@@ -51,10 +51,12 @@ def processed_series(stocks: DataFrame, indicators: DataFrame) -> DataFrame:
     becomes the mean of the non-NULL values at this and the previous
     calendar date, then ``(x - min) / (max - min)`` over the series' dates.
     Input frames: ``series, trade_date, open, high, low, close, volume``.
+    The calendar number of each date (``date_idx``) and the calendar length
+    (``n_dates``) ride along for the split and the frames.
     """
     filled = fill.forward_fill(collapse_repeated_dates(stocks), BAR_FIELDS, by=["series"])
     days = filled.unionByName(indicators.select("series", "trade_date", *BAR_FIELDS))
-    grid = calendar.align_series(days, BAR_FIELDS, key="series")
+    grid = calendar.align_series(days, BAR_FIELDS, key="series", keep_index=True)
     smooth = fill.trailing_mean(grid, BAR_FIELDS, by=["series"])
     return scale.minmax_scale(smooth, BAR_FIELDS, ["series"])
 
@@ -76,10 +78,14 @@ def panel_long(series_rows: DataFrame) -> DataFrame:
 
 
 def panel_wide(series_rows: DataFrame, series_order: Sequence[str]) -> DataFrame:
-    """Pivot to one row per date with ``<series>_<Field>`` columns in table order."""
+    """Pivot to one row per date with ``<series>_<Field>`` columns in table order.
+
+    Calendar columns (``date_idx``, ``n_dates``) present in the input are kept.
+    """
+    keys = ["trade_date"] + [c for c in ("date_idx", "n_dates") if c in series_rows.columns]
     aggs = [F.first(col, ignorenulls=True).alias(label) for col, label in FIELD_LABELS.items()]
-    wide = series_rows.groupBy("trade_date").pivot("series", list(series_order)).agg(*aggs)
-    return wide.select("trade_date", *panel_columns(series_order))
+    wide = series_rows.groupBy(*keys).pivot("series", list(series_order)).agg(*aggs)
+    return wide.select(*keys, *panel_columns(series_order))
 
 
 def feature_vectors(panel: DataFrame, series_order: Sequence[str], targets: Sequence[str],

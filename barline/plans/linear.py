@@ -77,32 +77,22 @@ def panel_vectors(labelled: DataFrame, lagged: bool = False) -> DataFrame:
     pj = _panel()
     from barline.operators import panel as op
     cols = op.panel_columns(pj.PANEL_SERIES)
+    source = labelled
+    rename = {}
     if lagged:
         prev = labelled.select((F.col("date_idx") + 1).alias("date_idx"),
                                *[F.col(c).alias(f"_prev_{c}") for c in cols])
-        current_rows = labelled.select("date_idx", "trade_date", "split", *pj.TARGETS)
-        joined = current_rows.join(prev, "date_idx")
-        base = joined.select("trade_date", "split", *pj.TARGETS,
-                             *[F.col(f"_prev_{c}").alias(c) for c in cols if c not in pj.TARGETS],
-                             *[F.col(f"_prev_{t}").alias(f"_lagged_{t}") for t in pj.TARGETS])
-        # Features of a target are the lagged columns, the lagged other targets included.
-        rows = []
-        for t in pj.TARGETS:
-            feats = [f"_lagged_{c}" if c in pj.TARGETS else c for c in op.feature_columns(pj.PANEL_SERIES, t)]
-            rows.append(base.select(F.lit(t).alias("target"), "trade_date", "split",
-                                    F.col(t).alias("label"), F.array(*feats).alias("features")))
-        out = rows[0]
-        for r in rows[1:]:
-            out = out.unionByName(r)
-        return out
+        source = labelled.select("date_idx", "trade_date", "split", *pj.TARGETS).join(prev, "date_idx")
+        rename = {c: f"_prev_{c}" for c in cols}
     per_target = F.explode(F.array(*[
         F.struct(F.lit(t).alias("target"), F.col(t).alias("label"),
-                 F.array(*op.feature_columns(pj.PANEL_SERIES, t)).alias("features"))
+                 F.array(*[rename.get(c, c) for c in op.feature_columns(pj.PANEL_SERIES, t)]).alias("features"))
         for t in pj.TARGETS])).alias("_t")
-    return labelled.select("trade_date", "split", per_target) \
+    return source.select("trade_date", "split", per_target) \
         .select("_t.target", "trade_date", "split", "_t.label", "_t.features")
 
 
+
 def _complete(vectors: DataFrame) -> DataFrame:
     return vectors.where(F.forall("features", lambda x: x.isNotNull()))
 

@@ -5,8 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barline.operators import calendar, frames, panel, split
-from barline.operators.small import broadcast_if_small
+from barline.operators import frames, panel, split
 from barline.plans.common import current, instruments
 from barline.schemas import CORE_STOCKS, INDICATOR_IDS, INDICATOR_SYMBOLS
 from barline.session import store_path
@@ -47,9 +46,7 @@ def build_processed_panel(spark: SparkSession, root: str) -> DataFrame:
 
 def labelled_panel(spark: SparkSession, root: str) -> DataFrame:
     """The wide panel with each date's number, the calendar length and its split label."""
-    wide = panel.panel_wide(processed_series(spark, root), PANEL_SERIES)
-    dates = broadcast_if_small(calendar.date_index(wide), materialize=True)
-    return split.date_cutoff_split(wide.join(dates, "trade_date"))
+    return split.date_cutoff_split(panel.panel_wide(processed_series(spark, root), PANEL_SERIES))
 
 
 def split_processed_panel(spark: SparkSession, root: str) -> DataFrame:
@@ -90,24 +87,24 @@ def expand_feature_vectors(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _frames(spark: SparkSession, root: str, which: str, labelled: bool) -> DataFrame:
-    lab = labelled_panel(spark, root).where(F.col("split") == which).drop("date_idx", "n_dates")
-    numbered = lab.join(broadcast_if_small(calendar.date_index(lab), materialize=True), "trade_date")
+    # Train dates are the first dates of the calendar, test dates follow them,
+    # so each set is numbered from 0 by an offset, without another calendar.
+    lab = labelled_panel(spark, root).where(F.col("split") == which)
+    offset = F.lit(0) if which == "train" else split.train_size(F.col("n_dates"))
+    numbered = lab.withColumn("date_idx", F.col("date_idx") - offset)
     cols = panel.panel_columns(PANEL_SERIES)
     vec = numbered.select("trade_date", "date_idx", *TARGETS, F.array(*cols).alias("vec"))
     framed = frames.block_frames(vec, "vec", FRAME_LENGTH)
-    per_target = []
-    for t in TARGETS:
-        keep = [cols.index(c) for c in panel.feature_columns(PANEL_SERIES, t)]
-        x = F.transform("frame", lambda r, keep=keep: F.array(*[r[i] for i in keep]))
-        out = [F.lit(t).alias("target"), "trade_date", x.alias("x")]
-        if labelled:
-            out.append(F.col(t).alias("y"))
-        per_target.append(framed.select(*out))
-    result = per_target[0]
-    for df in per_target[1:]:
-        result = result.unionByName(df)
-    return result
-
+    per_target = F.explode(F.array(*[
+        F.struct(F.lit(t).alias("target"), F.col(t).alias("y"),
+                 F.array(*[F.lit(cols.index(c)) for c in panel.feature_columns(PANEL_SERIES, t)])
+                 .alias("keep"))
+        for t in TARGETS])).alias("_t")
+    x = F.transform("frame", lambda r: F.transform("_t.keep", lambda i: F.get(r, i)))
+    out = [F.col("_t.target").alias("target"), "trade_date", x.alias("x")]
+    if labelled:
+        out.append(F.col("_t.y").alias("y"))
+    return framed.select("trade_date", "frame", per_target).select(*out)
 
 def lstm_training_frames(spark: SparkSession, root: str) -> DataFrame:
     """60-day frames of the 73 features over train dates, each with the target at its day."""

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+import zipfile
 
 from pyspark.sql import SparkSession
 
@@ -88,13 +89,27 @@ def local_path(path: str) -> str:
     return path
 
 
-def exists(spark: SparkSession, path: str) -> bool:
-    """Whether a path exists, asked through the Hadoop file system of the session."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hpath))
+_SHIPPED_CONF = "spark.barline.shipped"
 
 
-def env_flag(name: str) -> bool:
-    return os.environ.get(name, "").lower() in {"1", "true", "yes"}
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in Python workers (once per session).
+
+    Jobs that run pandas functions on executors pickle them by reference to
+    this package, so the package is zipped and added with ``addPyFile``,
+    the programmatic form of ``--py-files``; Spark copies it to every node.
+    Nothing happens when the workers can already import it.
+    """
+    if spark.conf.get(_SHIPPED_CONF, "false") == "true":
+        return
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    out_dir = tempfile.mkdtemp(prefix="barline-pyfiles-")
+    archive = os.path.join(out_dir, "barline.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+        for folder, _, files in os.walk(package_dir):
+            for name in files:
+                if name.endswith((".py", ".sql")):
+                    full = os.path.join(folder, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
+    spark.sparkContext.addPyFile(archive)
+    spark.conf.set(_SHIPPED_CONF, "true")
