@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from barline.session import ship_package
+from barline.session import ship_package, task_slots
 
 MODEL_SCHEMA = T.StructType([
     T.StructField("target", T.StringType()),
@@ -94,7 +94,8 @@ def fit_ols(rows: DataFrame, n_features: int, min_rows: int | None = None) -> Da
     need = (n_features + 2) if min_rows is None else min_rows
     ship_package(rows.sparkSession)
     partial = rows.select("target", "features", "label").mapInPandas(_partial_factors, _FACTOR_SCHEMA)
-    return partial.groupBy("target").applyInPandas(_solve_group(need), MODEL_SCHEMA)
+    return partial.repartition(task_slots(rows.sparkSession), "target").groupBy("target") \
+        .applyInPandas(_solve_group(need), MODEL_SCHEMA)
 
 
 def predict(models: DataFrame, vectors: DataFrame) -> DataFrame:

@@ -113,3 +113,14 @@ def ship_package(spark: SparkSession) -> None:
                     zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
     spark.sparkContext.addPyFile(archive)
     spark.conf.set(_SHIPPED_CONF, "true")
+
+
+def task_slots(spark: SparkSession) -> int:
+    """Partitions to spread per-group model work over: at least one per core.
+
+    Adaptive execution merges small shuffle partitions, which is right for
+    cheap rows but would put every compute-heavy model group into one task;
+    an explicit repartition by the group key keeps them apart.
+    """
+    shuffle = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+    return max(spark.sparkContext.defaultParallelism, shuffle)
