@@ -9,7 +9,7 @@ from barline.models import arima
 from barline.operators import calendar
 from barline.plans.calendar import last_train_dates
 from barline.plans.common import current, stock_ids
-from barline.session import store_path
+from barline.session import source_store
 
 ARIMA_METHOD = "ARIMA"
 
@@ -89,7 +89,7 @@ def arima_forecast_run(spark: SparkSession, root: str) -> DataFrame:
     dated = preds.join(horizons, "target").select(
         F.lit(ARIMA_METHOD).alias("method"), "target",
         F.date_add("last_train_date", F.col("step")).alias("trade_date"), "prediction")
-    path = store_path(spark, "forecasts", "arima")
+    path = source_store(spark, root, "forecasts", "arima")
     write_by_key(dated, path)
     return spark.read.parquet(path).select("method", "target", "trade_date", "prediction")
 

@@ -12,7 +12,7 @@ from barline.operators import profile, scale, split
 from barline.operators.current import current_bars
 from barline.plans.common import bars, current, instruments
 from barline.schemas import BAR_FIELDS, DAILY_BARS
-from barline.session import store_path
+from barline.session import source_store
 from barline.sources import bars as bar_source
 from barline.sources import csv as csv_source
 
@@ -22,14 +22,14 @@ BAR_VALUES = ["series_id", "trade_date", "open", "high", "low", "close", "volume
 def land_bar_files(spark: SparkSession, root: str) -> DataFrame:
     """Land every delivered ``.csv`` bar file in the bar store; a file name keeps
     only its newest delivery.  Returns the store read back."""
-    return bar_source.land_bar_files(spark, bars(spark, root), store_path(spark, "landed_bars"))
+    return bar_source.land_bar_files(spark, bars(spark, root), source_store(spark, root, "landed_bars"))
 
 
 def read_bars_declared_schema(spark: SparkSession, root: str) -> DataFrame:
     """Landed rows read with the declared schema; rows without series or date are
     written to the quarantine table and left out."""
     valid, quarantine = bar_source.validate_bars(bars(spark, root))
-    quarantine.write.mode("overwrite").parquet(store_path(spark, "quarantine", "declared_schema"))
+    quarantine.write.mode("overwrite").parquet(source_store(spark, root, "quarantine", "declared_schema"))
     return valid
 
 
@@ -56,7 +56,7 @@ def read_current_table(spark: SparkSession, path: str) -> DataFrame:
 def clean_bar_history(spark: SparkSession, root: str) -> DataFrame:
     """One current bar per series and trade date, the latest delivery winning;
     written as the current-bar table."""
-    return write_current_bars(spark, bars(spark, root), store_path(spark, "current_bars"))
+    return write_current_bars(spark, bars(spark, root), source_store(spark, root, "current_bars"))
 
 
 def read_indicator_files(spark: SparkSession, root: str) -> DataFrame:
@@ -71,7 +71,7 @@ def raw_null_counts(spark: SparkSession, root: str) -> DataFrame:
 
 def export_current_bars_csv(spark: SparkSession, root: str) -> DataFrame:
     """Write current bars as header CSV into one folder, replacing it, and read them back."""
-    path = store_path(spark, "exports", "current_bars_csv")
+    path = source_store(spark, root, "exports", "current_bars_csv")
     return csv_source.round_trip_csv(spark, current(spark, root).select(*BAR_VALUES), path,
                                      DAILY_BARS)
 

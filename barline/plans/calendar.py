@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from barline.operators import calendar, fill, scale, split
 from barline.plans.common import current
 from barline.schemas import BAR_FIELDS
-from barline.session import store_path
+from barline.session import source_store
 
 GRID_COLUMNS = ["series_id", "trade_date", *BAR_FIELDS]
 
@@ -47,7 +47,7 @@ def prepare_series(cur: DataFrame) -> DataFrame:
 
 def prepare_all_series(spark: SparkSession, root: str) -> DataFrame:
     """Prepare every series at scale and write the prepared series table."""
-    path = store_path(spark, "prepared_series")
+    path = source_store(spark, root, "prepared_series")
     prepare_series(current(spark, root)).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from barline.functions import error_metrics
 from barline.plans import arima, bars, forecasts, linear, lstm, panel
-from barline.session import store_path
+from barline.session import source_store
 
 
 def panel_actuals(spark: SparkSession, root: str) -> DataFrame:
@@ -34,7 +34,7 @@ def compare_forecast_methods(spark: SparkSession, root: str) -> DataFrame:
     pairs = preds.join(panel_actuals(spark, root), ["target", "trade_date"])
     scored = pairs.where(F.col("actual").isNotNull() & F.col("prediction").isNotNull()) \
         .groupBy("method", "target").agg(*error_metrics("actual", "prediction"))
-    path = store_path(spark, "metrics", "method_comparison")
+    path = source_store(spark, root, "metrics", "method_comparison")
     scored.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 

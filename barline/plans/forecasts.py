@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from barline.operators import evaluate
 from barline.plans.common import current, instruments
-from barline.session import store_path
+from barline.session import source_store
 from barline.sources import forecasts as fc
 from barline.sources import metrics as mt
 from barline.tables import load_table
@@ -25,7 +25,7 @@ def write_forecasts_by_key(spark: SparkSession, root: str) -> DataFrame:
     """Store landed forecasts partitioned by cleaned method and target, replacing
     only the partitions being rewritten; return the stored rows."""
     return fc.store_forecasts(spark, landed_forecasts(spark, root),
-                              store_path(spark, "forecasts", "landed"))
+                              source_store(spark, root, "forecasts", "landed"))
 
 
 def load_available_forecasts(spark: SparkSession, root: str) -> DataFrame:
@@ -52,7 +52,7 @@ def scored_pairs(spark: SparkSession, root: str) -> DataFrame:
 def evaluate_forecast_run(spark: SparkSession, root: str) -> DataFrame:
     """MSE, RMSE, MAE and R2 per run, method and target; written as the metrics table."""
     metrics = evaluate.score(scored_pairs(spark, root), METRIC_KEY)
-    path = store_path(spark, "metrics", "forecast_runs")
+    path = source_store(spark, root, "metrics", "forecast_runs")
     metrics.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 

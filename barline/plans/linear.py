@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from barline.functions import error_metrics
 from barline.operators import calendar, fill, scale, split
 from barline.plans.common import current, stock_ids
-from barline.session import store_path
+from barline.session import source_store
 
 
 def prepared_stock_pairs(spark: SparkSession, root: str) -> DataFrame:
@@ -52,7 +52,7 @@ def close_on_open_slice(spark: SparkSession, root: str) -> DataFrame:
 
 def series_linear_predictions(spark: SparkSession, root: str) -> DataFrame:
     """The per-date forecasts behind ``close_on_open_slice``, written partitioned by series."""
-    path = store_path(spark, "forecasts", "close_on_open")
+    path = source_store(spark, root, "forecasts", "close_on_open")
     preds = close_on_open_predictions(prepared_stock_pairs(spark, root))
     preds.write.mode("overwrite").partitionBy("series_id").parquet(path)
     return spark.read.parquet(path).select("series_id", "trade_date", "actual", "prediction")
@@ -126,10 +126,10 @@ def linear_forecast_run(spark: SparkSession, root: str) -> DataFrame:
     """
     from barline.sources.forecasts import write_by_key
     vectors = panel_vectors(_panel().labelled_panel(spark, root))
-    models_path = store_path(spark, "models", LINEAR_METHOD)
+    models_path = source_store(spark, root, "models", LINEAR_METHOD)
     fit_panel_models(vectors).write.mode("overwrite").parquet(models_path)
     models = spark.read.parquet(models_path)
-    path = store_path(spark, "forecasts", LINEAR_METHOD)
+    path = source_store(spark, root, "forecasts", LINEAR_METHOD)
     write_by_key(forecast_panel(vectors, models, LINEAR_METHOD), path)
     return spark.read.parquet(path).select("method", "target", "trade_date", "prediction")
 

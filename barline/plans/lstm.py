@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from barline.models import lstm
 from barline.plans import panel as pj
 from barline.plans.linear import panel_vectors
-from barline.session import store_path
+from barline.session import source_store
 
 LSTM_METHOD = "LSTM"
 EPOCHS = 20
@@ -27,7 +27,7 @@ def train_models(spark: SparkSession, root: str) -> DataFrame:
 
 def stored_models(spark: SparkSession, root: str) -> DataFrame:
     """Train every target's network once, write the models and read them back."""
-    path = store_path(spark, "models", "lstm")
+    path = source_store(spark, root, "models", "lstm")
     train_models(spark, root).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
@@ -62,6 +62,6 @@ def lstm_forecast_run(spark: SparkSession, root: str) -> DataFrame:
     from barline.sources.forecasts import write_by_key
     preds = _predictions(spark, root).select(F.lit(LSTM_METHOD).alias("method"), "target",
                                             "trade_date", "prediction")
-    path = store_path(spark, "forecasts", "lstm")
+    path = source_store(spark, root, "forecasts", "lstm")
     write_by_key(preds, path)
     return spark.read.parquet(path).select("method", "target", "trade_date", "prediction")

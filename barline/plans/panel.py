@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from barline.operators import frames, panel, split
 from barline.plans.common import current, instruments
 from barline.schemas import CORE_STOCKS, INDICATOR_IDS, INDICATOR_SYMBOLS
-from barline.session import store_path
+from barline.session import source_store
 from barline.sources.wide import wide_to_bars
 from barline.tables import load_table
 
@@ -39,7 +39,7 @@ def processed_series(spark: SparkSession, root: str) -> DataFrame:
 
 def build_processed_panel(spark: SparkSession, root: str) -> DataFrame:
     """The processed panel in long form, written to the store (overwriting) and read back."""
-    path = store_path(spark, "panel", "processed")
+    path = source_store(spark, root, "panel", "processed")
     panel.panel_long(processed_series(spark, root)).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path).select("series", "field", "trade_date", "value")
 
@@ -52,7 +52,7 @@ def labelled_panel(spark: SparkSession, root: str) -> DataFrame:
 def split_processed_panel(spark: SparkSession, root: str) -> DataFrame:
     """Label the panel's earliest 80% of dates train and the rest test; write both sets."""
     labelled = labelled_panel(spark, root)
-    path = store_path(spark, "panel", "split")
+    path = source_store(spark, root, "panel", "split")
     labelled.drop("date_idx", "n_dates").write.mode("overwrite").partitionBy("split").parquet(path)
     return spark.read.parquet(path).select("trade_date", "split")
 

@@ -124,3 +124,14 @@ def task_slots(spark: SparkSession) -> int:
     """
     shuffle = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
     return max(spark.sparkContext.defaultParallelism, shuffle)
+
+
+def source_store(spark: SparkSession, source: str, *parts: str) -> str:
+    """Store folder for the outputs of jobs over one source folder.
+
+    Outputs are kept apart per source, so tables landed or derived from one
+    set of inputs never mix with those of another.
+    """
+    import hashlib
+    key = hashlib.sha1(source.rstrip("/").encode("utf-8")).hexdigest()[:12]
+    return store_path(spark, f"source-{key}", *parts)
