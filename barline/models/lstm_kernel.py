@@ -89,29 +89,31 @@ def _lstm_forward(x, w, u, b):
 
 
 def _lstm_backward(x, w, u, cache, dhs):
-    n, t_len, _ = x.shape
+    """Backpropagation through time; only the recurrent step stays in the loop,
+    the weight gradients are one matrix product over all steps."""
+    n, t_len, n_in = x.shape
     units = u.shape[0]
-    dw = np.zeros_like(w)
-    du = np.zeros_like(u)
-    db = np.zeros(4 * units)
-    dx = np.empty_like(x)
+    dz_all = np.empty((n, t_len, 4 * units))
+    h_prev_all = np.empty((n, t_len, units))
     dh_next = np.zeros((n, units))
     dc_next = np.zeros((n, units))
     for t in reversed(range(t_len)):
         i, f, g, o, c_prev, tc, h_prev = cache[t]
         dh = dhs[:, t] + dh_next
-        do = dh * tc
         dc = dh * o * (1.0 - tc * tc) + dc_next
-        di = dc * g
-        dg = dc * i
-        df = dc * c_prev
-        dz = np.hstack([di * i * (1 - i), df * f * (1 - f), dg * (1 - g * g), do * o * (1 - o)])
-        dw += x[:, t].T @ dz
-        du += h_prev.T @ dz
-        db += dz.sum(axis=0)
-        dx[:, t] = dz @ w.T
+        dz = dz_all[:, t]
+        dz[:, :units] = dc * g * i * (1 - i)
+        dz[:, units:2 * units] = dc * c_prev * f * (1 - f)
+        dz[:, 2 * units:3 * units] = dc * i * (1 - g * g)
+        dz[:, 3 * units:] = dh * tc * o * (1 - o)
+        h_prev_all[:, t] = h_prev
         dh_next = dz @ u.T
         dc_next = dc * f
+    flat = dz_all.reshape(-1, 4 * units)
+    dw = x.reshape(-1, n_in).T @ flat
+    du = h_prev_all.reshape(-1, units).T @ flat
+    db = flat.sum(axis=0)
+    dx = dz_all @ w.T
     return dx, dw, du, db
 
 

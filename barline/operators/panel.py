@@ -43,7 +43,8 @@ def collapse_repeated_dates(bars: DataFrame, key: str = "series") -> DataFrame:
     return bars.groupBy(key, "trade_date").agg(*[F.max(c).alias(c) for c in BAR_FIELDS])
 
 
-def processed_series(stocks: DataFrame, indicators: DataFrame) -> DataFrame:
+def processed_series(stocks: DataFrame, indicators: DataFrame,
+                     dates: DataFrame | None = None) -> DataFrame:
     """Per series and calendar date the smoothed, scaled fields, long by series.
 
     Stocks are forward-filled over their own export dates, indicators are
@@ -52,11 +53,12 @@ def processed_series(stocks: DataFrame, indicators: DataFrame) -> DataFrame:
     calendar date, then ``(x - min) / (max - min)`` over the series' dates.
     Input frames: ``series, trade_date, open, high, low, close, volume``.
     The calendar number of each date (``date_idx``) and the calendar length
-    (``n_dates``) ride along for the split and the frames.
+    (``n_dates``) ride along for the split and the frames.  ``dates``, when
+    given, must be the union of the input dates, read more cheaply.
     """
     filled = fill.forward_fill(collapse_repeated_dates(stocks), BAR_FIELDS, by=["series"])
     days = filled.unionByName(indicators.select("series", "trade_date", *BAR_FIELDS))
-    grid = calendar.align_series(days, BAR_FIELDS, key="series", keep_index=True)
+    grid = calendar.align_series(days, BAR_FIELDS, key="series", keep_index=True, calendar=dates)
     smooth = fill.trailing_mean(grid, BAR_FIELDS, by=["series"])
     return scale.minmax_scale(smooth, BAR_FIELDS, ["series"])
 

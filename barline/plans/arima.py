@@ -83,15 +83,13 @@ def panel_daily_closes(spark: SparkSession, root: str) -> tuple[DataFrame, DataF
 def arima_forecast_run(spark: SparkSession, root: str) -> DataFrame:
     """Per core stock: automatic ARIMA on the daily-filled processed train close,
     forecast over the test horizon in calendar days, written by method and target."""
-    from barline.sources.forecasts import write_by_key
+    from barline.sources.forecasts import store_run
     daily, horizons = panel_daily_closes(spark, root)
     preds = arima.auto_arima_forecast(daily, horizons)
     dated = preds.join(horizons, "target").select(
         F.lit(ARIMA_METHOD).alias("method"), "target",
         F.date_add("last_train_date", F.col("step")).alias("trade_date"), "prediction")
-    path = source_store(spark, root, "forecasts", "arima")
-    write_by_key(dated, path)
-    return spark.read.parquet(path).select("method", "target", "trade_date", "prediction")
+    return store_run(spark, dated, source_store(spark, root, "forecasts", "arima"))
 
 
 

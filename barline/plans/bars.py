@@ -6,10 +6,11 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from barline.functions import path_safe_name
 from barline.operators import profile, scale, split
-from barline.operators.current import current_bars
+from barline.operators.current import CURRENT_COLUMNS, current_bars
 from barline.plans.common import bars, current, instruments
 from barline.schemas import BAR_FIELDS, DAILY_BARS
 from barline.session import source_store
@@ -44,13 +45,14 @@ def write_current_bars(spark: SparkSession, landed: DataFrame, path: str) -> Dat
         .select("source_file", "load_id", "loaded_at", "series_id", "ticker") \
         .write.mode("overwrite").parquet(path + "_quarantine")
     cur = current_bars(landed).withColumn("month", F.date_format("trade_date", "yyyy-MM"))
-    cur.write.mode("overwrite").partitionBy("month").parquet(path)
+    cur.hint("rebalance", "month").write.mode("overwrite").partitionBy("month").parquet(path)
     return read_current_table(spark, path)
 
 
 def read_current_table(spark: SparkSession, path: str) -> DataFrame:
-    from barline.operators.current import CURRENT_COLUMNS
-    return spark.read.parquet(path).select(*CURRENT_COLUMNS)
+    fields = {f.name: f for f in DAILY_BARS.fields}
+    schema = T.StructType([fields[c] for c in CURRENT_COLUMNS] + [T.StructField("month", T.StringType())])
+    return spark.read.schema(schema).parquet(path).select(*CURRENT_COLUMNS)
 
 
 def clean_bar_history(spark: SparkSession, root: str) -> DataFrame:

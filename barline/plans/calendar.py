@@ -6,40 +6,45 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barline.operators import calendar, fill, scale, split
-from barline.plans.common import current
+from barline.plans.common import current, trade_dates
 from barline.schemas import BAR_FIELDS
 from barline.session import source_store
 
 GRID_COLUMNS = ["series_id", "trade_date", *BAR_FIELDS]
 
 
-def aligned_grid(cur: DataFrame) -> DataFrame:
-    """Every series with bars on every date observed by any series, NULL where it has none."""
-    return calendar.align_series(cur.select(*GRID_COLUMNS), BAR_FIELDS)
+def aligned_grid(cur: DataFrame, dates: DataFrame | None = None) -> DataFrame:
+    """Every series with bars on every date observed by any series, NULL where it has none.
+
+    ``dates``, when given, must hold the same dates as ``cur`` (for instance
+    the landed rows' dates, which are cheaper to read than the current bars).
+    """
+    return calendar.align_series(cur.select(*GRID_COLUMNS), BAR_FIELDS, calendar=dates)
 
 
 def align_series_calendar(spark: SparkSession, root: str) -> DataFrame:
     """Give every series a row for every date observed by any series."""
-    return aligned_grid(current(spark, root))
+    return aligned_grid(current(spark, root), trade_dates(spark, root))
 
 
 def forward_fill_gaps(spark: SparkSession, root: str) -> DataFrame:
     """The aligned grid with each field carried forward over gaps of any length."""
-    return fill.forward_fill(aligned_grid(current(spark, root)), BAR_FIELDS)
+    return fill.forward_fill(aligned_grid(current(spark, root), trade_dates(spark, root)), BAR_FIELDS)
 
 
 def two_row_mean_smooth(spark: SparkSession, root: str) -> DataFrame:
     """The aligned grid with each field replaced by the mean of this and the previous row."""
-    return fill.trailing_mean(aligned_grid(current(spark, root)), BAR_FIELDS, rows=2)
+    return fill.trailing_mean(aligned_grid(current(spark, root), trade_dates(spark, root)), BAR_FIELDS,
+                              rows=2)
 
 
-def prepare_series(cur: DataFrame) -> DataFrame:
+def prepare_series(cur: DataFrame, dates: DataFrame | None = None) -> DataFrame:
     """Align, forward-fill, smooth with a two-row mean and min-max scale per series.
 
     All steps are windows partitioned by series, so after the one shuffle that
     builds the grid the data stays in place.
     """
-    grid = aligned_grid(cur)
+    grid = aligned_grid(cur, dates)
     filled = fill.forward_fill(grid, BAR_FIELDS)
     smooth = fill.trailing_mean(filled, BAR_FIELDS, rows=2)
     return scale.minmax_scale(smooth, BAR_FIELDS, ["series_id"])
@@ -48,7 +53,7 @@ def prepare_series(cur: DataFrame) -> DataFrame:
 def prepare_all_series(spark: SparkSession, root: str) -> DataFrame:
     """Prepare every series at scale and write the prepared series table."""
     path = source_store(spark, root, "prepared_series")
-    prepare_series(current(spark, root)).write.mode("overwrite").parquet(path)
+    prepare_series(current(spark, root), trade_dates(spark, root)).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
 

@@ -19,6 +19,20 @@ def current(spark: SparkSession, root: str) -> DataFrame:
     return current_bars(bars(spark, root))
 
 
+def trade_dates(spark: SparkSession, root: str, series: DataFrame | None = None) -> DataFrame:
+    """Trade dates of the landed rows, optionally of some series only.
+
+    These are exactly the dates of the current bars (every valid landed row
+    has a current bar on its date), read from two columns of the landed table
+    without computing the current bars.
+    """
+    rows = bars(spark, root).select("series_id", "trade_date").where(
+        F.col("trade_date").isNotNull() & F.col("series_id").isNotNull())
+    if series is not None:
+        rows = rows.join(series, "series_id", "left_semi")
+    return rows.select("trade_date")
+
+
 def instruments(spark: SparkSession, root: str, *cols: str) -> DataFrame:
     """The series catalog, projected, and broadcast when its size allows."""
     cat = load_table(spark, root, "instruments")

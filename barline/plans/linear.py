@@ -7,16 +7,18 @@ from pyspark.sql import functions as F
 
 from barline.functions import error_metrics
 from barline.operators import calendar, fill, scale, split
-from barline.plans.common import current, stock_ids
+from barline.plans.common import current, stock_ids, trade_dates
 from barline.session import source_store
 
 
 def prepared_stock_pairs(spark: SparkSession, root: str) -> DataFrame:
     """Stocks' open and close aligned on the stock calendar, filled, smoothed,
     scaled per series and split at 80% of the calendar's dates."""
-    cur = current(spark, root).join(stock_ids(spark, root), "series_id", "left_semi")
+    stocks = stock_ids(spark, root)
+    cur = current(spark, root).join(stocks, "series_id", "left_semi")
     grid = calendar.align_series(cur.select("series_id", "trade_date", "open", "close"),
-                                 ["open", "close"], keep_index=True)
+                                 ["open", "close"], keep_index=True,
+                                 calendar=trade_dates(spark, root, stocks))
     filled = fill.forward_fill(grid, ["open", "close"])
     smooth = fill.trailing_mean(filled, ["open", "close"])
     scaled = scale.minmax_scale(smooth, ["open", "close"], ["series_id"])
@@ -54,8 +56,9 @@ def series_linear_predictions(spark: SparkSession, root: str) -> DataFrame:
     """The per-date forecasts behind ``close_on_open_slice``, written partitioned by series."""
     path = source_store(spark, root, "forecasts", "close_on_open")
     preds = close_on_open_predictions(prepared_stock_pairs(spark, root))
-    preds.write.mode("overwrite").partitionBy("series_id").parquet(path)
-    return spark.read.parquet(path).select("series_id", "trade_date", "actual", "prediction")
+    preds.hint("rebalance", "series_id").write.mode("overwrite").partitionBy("series_id").parquet(path)
+    schema = "trade_date date, actual double, prediction double, series_id long"
+    return spark.read.schema(schema).parquet(path).select("series_id", "trade_date", "actual", "prediction")
 
 
 # Method labels of the panel forecasts.
@@ -124,19 +127,18 @@ def linear_forecast_run(spark: SparkSession, root: str) -> DataFrame:
     scoring, so the fit runs once; the forecasts are written partitioned by
     method and target, and the stored forecasts are returned.
     """
-    from barline.sources.forecasts import write_by_key
-    vectors = panel_vectors(_panel().labelled_panel(spark, root))
+    from barline.sources.forecasts import store_run
+    vectors = panel_vectors(_panel().labelled_panel(spark, root, materialize=True))
     models_path = source_store(spark, root, "models", LINEAR_METHOD)
     fit_panel_models(vectors).write.mode("overwrite").parquet(models_path)
     models = spark.read.parquet(models_path)
     path = source_store(spark, root, "forecasts", LINEAR_METHOD)
-    write_by_key(forecast_panel(vectors, models, LINEAR_METHOD), path)
-    return spark.read.parquet(path).select("method", "target", "trade_date", "prediction")
+    return store_run(spark, forecast_panel(vectors, models, LINEAR_METHOD), path)
 
 
 def lagged_linear_forecast(spark: SparkSession, root: str) -> DataFrame:
     """Least squares on the previous panel date's features: a true one-day-ahead forecast."""
-    vectors = panel_vectors(_panel().labelled_panel(spark, root), lagged=True)
+    vectors = panel_vectors(_panel().labelled_panel(spark, root, materialize=True), lagged=True)
     models = fit_panel_models(vectors)
     return forecast_panel(vectors, models, LAGGED_METHOD)
 
@@ -145,7 +147,7 @@ def unscale_panel_forecasts(spark: SparkSession, root: str) -> DataFrame:
     """Linear panel forecasts mapped back to price units with the target column's bounds."""
     from barline.operators import panel as op
     pj = _panel()
-    vectors = panel_vectors(pj.labelled_panel(spark, root))
+    vectors = panel_vectors(pj.labelled_panel(spark, root, materialize=True))
     preds = forecast_panel(vectors, fit_panel_models(vectors), LINEAR_METHOD)
     smooth = op.smoothed_series(*pj.panel_inputs(spark, root))
     w = Window.partitionBy("series")

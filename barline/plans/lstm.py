@@ -59,9 +59,7 @@ def predict_lstm(spark: SparkSession, root: str) -> DataFrame:
 
 def lstm_forecast_run(spark: SparkSession, root: str) -> DataFrame:
     """Train, forecast every test date after the first 60, and write the forecasts."""
-    from barline.sources.forecasts import write_by_key
+    from barline.sources.forecasts import store_run
     preds = _predictions(spark, root).select(F.lit(LSTM_METHOD).alias("method"), "target",
                                             "trade_date", "prediction")
-    path = source_store(spark, root, "forecasts", "lstm")
-    write_by_key(preds, path)
-    return spark.read.parquet(path).select("method", "target", "trade_date", "prediction")
+    return store_run(spark, preds, source_store(spark, root, "forecasts", "lstm"))

@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barline.operators import frames, panel, split
-from barline.plans.common import current, instruments
+from barline.plans.common import current, instruments, trade_dates
 from barline.schemas import CORE_STOCKS, INDICATOR_IDS, INDICATOR_SYMBOLS
-from barline.session import source_store
-from barline.sources.wide import wide_to_bars
+from barline.session import checkpoint_root, source_store
+from barline.sources.wide import wide_dates, wide_to_bars
 from barline.tables import load_table
 
 # Series of the panel, in column order: core stocks, then indicators.
@@ -33,8 +33,15 @@ def panel_inputs(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
     return stocks, indicators
 
 
+def panel_dates(spark: SparkSession, root: str) -> DataFrame:
+    """The panel calendar: dates of the wide export and of the indicators' landed rows."""
+    export_dates = wide_dates(load_table(spark, root, "wide_quotes"))
+    ids = spark.createDataFrame([(i,) for i in INDICATOR_IDS], "series_id long")
+    return export_dates.unionByName(trade_dates(spark, root, ids))
+
+
 def processed_series(spark: SparkSession, root: str) -> DataFrame:
-    return panel.processed_series(*panel_inputs(spark, root))
+    return panel.processed_series(*panel_inputs(spark, root), dates=panel_dates(spark, root))
 
 
 def build_processed_panel(spark: SparkSession, root: str) -> DataFrame:
@@ -44,9 +51,17 @@ def build_processed_panel(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(path).select("series", "field", "trade_date", "value")
 
 
-def labelled_panel(spark: SparkSession, root: str) -> DataFrame:
-    """The wide panel with each date's number, the calendar length and its split label."""
-    return split.date_cutoff_split(panel.panel_wide(processed_series(spark, root), PANEL_SERIES))
+def labelled_panel(spark: SparkSession, root: str, materialize: bool = False) -> DataFrame:
+    """The wide panel with each date's number, the calendar length and its split label.
+
+    With ``materialize`` the panel (one row per date) is checkpointed to the
+    shared checkpoint folder, so jobs that read it several times compute it once.
+    """
+    lab = split.date_cutoff_split(panel.panel_wide(processed_series(spark, root), PANEL_SERIES))
+    if materialize:
+        checkpoint_root(spark)
+        lab = lab.checkpoint(eager=True)
+    return lab
 
 
 def split_processed_panel(spark: SparkSession, root: str) -> DataFrame:
@@ -54,7 +69,7 @@ def split_processed_panel(spark: SparkSession, root: str) -> DataFrame:
     labelled = labelled_panel(spark, root)
     path = source_store(spark, root, "panel", "split")
     labelled.drop("date_idx", "n_dates").write.mode("overwrite").partitionBy("split").parquet(path)
-    return spark.read.parquet(path).select("trade_date", "split")
+    return spark.read.schema("trade_date date, split string").parquet(path).select("trade_date", "split")
 
 
 def pivot_indicator_panel(spark: SparkSession, root: str) -> DataFrame:

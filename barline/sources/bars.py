@@ -67,7 +67,7 @@ def land_bar_files(spark: SparkSession, bars: DataFrame, store: str,
     after a failed attempt, leaves the same rows.
     """
     rows = landed_rows(bars, suffix)
-    (rows.repartition("source_file")
+    (rows.hint("rebalance", "source_file")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("source_file")

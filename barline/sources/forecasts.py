@@ -11,9 +11,6 @@ from pyspark.sql import types as T
 from barline.functions import clean_method
 from barline.schemas import LANDED_FORECASTS
 
-# Files written per stored partition: bounds both task skew and file count.
-FILE_SPREAD = 8
-
 STORED_COLUMNS = ["method", "target", "run_id", "series_id", "forecast_date", "prediction",
                   "written_at"]
 
@@ -22,13 +19,11 @@ def write_by_key(df: DataFrame, path: str, keys: Sequence[str] = ("method", "tar
     """Write one partition per key combination, replacing only the partitions present.
 
     Dynamic partition overwrite leaves partitions absent from ``df`` untouched,
-    so rewriting one method's forecasts cannot erase another's.  Rows are
-    clustered by the keys plus a small hash spread, so each partition gets at
-    most ``FILE_SPREAD`` files and a key holding most rows still spreads over
-    that many tasks.
+    so rewriting one method's forecasts cannot erase another's.  The
+    ``rebalance`` hint clusters rows by the keys for few files per partition,
+    while adaptive execution still splits a key that holds most of the rows.
     """
-    spread = F.pmod(F.xxhash64(*df.columns), F.lit(FILE_SPREAD))
-    (df.repartition(*keys, spread).write.mode("overwrite")
+    (df.hint("rebalance", *keys).write.mode("overwrite")
        .option("partitionOverwriteMode", "dynamic")
        .partitionBy(*keys).parquet(path))
 
@@ -48,6 +43,22 @@ def store_forecasts(spark: SparkSession, forecasts: DataFrame, path: str) -> Dat
     return read_stored_forecasts(spark, path)
 
 
+RUN_SCHEMA = T.StructType([
+    T.StructField("trade_date", T.DateType()),
+    T.StructField("prediction", T.DoubleType()),
+    T.StructField("method", T.StringType()),
+    T.StructField("target", T.StringType()),
+])
+
+
+def store_run(spark: SparkSession, preds: DataFrame, path: str) -> DataFrame:
+    """Write a forecast run ``(method, target, trade_date, prediction)`` by method and
+    target and return it read back; an empty run reads back as no rows."""
+    write_by_key(preds.select("method", "target", "trade_date", "prediction"), path)
+    return spark.read.schema(RUN_SCHEMA).parquet(path).select("method", "target", "trade_date",
+                                                              "prediction")
+
+
 def availability(requested: DataFrame, stored: DataFrame,
                  keys: Sequence[str] = ("method", "series_id")) -> DataFrame:
     """Per requested pair: 'found' with the stored row count, or 'missing' with 0.

@@ -21,6 +21,18 @@ def parse_number(c: Column) -> Column:
     return nan_to_null(trim_space(c).try_cast("double"))
 
 
+def _date_of(date_col: str) -> tuple[Column, Column]:
+    d = trim_space(F.col(date_col))
+    valid = d.rlike(r"^\d{4}-\d{2}-\d{2}$") & F.try_to_date(d, "yyyy-MM-dd").isNotNull()
+    return valid, F.try_to_date(d, "yyyy-MM-dd")
+
+
+def wide_dates(wide: DataFrame, date_col: str = "Date") -> DataFrame:
+    """The export's valid dates (``trade_date``), header lines left out."""
+    valid, day = _date_of(date_col)
+    return wide.where(valid).select(day.alias("trade_date"))
+
+
 def wide_to_bars(wide: DataFrame, symbols: Sequence[str] = CORE_STOCKS,
                  date_col: str = "Date") -> DataFrame:
     """Long daily bars ``(symbol, trade_date, open, high, low, close, volume)``.
@@ -30,9 +42,8 @@ def wide_to_bars(wide: DataFrame, symbols: Sequence[str] = CORE_STOCKS,
     other row is.  Every remaining row gives one row per symbol, even when all
     its values are missing.  Volume stays a double.
     """
-    d = trim_space(F.col(date_col))
-    valid = d.rlike(r"^\d{4}-\d{2}-\d{2}$") & F.try_to_date(d, "yyyy-MM-dd").isNotNull()
-    dated = wide.where(valid).withColumn("_date", F.try_to_date(d, "yyyy-MM-dd"))
+    valid, day = _date_of(date_col)
+    dated = wide.where(valid).withColumn("_date", day)
     per_symbol = F.explode(F.array(*[
         F.struct(
             F.lit(s).alias("symbol"),
