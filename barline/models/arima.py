@@ -35,13 +35,23 @@ def _bartlett_lags(n: Column) -> Column:
     return F.floor(F.lit(4.0) * F.pow(n / F.lit(100.0), F.lit(0.25))).cast("int")
 
 
+def kpss_lag_bound(values: DataFrame, key: str = "series_id") -> int:
+    """Bartlett lags needed by the longest series (one small aggregate)."""
+    longest = values.groupBy(key).count().agg(F.max("count")).first()[0] or 0
+    return int(math.floor(4.0 * (longest / 100.0) ** 0.25))
+
+
 def kpss_by_order(values: DataFrame, key: str = "series_id", order: str = "day",
-                  value: str = "value", max_d: int = 2) -> DataFrame:
+                  value: str = "value", max_d: int = 2, max_lag: int | None = None) -> DataFrame:
     """KPSS statistic of each series differenced 0..max_d times.
 
     Output ``(key, d, n, kpss, passed)``; a constant differenced series passes
     with a NULL statistic.  Built from lags, running sums and grouped sums.
+    ``max_lag`` bounds the lag columns (default: what the longest series
+    needs, found by one aggregate; at most ``MAX_KPSS_LAG``).
     """
+    lags_needed = kpss_lag_bound(values, key) if max_lag is None else max_lag
+    top = max(1, min(MAX_KPSS_LAG, lags_needed))
     w = Window.partitionBy(key).orderBy(order)
     base = values.select(key, order, F.col(value).alias("z0"))
     for d in range(1, max_d + 1):
@@ -53,33 +63,34 @@ def kpss_by_order(values: DataFrame, key: str = "series_id", order: str = "day",
     e = F.col("z") - F.avg("z").over(g)
     framed = long.withColumn("e", e).withColumn(
         "s", F.sum("e").over(go.rowsBetween(Window.unboundedPreceding, 0)))
-    lags = {f"l{j}": F.lag("e", j).over(go) for j in range(1, MAX_KPSS_LAG + 1)}
+    lags = {f"l{j}": F.lag("e", j).over(go) for j in range(1, top + 1)}
     framed = framed.withColumns(lags)
     agg = framed.groupBy(key, "d").agg(
         F.count(F.lit(1)).alias("n"),
         (F.max("z") == F.min("z")).alias("constant"),
         F.sum(F.col("s") * F.col("s")).alias("ss"),
         F.sum(F.col("e") * F.col("e")).alias("g0"),
-        *[F.sum(F.col("e") * F.col(f"l{j}")).alias(f"g{j}") for j in range(1, MAX_KPSS_LAG + 1)],
+        *[F.sum(F.col("e") * F.col(f"l{j}")).alias(f"g{j}") for j in range(1, top + 1)],
     )
     lag_n = _bartlett_lags(F.col("n"))
     long_var = F.col("g0")
-    for j in range(1, MAX_KPSS_LAG + 1):
+    for j in range(1, top + 1):
         wj = F.lit(1.0) - F.lit(float(j)) / (lag_n + F.lit(1.0))
         long_var = long_var + F.when(lag_n >= j, F.lit(2.0) * wj * F.coalesce(F.col(f"g{j}"), F.lit(0.0))) \
             .otherwise(F.lit(0.0))
     s2 = long_var / F.col("n")
-    guard = F.when(lag_n > MAX_KPSS_LAG, F.raise_error(F.lit("series too long for the KPSS lag bound")))
+    guard = F.when(lag_n > top, F.raise_error(F.lit("series too long for the KPSS lag bound")))
     stat = F.when(~F.col("constant") & (s2 > 0), F.col("ss") / (F.col("n") * F.col("n") * s2))
     return agg.select(key, "d", "n", F.coalesce(guard, stat).alias("kpss")).withColumn(
         "passed", F.col("kpss").isNull() | (F.col("kpss") <= F.lit(K.KPSS_CRITICAL)))
 
 
 def differencing_order(values: DataFrame, key: str = "series_id", order: str = "day",
-                       value: str = "value", max_d: int = 2, min_values: int = 3) -> DataFrame:
+                       value: str = "value", max_d: int = 2, min_values: int = 3,
+                       max_lag: int | None = None) -> DataFrame:
     """Per series the smallest ``d`` (0..max_d) whose differences pass KPSS at 5%,
     else ``max_d``; with the statistic and the number of values at that ``d``."""
-    stats = kpss_by_order(values, key, order, value, max_d)
+    stats = kpss_by_order(values, key, order, value, max_d, max_lag)
     per = stats.groupBy(key).agg(
         F.array_sort(F.collect_list(F.struct("d", "passed", "kpss", "n"))).alias("_all"),
         F.max(F.when(F.col("d") == 0, F.col("n"))).alias("_n0"))

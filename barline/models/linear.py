@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from barline.operators.small import broadcast_if_small
 from barline.session import ship_package, task_slots
 
 MODEL_SCHEMA = T.StructType([
@@ -101,11 +102,13 @@ def fit_ols(rows: DataFrame, n_features: int, min_rows: int | None = None) -> Da
 def predict(models: DataFrame, vectors: DataFrame) -> DataFrame:
     """``intercept + coefficients . features`` for every vector of a fitted target.
 
-    The models table has one row per target, so it is broadcast; the dot
-    product is a JVM-side array expression.
+    The models table has one row per target; it is broadcast after a size
+    check (pass stored or checkpointed models so the check does not refit).
+    The dot product is a JVM-side array expression.
     """
     dot = F.aggregate(F.zip_with("coefficients", "features", lambda a, b: a * b),
                       F.lit(0.0), lambda acc, v: acc + v)
-    return vectors.join(F.broadcast(models.select("target", "intercept", "coefficients")), "target") \
+    small = broadcast_if_small(models.select("target", "intercept", "coefficients"))
+    return vectors.join(small, "target") \
         .withColumn("prediction", F.col("intercept") + dot) \
         .drop("intercept", "coefficients")

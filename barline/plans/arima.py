@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from barline.models import arima
 from barline.operators import calendar
+from barline.plans import panel as pj
 from barline.plans.calendar import last_train_dates
 from barline.plans.common import current, stock_ids
-from barline.session import source_store
+from barline.session import checkpoint_root, source_store
+from barline.sources.forecasts import store_run
 
 ARIMA_METHOD = "ARIMA"
 
@@ -28,14 +30,20 @@ def daily_train_closes(spark: SparkSession, root: str) -> DataFrame:
     ).select("series_id", "day", F.col("close").alias("value"))
 
 
+def daily_train_table(spark: SparkSession, root: str) -> DataFrame:
+    """``daily_train_closes`` checkpointed, for jobs that read it more than once."""
+    checkpoint_root(spark)
+    return daily_train_closes(spark, root).checkpoint(eager=True)
+
+
 def differencing_order(spark: SparkSession, root: str) -> DataFrame:
     """Per stock, the differences (0 to 2) its daily train close needs to pass KPSS at 5%."""
-    return arima.differencing_order(daily_train_closes(spark, root))
+    return arima.differencing_order(daily_train_table(spark, root))
 
 
 def select_arima_order(spark: SparkSession, root: str) -> DataFrame:
     """Per stock, the stepwise order search by AIC with every candidate tried."""
-    values = daily_train_closes(spark, root)
+    values = daily_train_table(spark, root)
     return arima.select_orders(values, arima.differencing_order(values))
 
 
@@ -46,7 +54,7 @@ def fit_arima_fixed_order(spark: SparkSession, root: str) -> DataFrame:
 
 def arima_fit_summary(spark: SparkSession, root: str) -> DataFrame:
     """Per stock, the model at its chosen order: coefficients, errors and diagnostics."""
-    values = daily_train_closes(spark, root)
+    values = daily_train_table(spark, root)
     chosen = arima.select_orders(values, arima.differencing_order(values)).where("chosen")
     return arima.summarize_fits(values, chosen)
 
@@ -66,7 +74,6 @@ def forecast_arima_fixed_order(spark: SparkSession, root: str) -> DataFrame:
 def panel_daily_closes(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
     """Each core stock's processed close over train dates on a daily calendar, and
     its horizon: the number of test dates, counted from the last train date."""
-    from barline.plans import panel as pj
     lab = pj.labelled_panel(spark, root)
     per_target = F.explode(F.array(*[F.struct(F.lit(t).alias("target"), F.col(t).alias("value"))
                                      for t in pj.TARGETS])).alias("_t")
@@ -83,7 +90,6 @@ def panel_daily_closes(spark: SparkSession, root: str) -> tuple[DataFrame, DataF
 def arima_forecast_run(spark: SparkSession, root: str) -> DataFrame:
     """Per core stock: automatic ARIMA on the daily-filled processed train close,
     forecast over the test horizon in calendar days, written by method and target."""
-    from barline.sources.forecasts import store_run
     daily, horizons = panel_daily_closes(spark, root)
     preds = arima.auto_arima_forecast(daily, horizons)
     dated = preds.join(horizons, "target").select(

@@ -6,9 +6,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from barline.functions import error_metrics
+from barline.models.linear import fit_ols, predict
 from barline.operators import calendar, fill, scale, split
+from barline.operators import panel as op
+from barline.plans import panel as pj
 from barline.plans.common import current, stock_ids, trade_dates
 from barline.session import source_store
+from barline.sources.forecasts import store_run
 
 
 def prepared_stock_pairs(spark: SparkSession, root: str) -> DataFrame:
@@ -66,19 +70,12 @@ LINEAR_METHOD = "linear"
 LAGGED_METHOD = "linear_lag1"
 
 
-def _panel():
-    from barline.plans import panel as panel_jobs
-    return panel_jobs
-
-
 def panel_vectors(labelled: DataFrame, lagged: bool = False) -> DataFrame:
     """Per target and date: split, label and the 73 features (same-day or previous date).
 
     The previous date's features come from an equi-join of the panel with
     itself shifted by one date number, so no window runs over the whole panel.
     """
-    pj = _panel()
-    from barline.operators import panel as op
     cols = op.panel_columns(pj.PANEL_SERIES)
     source = labelled
     rename = {}
@@ -95,7 +92,6 @@ def panel_vectors(labelled: DataFrame, lagged: bool = False) -> DataFrame:
         .select("_t.target", "trade_date", "split", "_t.label", "_t.features")
 
 
-
 def _complete(vectors: DataFrame) -> DataFrame:
     return vectors.where(F.forall("features", lambda x: x.isNotNull()))
 
@@ -103,13 +99,11 @@ def _complete(vectors: DataFrame) -> DataFrame:
 def fit_panel_models(vectors: DataFrame) -> DataFrame:
     """One least-squares model per target over its complete training rows."""
     train = _complete(vectors).where((F.col("split") == "train") & F.col("label").isNotNull())
-    from barline.models.linear import fit_ols
     return fit_ols(train, n_features=73)
 
 
 def forecast_panel(vectors: DataFrame, models: DataFrame, method: str) -> DataFrame:
     """Predictions for every complete test row of a fitted target."""
-    from barline.models.linear import predict
     test = _complete(vectors).where(F.col("split") == "test")
     return predict(models, test).select(F.lit(method).alias("method"), "target", "trade_date",
                                         "prediction")
@@ -117,7 +111,7 @@ def forecast_panel(vectors: DataFrame, models: DataFrame, method: str) -> DataFr
 
 def fit_linear_models(spark: SparkSession, root: str) -> DataFrame:
     """Per core stock target, the least-squares model on its 73 same-day features."""
-    return fit_panel_models(panel_vectors(_panel().labelled_panel(spark, root)))
+    return fit_panel_models(panel_vectors(pj.labelled_panel(spark, root)))
 
 
 def linear_forecast_run(spark: SparkSession, root: str) -> DataFrame:
@@ -127,8 +121,7 @@ def linear_forecast_run(spark: SparkSession, root: str) -> DataFrame:
     scoring, so the fit runs once; the forecasts are written partitioned by
     method and target, and the stored forecasts are returned.
     """
-    from barline.sources.forecasts import store_run
-    vectors = panel_vectors(_panel().labelled_panel(spark, root, materialize=True))
+    vectors = panel_vectors(pj.labelled_panel(spark, root, materialize=True))
     models_path = source_store(spark, root, "models", LINEAR_METHOD)
     fit_panel_models(vectors).write.mode("overwrite").parquet(models_path)
     models = spark.read.parquet(models_path)
@@ -138,17 +131,15 @@ def linear_forecast_run(spark: SparkSession, root: str) -> DataFrame:
 
 def lagged_linear_forecast(spark: SparkSession, root: str) -> DataFrame:
     """Least squares on the previous panel date's features: a true one-day-ahead forecast."""
-    vectors = panel_vectors(_panel().labelled_panel(spark, root, materialize=True), lagged=True)
-    models = fit_panel_models(vectors)
+    vectors = panel_vectors(pj.labelled_panel(spark, root, materialize=True), lagged=True)
+    models = fit_panel_models(vectors).checkpoint(eager=True)
     return forecast_panel(vectors, models, LAGGED_METHOD)
 
 
 def unscale_panel_forecasts(spark: SparkSession, root: str) -> DataFrame:
     """Linear panel forecasts mapped back to price units with the target column's bounds."""
-    from barline.operators import panel as op
-    pj = _panel()
     vectors = panel_vectors(pj.labelled_panel(spark, root, materialize=True))
-    preds = forecast_panel(vectors, fit_panel_models(vectors), LINEAR_METHOD)
+    preds = forecast_panel(vectors, fit_panel_models(vectors).checkpoint(eager=True), LINEAR_METHOD)
     smooth = op.smoothed_series(*pj.panel_inputs(spark, root))
     w = Window.partitionBy("series")
     closes = smooth.select(

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barline.functions import nan_to_null
+from barline.operators.small import broadcast_if_small
 from barline.schemas import DAILY_BARS, PRICE_FIELDS
 
 BAR_COLUMNS = [f.name for f in DAILY_BARS.fields]
@@ -52,8 +53,13 @@ def newest_deliveries(bars: DataFrame, suffix: str = ".csv") -> DataFrame:
 
 
 def landed_rows(bars: DataFrame, suffix: str = ".csv") -> DataFrame:
-    """Every row of each file name's newest delivery, unchanged and with repeats."""
-    newest = newest_deliveries(bars, suffix)
+    """Every row of each file name's newest delivery, unchanged and with repeats.
+
+    The table of newest deliveries has one row per file name; it is broadcast
+    when its checked size allows, so a file holding most of the rows does not
+    land in one join task.
+    """
+    newest = broadcast_if_small(newest_deliveries(bars, suffix), materialize=True)
     return bars.join(newest, ["source_file", "load_id"], "left_semi").select(*BAR_COLUMNS)
 
 
