@@ -122,3 +122,22 @@ def expand_vectors(vectors: DataFrame, series_order: Sequence[str], targets: Seq
         (F.col("_pos") + 1).cast("int").alias("ordinal"),
         F.element_at(F.element_at(names, F.col("target")), F.col("_pos") + 1).alias("feature"),
         "value", "label")
+
+
+def prefix_columns(df: DataFrame, prefix: str, keys: Sequence[str] = ("trade_date",),
+                   drop: Sequence[str] = ("ticker",)) -> DataFrame:
+    """Rename every value column to ``<prefix>_<name>`` in one projection; keys stay,
+    ``drop`` columns go."""
+    return df.select(*keys, *[F.col(c).alias(f"{prefix}_{c}") for c in df.columns
+                              if c not in keys and c not in drop])
+
+
+def merge_panels(left: DataFrame, right: DataFrame, on: Sequence[str] = ("trade_date",)) -> DataFrame:
+    """Full outer join of two wide panels with one merged key column."""
+    return left.join(right, list(on), "full")
+
+
+def to_ml_vectors(vectors: DataFrame, col: str = "features") -> DataFrame:
+    """Feature arrays as MLlib vectors, for handing the panel to ``pyspark.ml``."""
+    from pyspark.ml.functions import array_to_vector
+    return vectors.withColumn(col, array_to_vector(col))

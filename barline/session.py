@@ -13,11 +13,12 @@ STORE_CONF = "spark.barline.store"
 
 
 def build_session(app_name: str = "barline", master: str | None = None,
-                  shuffle_partitions: int | None = None) -> SparkSession:
+                  shuffle_partitions: int | None = None, driver_memory: str = "8g") -> SparkSession:
     """Create or reuse a session with the settings the jobs are tuned for.
 
     Adaptive execution stays on so that small shuffle outputs become broadcast
-    joins at run time and skewed join partitions are split.
+    joins at run time and skewed join partitions are split.  Driver memory
+    only takes effect when this call starts the JVM.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -30,6 +31,8 @@ def build_session(app_name: str = "barline", master: str | None = None,
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
+        .config("spark.driver.memory", driver_memory)
+        .config("spark.driver.maxResultSize", "4g")
     )
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
@@ -116,14 +119,15 @@ def ship_package(spark: SparkSession) -> None:
 
 
 def task_slots(spark: SparkSession) -> int:
-    """Partitions to spread per-group model work over: at least one per core.
+    """Partitions to spread per-group model work over: several per core.
 
     Adaptive execution merges small shuffle partitions, which is right for
     cheap rows but would put every compute-heavy model group into one task;
-    an explicit repartition by the group key keeps them apart.
+    an explicit repartition by the group key keeps them apart, and several
+    partitions per core even out how many groups each task gets.
     """
     shuffle = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
-    return max(spark.sparkContext.defaultParallelism, shuffle)
+    return max(4 * spark.sparkContext.defaultParallelism, shuffle)
 
 
 def source_store(spark: SparkSession, source: str, *parts: str) -> str:

@@ -217,3 +217,35 @@ def test_common_dates_only(spark):
         "run_id long, method string, series_id long, target string, trade_date date, prediction double, actual double")
     out = evaluate.score(evaluate.common_dates(pairs), ["run_id", "method"]).collect()
     assert {r.method: r.n for r in out} == {"A": 1, "B": 1}
+
+
+def test_series_files_and_part_files(spark, scratch_dir):
+    import os
+    from barline.sources.files import read_metric_parts, read_series_files
+    folder = os.path.join(scratch_dir, "series")
+    os.makedirs(folder)
+    with open(os.path.join(folder, "AUM.csv"), "w") as fh:
+        fh.write("Date,Ticker,Close,High,Low,Open,Volume\n,AUM=F,,,,,\n2024-01-02,AUM=F,10.5,11,10,10.2,5\n")
+    with open(os.path.join(folder, "CRD.csv"), "w") as fh:
+        fh.write("Date,Ticker,Close,High,Low,Open,Volume\n2024-01-02,CRD=F,70,71,69,70.5,7\n")
+    got = {r.series: r.close for r in read_series_files(spark, folder).collect()}
+    assert got == {"AUM": 10.5, "CRD": 70.0}
+    assert read_series_files(spark, folder, ["CRD"]).count() == 1
+    parts = os.path.join(scratch_dir, "metrics")
+    os.makedirs(parts)
+    for run in ("a", "b"):
+        with open(os.path.join(parts, f"part-0000-{run}.csv"), "w") as fh:
+            fh.write("Method,Stock,MSE,RMSE,MAE,R2\n" + "".join(f"VAR,S{i}_Close,1,1,1,0.5\n" for i in range(27)))
+    assert read_metric_parts(spark, parts).count() == 54
+    empty = os.path.join(scratch_dir, "empty")
+    os.makedirs(empty)
+    with pytest.raises(metric_parts.NoMetricRows):
+        read_metric_parts(spark, empty)
+
+
+def test_prefix_and_merge_panels(spark):
+    from barline.operators.panel import merge_panels, prefix_columns
+    a = spark.createDataFrame([(D0, "X", 1.0)], "trade_date date, ticker string, close double")
+    b = spark.createDataFrame([(D0 + dt.timedelta(1), 2.0)], "trade_date date, close double")
+    merged = merge_panels(prefix_columns(a, "A"), prefix_columns(b, "B"))
+    assert merged.columns == ["trade_date", "A_close", "B_close"] and merged.count() == 2
