@@ -22,7 +22,7 @@ def daily_train_closes(spark: SparkSession, root: str) -> DataFrame:
     Days before the first known close are removed.  Output
     ``(series_id, day, value)``.
     """
-    cur = current(spark, root).join(stock_ids(spark, root), "series_id", "left_semi")
+    cur = current(spark, root, stock_ids(spark, root))
     daily = calendar.resample_daily(cur, "close")
     last = last_train_dates(cur).select("series_id", "last_train_date")
     return daily.join(last, "series_id").where(
@@ -62,7 +62,7 @@ def arima_fit_summary(spark: SparkSession, root: str) -> DataFrame:
 def forecast_arima_fixed_order(spark: SparkSession, root: str) -> DataFrame:
     """Per stock, ARIMA(1,1,1) forecasts from the last train day over its test horizon,
     laid on calendar days."""
-    cur = current(spark, root).join(stock_ids(spark, root), "series_id", "left_semi")
+    cur = current(spark, root, stock_ids(spark, root))
     last = last_train_dates(cur)
     horizons = last.select("series_id", F.col("n_test").alias("horizon"))
     preds = arima.forecast_arima111(daily_train_closes(spark, root), horizons)

@@ -11,7 +11,7 @@ from pyspark.sql import types as T
 from barline.functions import path_safe_name
 from barline.operators import profile, scale, split
 from barline.operators.current import CURRENT_COLUMNS, current_bars
-from barline.plans.common import bars, current, instruments
+from barline.plans.common import bars, current, current_keys, instruments
 from barline.schemas import BAR_FIELDS, DAILY_BARS
 from barline.session import source_store
 from barline.sources import bars as bar_source
@@ -84,13 +84,14 @@ def select_bar_history(spark: SparkSession, root: str, venue: str = "XNAS",
     """Current bars of the stocks listed on ``venue`` from ``start`` up to, not including, ``end``."""
     picked = instruments(spark, root, "series_id", "kind", "venue") \
         .where((F.col("kind") == "stock") & (F.col("venue") == venue)).select("series_id")
-    cur = current(spark, root).where((F.col("trade_date") >= F.lit(start)) & (F.col("trade_date") < F.lit(end)))
-    return cur.join(picked, "series_id", "left_semi").select(*BAR_VALUES)
+    cur = current(spark, root, picked)
+    return cur.where((F.col("trade_date") >= F.lit(start)) & (F.col("trade_date") < F.lit(end))) \
+        .select(*BAR_VALUES)
 
 
 def tag_series_catalog(spark: SparkSession, root: str) -> DataFrame:
     """Vendor ticker, display name and a path-safe name for every series with bars."""
-    ids = current(spark, root).select("series_id").distinct()
+    ids = current_keys(spark, root).select("series_id").distinct()
     cat = instruments(spark, root, "series_id", "vendor_ticker", "display_name")
     return ids.join(cat, "series_id", "left").select(
         "series_id", "vendor_ticker", "display_name", path_safe_name("display_name").alias("path_name"))
@@ -99,8 +100,8 @@ def tag_series_catalog(spark: SparkSession, root: str) -> DataFrame:
 def close_price_trend(spark: SparkSession, root: str) -> DataFrame:
     """Date and close of every stock series: the data behind the price-trend chart."""
     cat = instruments(spark, root, "series_id", "symbol", "kind").where(F.col("kind") == "stock")
-    return current(spark, root).where(F.col("close").isNotNull()).join(cat, "series_id") \
-        .select("series_id", "symbol", "trade_date", "close")
+    return current(spark, root, cat.select("series_id")).where(F.col("close").isNotNull()) \
+        .join(cat, "series_id").select("series_id", "symbol", "trade_date", "close")
 
 
 def preview_first_rows(spark: SparkSession, root: str, n: int = 5) -> DataFrame:
@@ -130,12 +131,12 @@ def minmax_scale_series(spark: SparkSession, root: str) -> DataFrame:
 
 def split_sizes(spark: SparkSession, root: str) -> DataFrame:
     """Per series: bars, train size at 80% and the test size that sets the horizon."""
-    return split.split_sizes(current(spark, root), ["series_id"])
+    return split.split_sizes(current_keys(spark, root), ["series_id"])
 
 
 def time_split_by_series(spark: SparkSession, root: str) -> DataFrame:
     """Each series' earliest 80% of bars labelled train, the rest test."""
-    return split.time_split(current(spark, root).select("series_id", "trade_date"), ["series_id"])
+    return split.time_split(current_keys(spark, root), ["series_id"])
 
 
 def holdout_except(spark: SparkSession, root: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barline.operators import calendar, fill, scale, split
-from barline.plans.common import current, trade_dates
+from barline.plans.common import current, current_keys, trade_dates
 from barline.schemas import BAR_FIELDS
 from barline.session import source_store
 
@@ -74,7 +74,7 @@ def last_train_dates(cur: DataFrame) -> DataFrame:
 
 def forecast_future_dates(spark: SparkSession, root: str) -> DataFrame:
     """Per series, the calendar days after its last training date, as many as its test size."""
-    last = last_train_dates(current(spark, root)).where(F.col("n_train") >= 1)
+    last = last_train_dates(current_keys(spark, root)).where(F.col("n_train") >= 1)
     return calendar.future_dates(last, "n_test")
 
 

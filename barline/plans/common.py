@@ -14,9 +14,17 @@ def bars(spark: SparkSession, root: str) -> DataFrame:
     return load_table(spark, root, "daily_bars")
 
 
-def current(spark: SparkSession, root: str) -> DataFrame:
-    """Current bars of the folder's landed rows (see ``operators.current``)."""
-    return current_bars(bars(spark, root))
+def current(spark: SparkSession, root: str, series: DataFrame | None = None) -> DataFrame:
+    """Current bars of the folder's landed rows (see ``operators.current``).
+
+    With ``series`` (a frame of ``series_id``) only those series are merged:
+    the landed rows are filtered before the aggregation, which is exact
+    because the series id is part of the grouping key.
+    """
+    rows = bars(spark, root)
+    if series is not None:
+        rows = rows.join(series, "series_id", "left_semi")
+    return current_bars(rows)
 
 
 def trade_dates(spark: SparkSession, root: str, series: DataFrame | None = None) -> DataFrame:
@@ -33,6 +41,17 @@ def trade_dates(spark: SparkSession, root: str, series: DataFrame | None = None)
     return rows.select("trade_date")
 
 
+def current_keys(spark: SparkSession, root: str) -> DataFrame:
+    """The ``(series_id, trade_date)`` pairs that have a current bar.
+
+    Every valid landed row has a current bar on its key, so the keys are the
+    distinct keys of the landed rows: a two-column scan and a hash aggregate,
+    without merging the bars themselves.
+    """
+    return bars(spark, root).select("series_id", "trade_date").where(
+        F.col("trade_date").isNotNull() & F.col("series_id").isNotNull()).distinct()
+
+
 def instruments(spark: SparkSession, root: str, *cols: str) -> DataFrame:
     """The series catalog, projected, and broadcast when its size allows."""
     cat = load_table(spark, root, "instruments")

@@ -19,7 +19,7 @@ def prepared_stock_pairs(spark: SparkSession, root: str) -> DataFrame:
     """Stocks' open and close aligned on the stock calendar, filled, smoothed,
     scaled per series and split at 80% of the calendar's dates."""
     stocks = stock_ids(spark, root)
-    cur = current(spark, root).join(stocks, "series_id", "left_semi")
+    cur = current(spark, root, stocks)
     grid = calendar.align_series(cur.select("series_id", "trade_date", "open", "close"),
                                  ["open", "close"], keep_index=True,
                                  calendar=trade_dates(spark, root, stocks))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,18 +19,35 @@ SEED = 0
 
 
 def _vectors(spark: SparkSession, root: str) -> DataFrame:
-    return panel_vectors(pj.labelled_panel(spark, root))
+    return panel_vectors(pj.labelled_panel(spark, root, materialize=True))
 
 
-def train_models(spark: SparkSession, root: str) -> DataFrame:
-    train = _vectors(spark, root).where(F.col("split") == "train")
-    return lstm.fit_lstm(train, pj.FRAME_LENGTH, EPOCHS, BATCH, SEED)
+def fingerprint(rows: DataFrame) -> str:
+    """A content key of the training rows: row count and XOR of row hashes.
+
+    Rows are unique per target and date, so the key does not depend on row
+    order or partitioning, and any changed value changes it.
+    """
+    agg = rows.agg(F.count(F.lit(1)).alias("n"),
+                   F.bit_xor(F.xxhash64("target", "trade_date", "label", "features")).alias("h")).first()
+    return f"{agg['n']}-{(agg['h'] or 0) & 0xFFFFFFFFFFFFFFFF:016x}"
 
 
 def stored_models(spark: SparkSession, root: str) -> DataFrame:
-    """Train every target's network once, write the models and read them back."""
-    path = source_store(spark, root, "models", "lstm")
-    train_models(spark, root).write.mode("overwrite").parquet(path)
+    """The trained networks of the current training rows, trained at most once.
+
+    Models are stored under a key made of the training rows' fingerprint and
+    the training settings; when that table already exists (a previous job in
+    this store trained on identical rows) it is read instead of retraining.
+    """
+    train = _vectors(spark, root).where(F.col("split") == "train")
+    key = f"{fingerprint(train)}-e{EPOCHS}-b{BATCH}-s{SEED}"
+    path = source_store(spark, root, "models", "lstm", key)
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException:
+        pass
+    lstm.fit_lstm(train, pj.FRAME_LENGTH, EPOCHS, BATCH, SEED).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
 

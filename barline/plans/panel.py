@@ -27,7 +27,8 @@ def panel_inputs(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
     """Stock bars from the export and indicator bars from current bars, named by symbol."""
     stocks = read_wide_export(spark, root).withColumnRenamed("symbol", "series")
     names = instruments(spark, root, "series_id", "symbol")
-    ind = current(spark, root).where(F.col("series_id").isin(INDICATOR_IDS)).join(names, "series_id")
+    ids = spark.createDataFrame([(i,) for i in INDICATOR_IDS], "series_id long")
+    ind = current(spark, root, ids).join(names, "series_id")
     indicators = ind.select(F.col("symbol").alias("series"), "trade_date", "open", "high", "low",
                             "close", F.col("volume").cast("double").alias("volume"))
     return stocks, indicators
