@@ -44,7 +44,7 @@ def collapse_repeated_dates(bars: DataFrame, key: str = "series") -> DataFrame:
 
 
 def processed_series(stocks: DataFrame, indicators: DataFrame,
-                     dates: DataFrame | None = None) -> DataFrame:
+                     dates: DataFrame | None = None, fill_all: bool = False) -> DataFrame:
     """Per series and calendar date the smoothed, scaled fields, long by series.
 
     Stocks are forward-filled over their own export dates, indicators are
@@ -54,11 +54,15 @@ def processed_series(stocks: DataFrame, indicators: DataFrame,
     Input frames: ``series, trade_date, open, high, low, close, volume``.
     The calendar number of each date (``date_idx``) and the calendar length
     (``n_dates``) ride along for the split and the frames.  ``dates``, when
-    given, must be the union of the input dates, read more cheaply.
+    given, must be the union of the input dates, read more cheaply.  With
+    ``fill_all`` every series is also forward-filled on the merged calendar
+    (indicators included), so gaps longer than one row do not leave NULLs.
     """
     filled = fill.forward_fill(collapse_repeated_dates(stocks), BAR_FIELDS, by=["series"])
     days = filled.unionByName(indicators.select("series", "trade_date", *BAR_FIELDS))
     grid = calendar.align_series(days, BAR_FIELDS, key="series", keep_index=True, calendar=dates)
+    if fill_all:
+        grid = fill.forward_fill(grid, BAR_FIELDS, by=["series"])
     smooth = fill.trailing_mean(grid, BAR_FIELDS, by=["series"])
     return scale.minmax_scale(smooth, BAR_FIELDS, ["series"])
 

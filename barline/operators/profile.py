@@ -103,3 +103,36 @@ def conflicts(bars: DataFrame) -> DataFrame:
     return agg.where(F.col("versions") >= 2).select(
         "series_id", "trade_date", "versions", "deliveries", "min_close", "max_close",
         F.col("_w.close").alias("winning_close"))
+
+
+# Trading days per year, for annualising daily volatility.
+TRADING_DAYS = 252
+
+
+def return_profile(bars: DataFrame, key: str = "series_id", date_col: str = "trade_date",
+                   price: str = "close") -> DataFrame:
+    """Per series: daily log returns, their volatility and the deepest drawdown.
+
+    A return links each positive close with the series' previous positive
+    close; the drawdown of a day is its close over the highest close so far,
+    minus one.  Windows run per series (bounded by its dates), then one
+    aggregate per series.
+    """
+    from pyspark.sql import Window
+    w = Window.partitionBy(key).orderBy(date_col)
+    p = F.when(F.col(price) > 0, F.col(price))
+    rows = bars.select(key, date_col, p.alias("_p")).withColumns({
+        "_prev": F.last("_p", ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, -1)),
+        "_peak": F.max("_p").over(w.rowsBetween(Window.unboundedPreceding, 0)),
+    })
+    ret = F.when(F.col("_p").isNotNull() & F.col("_prev").isNotNull(), F.log(F.col("_p") / F.col("_prev")))
+    dd = F.col("_p") / F.col("_peak") - F.lit(1.0)
+    return rows.groupBy(key).agg(
+        F.count(ret).alias("n_returns"),
+        F.avg(ret).alias("mean_return"),
+        F.stddev_samp(ret).alias("volatility"),
+        (F.stddev_samp(ret) * F.lit(TRADING_DAYS ** 0.5)).alias("annual_volatility"),
+        F.min(dd).alias("max_drawdown"),
+        F.min(F.when(F.col("_p").isNotNull(), F.col(date_col))).alias("first_date"),
+        F.max(F.when(F.col("_p").isNotNull(), F.col(date_col))).alias("last_date"),
+    ).where(F.col("first_date").isNotNull())

@@ -162,3 +162,9 @@ def approx_daily_series_count(spark: SparkSession, root: str) -> DataFrame:
     """Approximate number of series with a close on each trading date."""
     cur = current(spark, root).where(F.col("close").isNotNull())
     return profile.approx_distinct_per(cur, "trade_date", "series_id", rsd=0.01, alias="series")
+
+
+def series_return_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Per series: log-return count, mean, volatility (daily and annual) and maximum
+    drawdown of its current closes, a profile independent of the price level."""
+    return profile.return_profile(current(spark, root))

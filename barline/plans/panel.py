@@ -41,8 +41,14 @@ def panel_dates(spark: SparkSession, root: str) -> DataFrame:
     return export_dates.unionByName(trade_dates(spark, root, ids))
 
 
-def processed_series(spark: SparkSession, root: str) -> DataFrame:
-    return panel.processed_series(*panel_inputs(spark, root), dates=panel_dates(spark, root))
+def processed_series(spark: SparkSession, root: str, fill: str = "stocks") -> DataFrame:
+    """The processed panel, long by series.  ``fill="stocks"`` fills only the
+    stocks over their own dates; ``fill="all"`` also fills every series on the
+    merged calendar."""
+    if fill not in ("stocks", "all"):
+        raise ValueError("fill must be 'stocks' or 'all'")
+    return panel.processed_series(*panel_inputs(spark, root), dates=panel_dates(spark, root),
+                                  fill_all=fill == "all")
 
 
 def build_processed_panel(spark: SparkSession, root: str) -> DataFrame:
@@ -52,13 +58,14 @@ def build_processed_panel(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(path).select("series", "field", "trade_date", "value")
 
 
-def labelled_panel(spark: SparkSession, root: str, materialize: bool = False) -> DataFrame:
+def labelled_panel(spark: SparkSession, root: str, materialize: bool = False,
+                   fill: str = "stocks") -> DataFrame:
     """The wide panel with each date's number, the calendar length and its split label.
 
     With ``materialize`` the panel (one row per date) is checkpointed to the
     shared checkpoint folder, so jobs that read it several times compute it once.
     """
-    lab = split.date_cutoff_split(panel.panel_wide(processed_series(spark, root), PANEL_SERIES))
+    lab = split.date_cutoff_split(panel.panel_wide(processed_series(spark, root, fill), PANEL_SERIES))
     if materialize:
         checkpoint_root(spark)
         lab = lab.checkpoint(eager=True)

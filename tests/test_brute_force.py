@@ -149,3 +149,36 @@ def test_training_frames_match_panel(spark):
         assert np.allclose(got, want, equal_nan=True)
         label = train[t].iloc[pos]
         assert (pd.isna(label) and r.y is None) or math.isclose(label, r.y)
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_return_profile_matches_pandas(spark, folder):
+    got = spark_frame(bars.series_return_profile(spark, data_dir(folder))).set_index("series_id")
+    cur = exact_current(data_dir(folder))
+    seen = 0
+    for sid, g in cur.groupby("series_id"):
+        p = g.sort_values("trade_date").close.where(lambda c: c > 0).dropna()
+        if p.empty:
+            assert sid not in got.index
+            continue
+        r = np.log(p / p.shift(1)).dropna()
+        row = got.loc[sid]
+        assert row.n_returns == len(r)
+        if len(r) > 1:
+            assert math.isclose(row.volatility, r.std(ddof=1), rel_tol=1e-9)
+        assert math.isclose(row.max_drawdown, (p / p.cummax() - 1).min(), rel_tol=1e-9, abs_tol=1e-12)
+        seen += 1
+    assert seen == len(got)
+
+
+def test_panel_fill_all_leaves_no_gaps_after_first_values(spark):
+    from pyspark.sql import functions as F
+    folder = data_dir("sf0.001")
+    rows = panel.processed_series(spark, folder, fill="all")
+    # After a series' first value, filling every series leaves no missing day.
+    from pyspark.sql import Window
+    w = Window.partitionBy("series").orderBy("trade_date").rowsBetween(Window.unboundedPreceding, 0)
+    seen = rows.withColumn("_any", F.count("close").over(w))
+    assert seen.where((F.col("_any") > 0) & F.col("close").isNull()).count() == 0
+    stocks_only = panel.processed_series(spark, folder)
+    assert stocks_only.count() == rows.count()
