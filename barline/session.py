@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import os
 import tempfile
-import uuid
 import zipfile
 
 from pyspark.sql import SparkSession
@@ -78,20 +77,6 @@ def store_path(spark: SparkSession, *parts: str) -> str:
     return "/".join([store_root(spark), *parts])
 
 
-def run_folder(spark: SparkSession, name: str) -> str:
-    """A new folder under the store for one run of a job (staging, stream checkpoints)."""
-    return store_path(spark, "runs", f"{name}-{uuid.uuid4().hex[:12]}")
-
-
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so that Python file checks can use the path."""
-    if path.startswith("file:"):
-        path = path[len("file:"):]
-        while path.startswith("//"):
-            path = path[1:]
-    return path
-
-
 _SHIPPED_CONF = "spark.barline.shipped"
 
 
