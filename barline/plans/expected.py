@@ -1,4 +1,4 @@
-"""Reference SQL for the jobs whose results can be stated exactly in SQL.
+"""Expected-result SQL for the jobs whose results can be stated exactly in SQL.
 
 Each ``sql/<job>.sql`` file computes, over views named after the stored
 tables, the rows its job returns.  The test suite runs them in DuckDB and
@@ -10,10 +10,10 @@ from __future__ import annotations
 from importlib import resources
 
 
-def oracle(name: str) -> str:
+def expected_sql(name: str) -> str:
     return resources.files("barline.plans").joinpath("sql", f"{name}.sql").read_text()
 
 
-def all_oracles() -> dict[str, str]:
+def all_expected_sql() -> dict[str, str]:
     folder = resources.files("barline.plans").joinpath("sql")
     return {p.name[:-4]: p.read_text() for p in folder.iterdir() if p.name.endswith(".sql")}

@@ -1,4 +1,4 @@
-"""Jobs without reference SQL, checked against brute-force computations in pandas and NumPy."""
+"""Jobs without expected-result SQL, checked against brute-force computations in pandas and NumPy."""
 
 from __future__ import annotations
 
@@ -13,11 +13,11 @@ from frames import duck_query, spark_frame
 from barline.models import arima_kernel as K
 from barline.operators.panel import feature_columns
 from barline.plans import arima, bars, linear, panel
-from barline.plans.oracles import oracle
+from barline.plans.expected import expected_sql
 
 
 def exact_current(folder: str) -> pd.DataFrame:
-    return duck_query(folder, oracle("clean_bar_history"))
+    return duck_query(folder, expected_sql("clean_bar_history"))
 
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
@@ -80,7 +80,7 @@ def test_fixed_order_fit_and_forecast_agree_with_kernel(spark):
 
 
 def _wide_panel(folder: str) -> pd.DataFrame:
-    long = duck_query(folder, oracle("build_processed_panel"))
+    long = duck_query(folder, expected_sql("build_processed_panel"))
     long["col"] = long.series + "_" + long.field
     wide = long.pivot_table(index="trade_date", columns="col", values="value", dropna=False).sort_index()
     return wide.reindex(columns=[f"{s}_{f}" for s in panel.PANEL_SERIES
