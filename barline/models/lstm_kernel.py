@@ -37,7 +37,7 @@ def init_params(n_in: int, units: int = 50, dense: int = 25, seed: int = 0) -> d
         p["W" + name] = _glorot(rng, fan_in, 4 * units)
         p["U" + name] = np.hstack([_orthogonal(rng, units, units) for _ in range(4)])
         b = np.zeros(4 * units)
-        b[units:2 * units] = 1.0
+        b[units:2 * units] = 1.0  # forget gate
         p["b" + name] = b
     p["Wd"] = _glorot(rng, units, dense)
     p["bd"] = np.zeros(dense)
@@ -66,25 +66,27 @@ def unflatten(v: np.ndarray, n_in: int, units: int = 50, dense: int = 25) -> dic
 
 
 def _lstm_forward(x, w, u, b):
+    """One LSTM layer over all steps.  Gate columns are laid out input, forget,
+    output (sigmoids, one slice) and cell candidate (tanh)."""
     n, t_len, _ = x.shape
     units = u.shape[0]
     h = np.zeros((n, units))
     c = np.zeros((n, units))
     xw = x @ w + b
     cache, hs = [], np.empty((n, t_len, units))
+    s3 = 3 * units
     for t in range(t_len):
         z = xw[:, t] + h @ u
-        i = _sigmoid(z[:, :units])
-        f = _sigmoid(z[:, units:2 * units])
-        g = np.tanh(z[:, 2 * units:3 * units])
-        o = _sigmoid(z[:, 3 * units:])
+        sig = _sigmoid(z[:, :s3])
+        g = np.tanh(z[:, s3:])
+        i, f, o = sig[:, :units], sig[:, units:2 * units], sig[:, 2 * units:]
         c_prev = c
         c = f * c + i * g
         tc = np.tanh(c)
         h_prev = h
         h = o * tc
         hs[:, t] = h
-        cache.append((i, f, g, o, c_prev, tc, h_prev))
+        cache.append((sig, g, c_prev, tc, h_prev))
     return hs, cache
 
 
@@ -93,19 +95,22 @@ def _lstm_backward(x, w, u, cache, dhs):
     the weight gradients are one matrix product over all steps."""
     n, t_len, n_in = x.shape
     units = u.shape[0]
+    s3 = 3 * units
     dz_all = np.empty((n, t_len, 4 * units))
     h_prev_all = np.empty((n, t_len, units))
     dh_next = np.zeros((n, units))
     dc_next = np.zeros((n, units))
     for t in reversed(range(t_len)):
-        i, f, g, o, c_prev, tc, h_prev = cache[t]
+        sig, g, c_prev, tc, h_prev = cache[t]
+        i, f, o = sig[:, :units], sig[:, units:2 * units], sig[:, 2 * units:]
         dh = dhs[:, t] + dh_next
         dc = dh * o * (1.0 - tc * tc) + dc_next
         dz = dz_all[:, t]
-        dz[:, :units] = dc * g * i * (1 - i)
-        dz[:, units:2 * units] = dc * c_prev * f * (1 - f)
-        dz[:, 2 * units:3 * units] = dc * i * (1 - g * g)
-        dz[:, 3 * units:] = dh * tc * o * (1 - o)
+        dz[:, :units] = dc * g
+        dz[:, units:2 * units] = dc * c_prev
+        dz[:, 2 * units:s3] = dh * tc
+        dz[:, :s3] *= sig * (1.0 - sig)
+        dz[:, s3:] = dc * i * (1.0 - g * g)
         h_prev_all[:, t] = h_prev
         dh_next = dz @ u.T
         dc_next = dc * f

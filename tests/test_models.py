@@ -111,7 +111,9 @@ def test_lstm_gradients_match_finite_differences():
         down, _ = L.gradients(p, x, y)
         p[k][idx] = old
         num = (up - down) / 2e-6
-        assert abs(num - g[k][idx]) <= 1e-5 * max(1e-6, abs(num) + abs(g[k][idx]))
+        # Central differences with h = 1e-6 carry about 1e-10 of rounding noise,
+        # so tiny gradients are compared absolutely, larger ones relatively.
+        assert abs(num - g[k][idx]) <= 1e-8 + 1e-5 * (abs(num) + abs(g[k][idx]))
 
 
 def test_lstm_size_seed_and_learning():
