@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from barline.operators.current import CURRENT_COLUMNS, current_bars
 from barline.schemas import DAILY_BARS
@@ -11,9 +12,9 @@ from barline.streaming.common import (read_or_empty, replace_partitions, run_ava
                                       stream_home, table_stream)
 
 
-def _current_schema(spark: SparkSession):
+def _current_schema(spark: SparkSession) -> T.StructType:
+    """Columns of the current-bar table, partitioned by trade month."""
     fields = {f.name: f for f in DAILY_BARS.fields}
-    from pyspark.sql import types as T
     return T.StructType([fields[c] for c in CURRENT_COLUMNS] + [T.StructField("month", T.StringType())])
 
 
