@@ -13,7 +13,7 @@ CURRENT_COLUMNS = ["series_id", "trade_date", "ticker", "open", "high", "low", "
 # Preference order among rows of one series and date: latest delivery time,
 # then larger load id, then larger close (NULL ranks lowest).  The remaining
 # columns only break exact ties so that the winner never depends on row order.
-_PREFERENCE = ["loaded_at", "load_id", "close", "open", "high", "low", "volume", "ticker"]
+PREFERENCE = ["loaded_at", "load_id", "close", "open", "high", "low", "volume", "ticker"]
 
 
 def current_bars(bars: DataFrame) -> DataFrame:
@@ -27,7 +27,7 @@ def current_bars(bars: DataFrame) -> DataFrame:
     """
     rows = with_nan_as_null(bars.where(F.col("trade_date").isNotNull() & F.col("series_id").isNotNull()))
     best = rows.groupBy("series_id", "trade_date").agg(
-        F.max(F.struct(*_PREFERENCE)).alias("w"))
+        F.max(F.struct(*PREFERENCE)).alias("w"))
     return best.select("series_id", "trade_date",
                        *[F.col(f"w.{c}").alias(c) for c in CURRENT_COLUMNS[2:]])
 

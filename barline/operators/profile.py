@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from barline.operators.current import _PREFERENCE
+from barline.operators.current import PREFERENCE
 
 
 def null_counts(df: DataFrame) -> DataFrame:
@@ -98,7 +98,7 @@ def conflicts(bars: DataFrame) -> DataFrame:
         F.count_distinct("load_id").alias("deliveries"),
         F.min("close").alias("min_close"),
         F.max("close").alias("max_close"),
-        F.max(F.struct(*_PREFERENCE)).alias("_w"),
+        F.max(F.struct(*PREFERENCE)).alias("_w"),
     )
     return agg.where(F.col("versions") >= 2).select(
         "series_id", "trade_date", "versions", "deliveries", "min_close", "max_close",
