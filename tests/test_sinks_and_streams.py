@@ -104,3 +104,29 @@ def test_audit_stream_counts_each_row_once(spark, scratch_dir):
 def test_current_bar_job_writes_table(spark):
     out = bar_jobs.clean_bar_history(spark, data_dir("sf0.001"))
     assert out.count() == out.select("series_id", "trade_date").distinct().count()
+
+
+def test_forecast_metric_stream_counts_repeats_once(spark, scratch_dir):
+    from barline.operators import evaluate
+    from barline.plans.common import current
+    from barline.streaming import metrics
+    table = pq.read_table(os.path.join(data_dir("sf0.001"), "landed_forecasts.parquet"))
+    folder = os.path.join(scratch_dir, "forecasts")
+    os.makedirs(folder)
+    half = table.num_rows // 2
+    # The second file repeats rows of the first, as a run written twice would.
+    pq.write_table(table.slice(0, half + 10), os.path.join(folder, "landed_forecasts-0.parquet"))
+    cur = current(spark, data_dir("sf0.001"))
+    home = os.path.join(scratch_dir, "metrics")
+    metrics.stream_metrics(spark, folder, cur, home)
+    pq.write_table(table.slice(half, table.num_rows - half), os.path.join(folder, "landed_forecasts-1.parquet"))
+    streamed = metrics.stream_metrics(spark, folder, cur, home)
+    landed = spark.read.parquet(folder)
+    batch = evaluate.score(evaluate.pair_with_actuals(evaluate.clean_forecasts(landed), cur),
+                           ["run_id", "method", "series_id", "target"])
+    got = {tuple(r[:5]): r for r in streamed.collect()}
+    want = {tuple(r[:5]): r for r in batch.select(*streamed.columns).collect()}
+    assert got.keys() == want.keys()
+    for k in want:
+        for a, b in zip(got[k], want[k]):
+            assert a == b or (isinstance(a, float) and b is not None and abs(a - b) <= 1e-9 * max(1, abs(b)))
