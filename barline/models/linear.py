@@ -112,3 +112,48 @@ def predict(models: DataFrame, vectors: DataFrame) -> DataFrame:
     return vectors.join(small, "target") \
         .withColumn("prediction", F.col("intercept") + dot) \
         .drop("intercept", "coefficients")
+
+
+BACKTEST_SCHEMA = T.StructType([
+    T.StructField("target", T.StringType()),
+    T.StructField("trade_date", T.DateType()),
+    T.StructField("n_train", T.LongType()),
+    T.StructField("prediction", T.DoubleType()),
+    T.StructField("actual", T.DoubleType()),
+])
+
+
+def _expanding(min_rows: int):
+    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values("trade_date")
+        x = np.vstack(pdf["features"].to_numpy()).astype(float)
+        y = pdf["label"].to_numpy(dtype=float)
+        z = np.column_stack([np.ones(len(y)), x, y])
+        is_test = (pdf["split"] == "test").to_numpy()
+        out = []
+        r, n = None, 0
+        for i in range(len(y)):
+            if is_test[i] and n >= min_rows:
+                fit = solve_factor(r, n)
+                if fit is not None:
+                    intercept, coef, _ = fit
+                    out.append((pdf["target"].iloc[i], pdf["trade_date"].iloc[i], n,
+                                float(intercept + x[i] @ coef), float(y[i])))
+            r = _reduce(r, z[i:i + 1])
+            n += 1
+        return pd.DataFrame(out, columns=[f.name for f in BACKTEST_SCHEMA.fields])
+    return run
+
+
+def expanding_backtest(rows: DataFrame, n_features: int) -> DataFrame:
+    """One-step-ahead forecasts refitted at every test date on all earlier rows.
+
+    ``rows``: ``target, trade_date, split, features, label`` with no NULLs.
+    Each target's rows (one per date) go to one task, which updates the R
+    factor of its design one row at a time, so every refit costs one small
+    triangular solve instead of a new regression.
+    """
+    ship_package(rows.sparkSession)
+    data = rows.select("target", "trade_date", "split", "features", "label")
+    return data.repartition(task_slots(rows.sparkSession), "target").groupBy("target") \
+        .applyInPandas(_expanding(n_features + 2), BACKTEST_SCHEMA)

@@ -150,3 +150,13 @@ def unscale_panel_forecasts(spark: SparkSession, root: str) -> DataFrame:
         "target", "trade_date", "prediction",
         scale.unscale(F.col("prediction"), F.col("_lo"), F.col("_hi")).alias("price"),
         "actual")
+
+
+def rolling_origin_backtest(spark: SparkSession, root: str) -> DataFrame:
+    """Per core stock and test date: the lagged linear model refitted on every
+    earlier complete date (an expanding window) and its one-day-ahead forecast,
+    with the actual processed close beside it."""
+    from barline.models.linear import expanding_backtest
+    vectors = panel_vectors(pj.labelled_panel(spark, root, materialize=True), lagged=True)
+    rows = _complete(vectors).where(F.col("label").isNotNull())
+    return expanding_backtest(rows, n_features=73)

@@ -182,3 +182,28 @@ def test_panel_fill_all_leaves_no_gaps_after_first_values(spark):
     assert seen.where((F.col("_any") > 0) & F.col("close").isNull()).count() == 0
     stocks_only = panel.processed_series(spark, folder)
     assert stocks_only.count() == rows.count()
+
+
+def test_expanding_backtest_matches_numpy(spark):
+    folder = data_dir("sf0.01")
+    wide = _wide_panel(folder)
+    n_train = len(wide) * 4 // 5
+    got = spark_frame(linear.rolling_origin_backtest(spark, folder))
+    t = panel.TARGETS[2]
+    feats = feature_columns(panel.PANEL_SERIES, t)
+    data = pd.concat([wide[feats].shift(1), wide[t]], axis=1)
+    data["is_test"] = np.arange(len(data)) >= n_train
+    data = data.dropna()
+    mine = got[got.target == t].set_index("trade_date").sort_index()
+    checked = 0
+    for day in list(mine.index)[::40]:
+        pos = list(data.index).index(pd.Timestamp(day)) if isinstance(data.index[0], pd.Timestamp) \
+            else list(data.index).index(day)
+        before = data.iloc[:pos]
+        beta = _ols(before[feats].to_numpy(), before[t].to_numpy())
+        want = beta[0] + data[feats].iloc[pos].to_numpy() @ beta[1:]
+        assert math.isclose(mine.loc[day, "prediction"], want, rel_tol=1e-7, abs_tol=1e-9)
+        assert mine.loc[day, "n_train"] == pos
+        checked += 1
+    assert checked > 0 and mine.index.min() >= (data.index[data.is_test][0].date()
+                                                 if hasattr(data.index[0], "date") else data.index[data.is_test][0])
