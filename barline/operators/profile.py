@@ -90,18 +90,22 @@ def conflicts(bars: DataFrame) -> DataFrame:
     ``bars`` are valid landed rows with NaN already read as NULL.  For each
     ``(series_id, trade_date)``: distinct value tuples (NULL equal to NULL),
     distinct deliveries, the spread of the closes and the close that the
-    current-bar rule keeps.  One aggregation over the pair key.
+    current-bar rule keeps.  Distinct tuples are counted first with hash
+    aggregates (repeats collapse on the map side); only the keys that do
+    conflict go through the whole-row aggregate.
     """
-    tup = F.struct("open", "high", "low", "close", "volume")
-    agg = bars.groupBy("series_id", "trade_date").agg(
-        F.count_distinct(tup).alias("versions"),
+    key = ["series_id", "trade_date"]
+    values = ["open", "high", "low", "close", "volume"]
+    versions = bars.select(*key, *values).distinct().groupBy(*key) \
+        .agg(F.count(F.lit(1)).alias("versions")).where(F.col("versions") >= 2)
+    detail = bars.join(versions.select(*key), key, "left_semi").groupBy(*key).agg(
         F.count_distinct("load_id").alias("deliveries"),
         F.min("close").alias("min_close"),
         F.max("close").alias("max_close"),
         F.max(F.struct(*PREFERENCE)).alias("_w"),
     )
-    return agg.where(F.col("versions") >= 2).select(
-        "series_id", "trade_date", "versions", "deliveries", "min_close", "max_close",
+    return versions.join(detail, key).select(
+        *key, "versions", "deliveries", "min_close", "max_close",
         F.col("_w.close").alias("winning_close"))
 
 
