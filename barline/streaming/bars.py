@@ -8,8 +8,8 @@ from pyspark.sql import types as T
 
 from barline.operators.current import CURRENT_COLUMNS, current_bars
 from barline.schemas import DAILY_BARS
-from barline.streaming.common import (read_or_empty, replace_partitions, run_available,
-                                      stream_home, table_stream)
+from barline.streaming.common import (read_if_present, read_or_empty, replace_partitions,
+                                      run_available, stream_home, table_stream, write_partitions)
 
 
 def _current_schema(spark: SparkSession) -> T.StructType:
@@ -35,10 +35,16 @@ def upsert_batch(spark: SparkSession, batch: DataFrame, table: str, quarantine:
         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
         .partitionBy("batch").parquet(quarantine)
     valid = batch.where(F.col("trade_date").isNotNull() & F.col("series_id").isNotNull())
+    landed = valid.select(*DAILY_BARS.fieldNames())
+    table_rows = read_if_present(spark, table, _current_schema(spark))
+    if table_rows is None:
+        # First batch: nothing to merge with, so no staging is needed.
+        merged = current_bars(landed).withColumn("month", F.date_format("trade_date", "yyyy-MM"))
+        write_partitions(merged, table, ["month"])
+        return
     months = valid.select(F.date_format("trade_date", "yyyy-MM").alias("month")).distinct()
-    existing = read_or_empty(spark, table, _current_schema(spark)).join(months, "month", "left_semi")
-    merged = current_bars(existing.drop("month").unionByName(valid.select(*DAILY_BARS.fieldNames()),
-                                                             allowMissingColumns=True))
+    existing = table_rows.join(months, "month", "left_semi")
+    merged = current_bars(existing.drop("month").unionByName(landed, allowMissingColumns=True))
     replace_partitions(spark, merged.withColumn("month", F.date_format("trade_date", "yyyy-MM")),
                        table, ["month"], staging)
 
