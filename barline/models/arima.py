@@ -114,6 +114,7 @@ FORECAST_SCHEMA = T.StructType([
     T.StructField("series_id", T.LongType()),
     T.StructField("step", T.IntegerType()),
     T.StructField("prediction", T.DoubleType()),
+    T.StructField("std_error", T.DoubleType()),
 ])
 
 
@@ -147,12 +148,13 @@ def _forecast_arima111(key: str, order: str, value: str):
         y = _ordered(pdf, order, value)
         h = int(pdf["horizon"].iloc[0])
         if len(y) < MIN_FIT_VALUES or h < 1:
-            return pd.DataFrame({"series_id": [], "step": [], "prediction": []})
+            return pd.DataFrame({"series_id": [], "step": [], "prediction": [], "std_error": []})
         x = np.diff(y)
-        phi, theta, _, _ = K.fit_arma11(x)
+        phi, theta, sigma2, _ = K.fit_arma11(x)
         diffs = K.arma_forecast(x, np.array([phi]), np.array([theta]), h)
+        se = K.forecast_std_errors(np.array([phi]), np.array([theta]), sigma2, h, 1)
         return pd.DataFrame({"series_id": pdf[key].iloc[0], "step": np.arange(1, h + 1, dtype=np.int32),
-                             "prediction": K.integrate(y, diffs, 1)})
+                             "prediction": K.integrate(y, diffs, 1), "std_error": se})
     return run
 
 

@@ -380,3 +380,24 @@ def stepwise_orders(x: np.ndarray, mean: bool, max_p: int = 5, max_q: int = 5):
                     improved = True
     trace = [(p, q, a) for (p, q), a in seen.items()]
     return trace, best[1]
+
+
+def forecast_std_errors(phi: np.ndarray, theta: np.ndarray, sigma2: float, h: int, d: int) -> np.ndarray:
+    """Standard errors of the 1..h step level forecasts of an ARIMA(p, d, q).
+
+    The level is a moving average of the innovations with weights psi of
+    ``theta(B) / (phi(B) (1 - B)^d)``; the h-step error variance is
+    ``sigma2 * sum_{j < h} psi_j^2``.
+    """
+    ar = np.r_[1.0, -np.asarray(phi, float)]
+    for _ in range(d):
+        ar = np.convolve(ar, [1.0, -1.0])
+    a = -ar[1:]
+    ma = np.asarray(theta, float)
+    psi = np.zeros(h)
+    for j in range(h):
+        v = 1.0 if j == 0 else (ma[j - 1] if j - 1 < len(ma) else 0.0)
+        for i in range(1, min(j, len(a)) + 1):
+            v += a[i - 1] * psi[j - i]
+        psi[j] = v
+    return np.sqrt(sigma2 * np.cumsum(psi * psi))

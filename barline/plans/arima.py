@@ -59,16 +59,45 @@ def arima_fit_summary(spark: SparkSession, root: str) -> DataFrame:
     return arima.summarize_fits(values, chosen)
 
 
-def forecast_arima_fixed_order(spark: SparkSession, root: str) -> DataFrame:
-    """Per stock, ARIMA(1,1,1) forecasts from the last train day over its test horizon,
-    laid on calendar days."""
+def dated_arima111_forecasts(spark: SparkSession, root: str) -> DataFrame:
+    """ARIMA(1,1,1) forecasts with standard errors, dated on calendar days."""
     cur = current(spark, root, stock_ids(spark, root))
     last = last_train_dates(cur)
     horizons = last.select("series_id", F.col("n_test").alias("horizon"))
     preds = arima.forecast_arima111(daily_train_closes(spark, root), horizons)
     dates = calendar.future_dates(last.where(F.col("n_train") >= 1), "n_test")
-    return preds.join(dates, ["series_id", "step"]).select("series_id", "step", "forecast_date",
-                                                           "prediction")
+    return preds.join(dates, ["series_id", "step"])
+
+
+def forecast_arima_fixed_order(spark: SparkSession, root: str) -> DataFrame:
+    """Per stock, ARIMA(1,1,1) forecasts from the last train day over its test horizon,
+    laid on calendar days."""
+    return dated_arima111_forecasts(spark, root).select("series_id", "step", "forecast_date",
+                                                         "prediction")
+
+
+# Two-sided 95% quantile of the standard normal distribution.
+Z95 = 1.959963984540054
+
+
+def arima_interval_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Per stock, how often the 95% ARIMA(1,1,1) prediction interval holds the actual close.
+
+    Intervals are ``prediction -/+ 1.96 std_error`` from the fitted model; they
+    pair with the current bar's close on the forecast day (weekend days have
+    none).  Output: pairs, covered pairs, coverage and the mean interval width.
+    """
+    fc = dated_arima111_forecasts(spark, root)
+    actual = current(spark, root, stock_ids(spark, root)).select(
+        "series_id", F.col("trade_date").alias("forecast_date"), "close").where(F.col("close").isNotNull())
+    pairs = fc.join(actual, ["series_id", "forecast_date"])
+    half = F.lit(Z95) * F.col("std_error")
+    inside = (F.col("close") >= F.col("prediction") - half) & (F.col("close") <= F.col("prediction") + half)
+    return pairs.groupBy("series_id").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.count_if(inside).alias("covered"),
+        (F.count_if(inside) / F.count(F.lit(1))).alias("coverage"),
+        F.avg(F.lit(2.0) * half).alias("mean_width"))
 
 
 def panel_daily_closes(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:

@@ -207,3 +207,19 @@ def test_expanding_backtest_matches_numpy(spark):
         checked += 1
     assert checked > 0 and mine.index.min() >= (data.index[data.is_test][0].date()
                                                  if hasattr(data.index[0], "date") else data.index[data.is_test][0])
+
+
+def test_interval_coverage_matches_pandas(spark):
+    folder = data_dir("sf0.001")
+    got = spark_frame(arima.arima_interval_coverage(spark, folder)).set_index("series_id")
+    fc = spark_frame(arima.dated_arima111_forecasts(spark, folder))
+    cur = exact_current(folder).dropna(subset=["close"])
+    cur["forecast_date"] = pd.to_datetime(cur.trade_date).dt.date
+    pairs = fc.merge(cur[["series_id", "forecast_date", "close"]], on=["series_id", "forecast_date"])
+    half = arima.Z95 * pairs.std_error
+    pairs["inside"] = (pairs.close >= pairs.prediction - half) & (pairs.close <= pairs.prediction + half)
+    want = pairs.groupby("series_id").agg(n=("inside", "size"), covered=("inside", "sum"))
+    assert set(got.index) == set(want.index)
+    for sid, row in want.iterrows():
+        assert got.loc[sid, "n"] == row.n and got.loc[sid, "covered"] == row.covered
+        assert math.isclose(got.loc[sid, "coverage"], row.covered / row.n)

@@ -128,3 +128,30 @@ def test_lstm_size_seed_and_learning():
     p2, loss2, _ = L.train(x, y, epochs=8, seed=3, units=8, dense=4)
     assert loss1 == loss2
     assert loss1[-1] < loss1[0] and len(val1) == 8
+
+
+def test_forecast_errors_closed_forms():
+    h = 6
+    walk = K.forecast_std_errors(np.array([]), np.array([]), 2.0, h, 1)
+    assert np.allclose(walk, np.sqrt(2.0 * np.arange(1, h + 1)))
+    ar = K.forecast_std_errors(np.array([0.5]), np.array([]), 1.0, h, 0)
+    assert np.allclose(ar ** 2, np.cumsum(0.25 ** np.arange(h)))
+    ma = K.forecast_std_errors(np.array([]), np.array([0.4]), 1.0, 3, 0)
+    assert np.allclose(ma ** 2, [1.0, 1.16, 1.16])
+
+
+def test_forecast_errors_match_simulation():
+    rng = np.random.default_rng(9)
+    phi, theta, h, reps = 0.5, 0.3, 5, 40000
+    # Paths of an ARIMA(1,1,1) from a known state (last difference and shock 0):
+    # only the h new shocks move the level, so its spread is the forecast error.
+    e = rng.normal(size=(reps, h))
+    x = np.zeros(reps)
+    prev_e = np.zeros(reps)
+    level = np.zeros(reps)
+    for s in range(h):
+        x = phi * x + e[:, s] + theta * prev_e
+        prev_e = e[:, s]
+        level = level + x
+    se = K.forecast_std_errors(np.array([phi]), np.array([theta]), 1.0, h, 1)[-1]
+    assert abs(np.std(level) - se) / se < 0.02
