@@ -77,50 +77,38 @@ def store_path(spark: SparkSession, *parts: str) -> str:
     return "/".join([store_root(spark), *parts])
 
 
-_SHIPPED_CONF = "spark.barline.shipped"
+_SHIPPED: set[str] = set()
 
 
 def ship_package(spark: SparkSession) -> None:
-    """Make this package importable in Python workers (once per session).
+    """Make this package importable in Python workers (once per application).
 
     Jobs that run pandas functions on executors pickle them by reference to
     this package, so the package is zipped and added with ``addPyFile``,
     the programmatic form of ``--py-files``; Spark copies it to every node.
-    Nothing happens when the workers can already import it.
     """
-    if spark.conf.get(_SHIPPED_CONF, "false") == "true":
+    sc = spark.sparkContext
+    if sc.applicationId in _SHIPPED:
         return
     package_dir = os.path.dirname(os.path.abspath(__file__))
     out_dir = tempfile.mkdtemp(prefix="barline-pyfiles-")
-    archive = os.path.join(out_dir, "barline.zip")
+    archive = os.path.join(out_dir, f"barline-{sc.applicationId}.zip")
     with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
         for folder, _, files in os.walk(package_dir):
             for name in files:
                 if name.endswith((".py", ".sql")):
                     full = os.path.join(folder, name)
                     zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
-    spark.sparkContext.addPyFile(archive)
-    spark.conf.set(_SHIPPED_CONF, "true")
+    sc.addPyFile(archive)
+    _SHIPPED.add(sc.applicationId)
 
 
 def task_slots(spark: SparkSession) -> int:
-    """Partitions to spread per-group model work over: several per core.
+    """Partitions to spread per-group model work over: four per core.
 
     Adaptive execution merges small shuffle partitions, which is right for
     cheap rows but would put every compute-heavy model group into one task;
     an explicit repartition by the group key keeps them apart, and several
     partitions per core even out how many groups each task gets.
     """
-    shuffle = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
-    return max(4 * spark.sparkContext.defaultParallelism, shuffle)
-
-
-def source_store(spark: SparkSession, source: str, *parts: str) -> str:
-    """Store folder for the outputs of jobs over one source folder.
-
-    Outputs are kept apart per source, so tables landed or derived from one
-    set of inputs never mix with those of another.
-    """
-    import hashlib
-    key = hashlib.sha1(source.rstrip("/").encode("utf-8")).hexdigest()[:12]
-    return store_path(spark, f"source-{key}", *parts)
+    return 4 * spark.sparkContext.defaultParallelism
