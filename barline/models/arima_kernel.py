@@ -150,15 +150,35 @@ def arma_loglik(x: np.ndarray, phi: np.ndarray, theta: np.ndarray) -> tuple[floa
     n = len(x)
     v_all = np.empty(n)
     f_all = np.empty(n)
-    for i, y in enumerate(x):
+    phi_pad = t[:, 0]
+    i = 0
+    while i < n:
         f = p[0, 0]
         if not f > 0:
             return -math.inf, math.nan, np.array([])
-        v = y - a[0]
+        v = x[i] - a[0]
         v_all[i], f_all[i] = v, f
         k = t @ p[:, 0] / f
         a = t @ a + k * v
-        p = t @ p @ t.T + q - np.outer(k, k) * f
+        p_next = t @ p @ t.T + q - np.outer(k, k) * f
+        i += 1
+        if np.max(np.abs(p_next - p)) <= 1e-14 * max(1.0, f):
+            p = p_next
+            break
+        p = p_next
+    if i < n:
+        # The filter has reached its steady state: the gain no longer changes,
+        # so the rest is a fixed linear recursion on plain floats.
+        f = float(p[0, 0])
+        k = (t @ p[:, 0] / f).tolist()
+        ph = phi_pad.tolist()
+        st = a.tolist()
+        for j in range(i, n):
+            v = x[j] - st[0]
+            v_all[j] = v
+            a0 = st[0]
+            st = [ph[m] * a0 + (st[m + 1] if m + 1 < r else 0.0) + k[m] * v for m in range(r)]
+        f_all[i:] = f
     sigma2 = float(np.sum(v_all * v_all / f_all) / n)
     if not sigma2 > 0:
         return -math.inf, math.nan, np.array([])

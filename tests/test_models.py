@@ -155,3 +155,24 @@ def test_forecast_errors_match_simulation():
         level = level + x
     se = K.forecast_std_errors(np.array([phi]), np.array([theta]), 1.0, h, 1)[-1]
     assert abs(np.std(level) - se) / se < 0.02
+
+
+def _autocovariances(phi, theta, lags, terms=3000):
+    psi = np.zeros(terms)
+    psi[0] = 1.0
+    for j in range(1, terms):
+        v = theta[j - 1] if j - 1 < len(theta) else 0.0
+        for i in range(1, min(j, len(phi)) + 1):
+            v += phi[i - 1] * psi[j - i]
+        psi[j] = v
+    return np.array([np.sum(psi[:terms - k] * psi[k:]) for k in range(lags)])
+
+
+@pytest.mark.parametrize("phi,theta", [([0.5, -0.2], [0.4]), ([0.3, 0.2], [-0.5, 0.2]), ([], [0.7])])
+def test_general_arma_likelihood_equals_dense_gaussian(phi, theta):
+    x = np.random.default_rng(2).normal(size=300)
+    g = _autocovariances(phi, theta, len(x))
+    cov = g[np.abs(np.subtract.outer(np.arange(len(x)), np.arange(len(x))))]
+    s2 = x @ np.linalg.solve(cov, x) / len(x)
+    dense = -0.5 * len(x) * (math.log(2 * math.pi) + math.log(s2) + 1) - 0.5 * np.linalg.slogdet(cov)[1]
+    assert math.isclose(K.arma_loglik(x, np.array(phi), np.array(theta))[0], dense, rel_tol=1e-10)
