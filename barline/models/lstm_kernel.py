@@ -30,7 +30,8 @@ def _orthogonal(rng, rows, cols):
     return q if q.shape == (rows, cols) else q.T
 
 
-def init_params(n_in: int, units: int = 50, dense: int = 25, seed: int = 0) -> dict:
+def init_params(n_in: int, units: int = 50, dense: int = 25, seed: int = 0,
+                dtype=np.float64) -> dict:
     rng = np.random.default_rng(seed)
     p = {}
     for name, fan_in in (("1", n_in), ("2", units)):
@@ -43,7 +44,7 @@ def init_params(n_in: int, units: int = 50, dense: int = 25, seed: int = 0) -> d
     p["bd"] = np.zeros(dense)
     p["Wo"] = _glorot(rng, dense, 1)
     p["bo"] = np.zeros(1)
-    return p
+    return {k: v.astype(dtype) for k, v in p.items()}
 
 
 PARAM_ORDER = ["W1", "U1", "b1", "W2", "U2", "b2", "Wd", "bd", "Wo", "bo"]
@@ -70,10 +71,10 @@ def _lstm_forward(x, w, u, b):
     output (sigmoids, one slice) and cell candidate (tanh)."""
     n, t_len, _ = x.shape
     units = u.shape[0]
-    h = np.zeros((n, units))
-    c = np.zeros((n, units))
+    h = np.zeros((n, units), dtype=x.dtype)
+    c = np.zeros((n, units), dtype=x.dtype)
     xw = x @ w + b
-    cache, hs = [], np.empty((n, t_len, units))
+    cache, hs = [], np.empty((n, t_len, units), dtype=x.dtype)
     s3 = 3 * units
     for t in range(t_len):
         z = xw[:, t] + h @ u
@@ -96,10 +97,10 @@ def _lstm_backward(x, w, u, cache, dhs):
     n, t_len, n_in = x.shape
     units = u.shape[0]
     s3 = 3 * units
-    dz_all = np.empty((n, t_len, 4 * units))
-    h_prev_all = np.empty((n, t_len, units))
-    dh_next = np.zeros((n, units))
-    dc_next = np.zeros((n, units))
+    dz_all = np.empty((n, t_len, 4 * units), dtype=x.dtype)
+    h_prev_all = np.empty((n, t_len, units), dtype=x.dtype)
+    dh_next = np.zeros((n, units), dtype=x.dtype)
+    dc_next = np.zeros((n, units), dtype=x.dtype)
     for t in reversed(range(t_len)):
         sig, g, c_prev, tc, h_prev = cache[t]
         i, f, o = sig[:, :units], sig[:, units:2 * units], sig[:, 2 * units:]
@@ -125,11 +126,11 @@ def _lstm_backward(x, w, u, cache, dhs):
 def forward(p: dict, x: np.ndarray, rng=None, rate: float = 0.2):
     """Predictions for frames ``x`` (n, steps, features); dropout only with ``rng``."""
     h1, c1 = _lstm_forward(x, p["W1"], p["U1"], p["b1"])
-    m1 = (rng.random(h1.shape) >= rate) / (1.0 - rate) if rng is not None else None
+    m1 = ((rng.random(h1.shape) >= rate) / (1.0 - rate)).astype(h1.dtype) if rng is not None else None
     a1 = h1 * m1 if m1 is not None else h1
     h2s, c2 = _lstm_forward(a1, p["W2"], p["U2"], p["b2"])
     h2 = h2s[:, -1]
-    m2 = (rng.random(h2.shape) >= rate) / (1.0 - rate) if rng is not None else None
+    m2 = ((rng.random(h2.shape) >= rate) / (1.0 - rate)).astype(h2.dtype) if rng is not None else None
     a2 = h2 * m2 if m2 is not None else h2
     zd = a2 @ p["Wd"] + p["bd"]
     ad = np.maximum(zd, 0.0)
@@ -160,13 +161,20 @@ def gradients(p: dict, x: np.ndarray, y: np.ndarray, rng=None) -> tuple[float, d
 
 
 def train(x: np.ndarray, y: np.ndarray, epochs: int = 20, batch: int = 32, seed: int = 0,
-          lr: float = 0.001, validation: float = 0.2, units: int = 50, dense: int = 25):
-    """Fit the network; returns ``(params, loss per epoch, validation loss per epoch)``."""
+          lr: float = 0.001, validation: float = 0.2, units: int = 50, dense: int = 25,
+          dtype=np.float32):
+    """Fit the network; returns ``(params, loss per epoch, validation loss per epoch)``.
+
+    Training runs in single precision by default, as usual for such networks;
+    the vectorised math is several times faster in it.
+    """
+    x = np.asarray(x, dtype=dtype)
+    y = np.asarray(y, dtype=dtype)
     n = len(y)
     n_val = int(n * validation)
     n_fit = n - n_val
     xf, yf, xv, yv = x[:n_fit], y[:n_fit], x[n_fit:], y[n_fit:]
-    p = init_params(x.shape[2], units, dense, seed)
+    p = init_params(x.shape[2], units, dense, seed, dtype=dtype)
     rng = np.random.default_rng(seed + 1)
     m = {k: np.zeros_like(v) for k, v in p.items()}
     v2 = {k: np.zeros_like(v) for k, v in p.items()}
