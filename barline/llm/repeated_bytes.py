@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barline.llm.fingerprints import BYTE_CODES, Runs, running, scramble, slices, stretch
+from barline.llm.linking import whole_groups
 from barline.llm.spans import merge_spans, span_arrays, with_spans
 from barline.llm.storage import Steps
 from barline.llm.tables import read_table
@@ -110,18 +111,8 @@ def _refine_small(stretches: DataFrame, length: int) -> DataFrame:
              pa.array(first[row[end]] + at[end] + length)], ["doc_id", "begin", "stop"])
 
     def refine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rest: list[pa.RecordBatch] = []
-        for batch in batches:
-            for part in (batch.slice(i, 4096) for i in range(0, batch.num_rows, 4096)):
-                # Rows are sorted by bucket: all but the last bucket of a part are complete.
-                gram = part.column(0).to_numpy()
-                whole = int(np.searchsorted(gram, gram[-1]))
-                if whole:
-                    yield decide(pa.Table.from_batches([*rest, part.slice(0, whole)]))
-                    rest = []
-                rest.append(part.slice(whole))
-        if rest:
-            yield decide(pa.Table.from_batches(rest))
+        for table in whole_groups(batches):
+            yield decide(table)
 
     return (stretches.where("not large").select("gram", "doc_id", "first", "bytes")
             .repartition("gram").sortWithinPartitions("gram")
