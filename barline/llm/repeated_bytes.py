@@ -26,7 +26,7 @@ from barline.llm.tables import read_table
 LENGTH = 200
 GRAM = 64
 # Members of a bucket refined within one task; larger buckets are refined by a shuffle.
-BUCKET_ROWS = 256
+BUCKET_ROWS = 20_000
 
 
 def refined(data: np.ndarray, length: int, gram: int = GRAM) -> np.ndarray:
