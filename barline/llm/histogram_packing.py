@@ -100,7 +100,8 @@ def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY, en
             slots.append((length, packs, sequence, offset))
             offset += length
         sequence += packs
-    slots = pd.DataFrame(slots, columns=["length", "packs", "sequence", "offset"]).sort_values("length", kind="stable")
+    slots = pd.DataFrame(slots, columns=["length", "packs", "sequence", "offset"],
+                         dtype=np.int64).sort_values("length", kind="stable")
     lengths = slots["length"].to_numpy(np.int64)
     first = (slots.groupby("length")["packs"].cumsum() - slots["packs"]).to_numpy(np.int64)
     sequences, offsets = slots["sequence"].to_numpy(np.int64), slots["offset"].to_numpy(np.int64)

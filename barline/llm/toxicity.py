@@ -27,6 +27,8 @@ BUCKET_BITS = 20
 MAX_LABELLED = 20_000
 MAX_FEATURES = 4_096
 THRESHOLD = 0.3
+# Weight of the L2 penalty against the loss of one document.
+PENALTY = 20
 # Counts are sent in this many parts.
 _PARTS = 64
 
@@ -121,7 +123,7 @@ def _fit(rows: list[np.ndarray], toxic: np.ndarray, scale: np.ndarray, rounds: i
     for step in range(1, rounds + 1):
         score = np.bincount(doc, weight[feature] * value, len(rows)) + constant
         error = (1 / (1 + np.exp(-np.clip(score, -30, 30))) - toxic) / len(rows)
-        slope = np.append(np.bincount(feature, error[doc] * value, len(scale)) + 1e-5 * weight, error.sum())
+        slope = np.append(np.bincount(feature, error[doc] * value, len(scale)) + PENALTY / len(rows) * weight, error.sum())
         mean, square = 0.9 * mean + 0.1 * slope, 0.999 * square + 0.001 * slope ** 2
         move = 0.05 * (mean / (1 - 0.9 ** step)) / (np.sqrt(square / (1 - 0.999 ** step)) + 1e-12)
         weight, constant = weight - move[:-1], constant - move[-1]
@@ -185,8 +187,9 @@ def score(docs: DataFrame, model: Model) -> DataFrame:
             for texts in slices(batch.column(1)):
                 text, bucket = held(texts, wanted)
                 total.append(np.bincount(text, weights[bucket], len(texts)) + constant)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(1 / (1 + np.exp(-np.clip(np.concatenate(total), -700, 700))))], ["doc_id", "score"])
+            with np.errstate(over="ignore"):  # then the score is 0
+                scores = 1 / (1 + np.exp(-np.concatenate(total)))
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(scores)], ["doc_id", "score"])
 
     return docs.select("doc_id", "text").mapInArrow(rate, "doc_id long, score double")
 
