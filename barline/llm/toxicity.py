@@ -29,6 +29,8 @@ MAX_FEATURES = 4_096
 THRESHOLD = 0.3
 # Weight of the L2 penalty against the loss of one document.
 PENALTY = 20
+# Text handled at once; n-grams take many times its memory.
+SLICE_BYTES = 1 << 19
 # Counts are sent in this many parts.
 _PARTS = 64
 
@@ -90,7 +92,7 @@ def _count(labelled: DataFrame) -> np.ndarray:
         total = np.zeros((2, 1 << BUCKET_BITS), np.int32)
         for batch in batches:
             toxic = batch.column(1).to_numpy()
-            for texts in slices(batch.column(0)):
+            for texts in slices(batch.column(0), SLICE_BYTES):
                 text, bucket = held(texts)
                 mark = toxic[texts.first + text] > 0
                 for label in (0, 1):
@@ -115,15 +117,19 @@ def _count(labelled: DataFrame) -> np.ndarray:
 
 def _fit(rows: list[np.ndarray], toxic: np.ndarray, scale: np.ndarray, rounds: int = 300) -> tuple[np.ndarray, float]:
     """Logistic regression with an L2 penalty by accelerated gradient steps."""
-    doc = np.repeat(np.arange(len(rows)), [len(r) for r in rows])
-    feature = np.concatenate([*rows, np.zeros(0, np.int64)]).astype(np.int64)
-    value = scale[feature]
+    feature = np.concatenate([*rows, np.zeros(0, np.uint16)]).astype(np.uint16)
+    bounds = np.cumsum([0, *map(len, rows)])
     weight, constant = np.zeros(len(scale)), float(np.log((toxic.sum() + 0.5) / (len(toxic) - toxic.sum() + 0.5)))
     mean, square = np.zeros(len(scale) + 1), np.zeros(len(scale) + 1)
     for step in range(1, rounds + 1):
-        score = np.bincount(doc, weight[feature] * value, len(rows)) + constant
-        error = (1 / (1 + np.exp(-np.clip(score, -30, 30))) - toxic) / len(rows)
-        slope = np.append(np.bincount(feature, error[doc] * value, len(scale)) + PENALTY / len(rows) * weight, error.sum())
+        slope = np.append(PENALTY / len(rows) * weight, 0.0)
+        for a in range(0, len(rows), 2000):  # in blocks of documents, which bounds the memory
+            b = min(a + 2000, len(rows))
+            held_here = feature[bounds[a]:bounds[b]]
+            doc = np.repeat(np.arange(b - a), np.diff(bounds[a:b + 1]))
+            score = np.bincount(doc, (weight * scale)[held_here], b - a) + constant
+            error = (1 / (1 + np.exp(-np.clip(score, -30, 30))) - toxic[a:b]) / len(rows)
+            slope += np.append(np.bincount(held_here, error[doc], len(scale)) * scale, error.sum())
         mean, square = 0.9 * mean + 0.1 * slope, 0.999 * square + 0.001 * slope ** 2
         move = 0.05 * (mean / (1 - 0.9 ** step)) / (np.sqrt(square / (1 - 0.999 ** step)) + 1e-12)
         weight, constant = weight - move[:-1], constant - move[-1]
@@ -144,7 +150,7 @@ def train(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_LABELLED)
 
     def select(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for texts in slices(batch.column(0)):
+            for texts in slices(batch.column(0), SLICE_BYTES):
                 text, bucket = held(texts, wanted)
                 cut = np.searchsorted(text, np.arange(1, len(texts)))
                 yield pa.RecordBatch.from_arrays(
@@ -165,7 +171,7 @@ def train(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_LABELLED)
     rows = labelled.select("text", "toxic").mapInArrow(select, "toxic int, buckets binary").collect()
     if not rows:
         return Model(np.zeros(1 << BUCKET_BITS, np.float32), -np.inf)
-    place = np.zeros(1 << BUCKET_BITS, np.int64)
+    place = np.zeros(1 << BUCKET_BITS, np.uint16)
     place[best] = np.arange(len(best))
     weight, constant = _fit([place[np.frombuffer(b, np.int32)] for _, b in rows],
                             np.array([t > 0 for t, _ in rows], float), ratio[best])
@@ -184,7 +190,7 @@ def score(docs: DataFrame, model: Model) -> DataFrame:
         wanted = weights != 0
         for batch in batches:
             total = [np.zeros(0)]
-            for texts in slices(batch.column(1)):
+            for texts in slices(batch.column(1), SLICE_BYTES):
                 text, bucket = held(texts, wanted)
                 total.append(np.bincount(text, weights[bucket], len(texts)) + constant)
             with np.errstate(over="ignore"):  # then the score is 0
