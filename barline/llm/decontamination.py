@@ -54,22 +54,28 @@ class ItemIndex:
         self.threshold = threshold
         length = np.array([len(w) for w in self.words], float)
         rare = np.log1p((len(order) - times + 0.5) / (times + 0.5))
-        term, item, weight, heavy = [], [], [], np.zeros(len(every), bool)
+        term, item, weight, heavy = [], [], [], []
+        self.needed = np.zeros(len(order))
         for i, w in enumerate(self.words):
             own, n = np.unique(w, return_counts=True)
             at = np.searchsorted(every, own)
             x = rare[at] * n * 2.2 / (n + 1.2 * (0.25 + 0.75 * length[i] / length.mean()))
             x /= x.sum()
+            # The other terms together stay below half the threshold; the heaviest must add the rest.
             down = np.argsort(-x, kind="stable")
-            # Without these, the other terms together stay below the threshold.
             rest = 1 - np.cumsum(x[down])
-            heavy[at[down[:int(np.argmax(rest < threshold - 1e-9)) + 1]]] = True
+            most = int(np.argmax(rest < threshold / 2)) + 1
+            self.needed[i] = threshold - max(rest[most - 1], 0) - 1e-9
+            heavy.append(np.isin(np.arange(len(at)), down[:most]))
             term.append(at)
             item.append(np.full(len(at), i))
             weight.append(x)
         term, item, weight = (np.concatenate([*x, np.zeros(0)]) for x in (term, item, weight))
         by_term = np.argsort(term, kind="stable")
-        self.heavy = heavy
+        chosen = np.concatenate([*heavy, np.zeros(0, bool)])[by_term]
+        self.heavy_start = np.searchsorted(term[by_term][chosen], np.arange(len(every) + 1))
+        self.heavy_item = item[by_term][chosen].astype(np.int64)
+        self.heavy_weight = weight[by_term][chosen]
         self.start = np.searchsorted(term[by_term], np.arange(len(every) + 1))
         self.item, self.weight = item[by_term].astype(np.int64), weight[by_term]
         self.block_most = np.zeros((len(every), -(-len(order) // _BLOCK)), np.float32)
@@ -79,12 +85,21 @@ class ItemIndex:
         self.maybe[every & np.uint64((1 << 18) - 1)] = True
         self.grams = [_grams(w, min(SHINGLE_WORDS, len(w))) for w in self.words]
 
+    def promising(self, passage: np.ndarray, term: np.ndarray) -> np.ndarray:
+        """Passages in which an item's heaviest terms leave the threshold in reach."""
+        own = np.unique(passage * len(self.terms) + term)
+        passage, term = own // len(self.terms), own % len(self.terms)
+        at, row = _postings(self.heavy_start, term)
+        pair, back = np.unique(passage[row] * len(self.ids) + self.heavy_item[at], return_inverse=True)
+        total = np.bincount(back, self.heavy_weight[at], len(pair))
+        return np.unique(pair[total >= self.needed[pair % len(self.ids)]] // len(self.ids))
+
     def search(self, terms: np.ndarray) -> list[tuple[int, float]]:
         """All items that score at least the threshold for a passage with these (distinct) terms."""
         blocks = self.block_most[terms].sum(0) >= self.threshold - 1e-6
         if not blocks.any():
             return []
-        at = np.concatenate([np.arange(self.start[t], self.start[t + 1]) for t in terms])
+        at, _ = _postings(self.start, terms)
         item = self.item[at]
         open_items = blocks[item // _BLOCK]
         total = np.bincount(item[open_items], self.weight[at[open_items]], len(self.ids))
@@ -101,6 +116,13 @@ class ItemIndex:
         return tuple(float(x.mean()) if len(x) else 1.0 for x in (question, answer))
 
 
+def _postings(start: np.ndarray, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Places of all postings of ``terms``, and for each the position of its term."""
+    count = start[terms + 1] - start[terms]
+    row = np.repeat(np.arange(len(terms)), count)
+    return np.arange(len(row)) + (start[terms] - np.cumsum(count) + count)[row], row
+
+
 def _grams(words: np.ndarray, size: int) -> np.ndarray:
     if len(words) < size:
         return words[:0]
@@ -115,14 +137,16 @@ def _leaks(texts: Texts, index: ItemIndex, overlap: float) -> dict[tuple[int, in
     term = np.minimum(np.searchsorted(index.terms, codes[at]), len(index.terms) - 1)
     known = index.terms[term] == codes[at]
     at, term = at[known], term[known]
-    telling = at[index.heavy[term]]
     found: dict[tuple[int, int], tuple[float, float, float]] = {}
     # Passages overlap by half, so that the longest item lies whole in one of them.
     step = index.longest
-    text = np.searchsorted(bounds, telling, "right") - 1
-    part = (telling - bounds[text]) // step
-    for t, p in np.unique(np.stack([np.append(text, text), np.append(part, np.maximum(part - 1, 0))]), axis=1).T:
-        a = bounds[t] + p * step
+    before = np.cumsum(np.append(0, -(-np.diff(bounds) // step)))
+    text = np.searchsorted(bounds, at, "right") - 1
+    part = (at - bounds[text]) // step
+    passage, inner = before[text] + part, part > 0
+    for p in index.promising(np.append(passage, passage[inner] - 1), np.append(term, term[inner])):
+        t = int(np.searchsorted(before, p, "right")) - 1
+        a = bounds[t] + (p - before[t]) * step
         b = min(a + 2 * step, bounds[t + 1])
         for i, score in index.search(np.unique(term[np.searchsorted(at, a):np.searchsorted(at, b)])):
             question, answer = index.overlap(i, codes[a:b])
