@@ -19,9 +19,6 @@ from pyspark.sql import types as T
 from barline.models import arima_kernel as K
 from barline.session import ship_package, task_slots
 
-# Largest Bartlett lag the KPSS aggregate computes: covers series of up to a
-# million values, since the lag count is floor(4 (n/100)^0.25).
-MAX_KPSS_LAG = 40
 # Shortest series the fixed-order fit accepts.
 MIN_FIT_VALUES = 30
 
@@ -48,10 +45,10 @@ def kpss_by_order(values: DataFrame, key: str = "series_id", order: str = "day",
     Output ``(key, d, n, kpss, passed)``; a constant differenced series passes
     with a NULL statistic.  Built from lags, running sums and grouped sums.
     ``max_lag`` bounds the lag columns (default: what the longest series
-    needs, found by one aggregate; at most ``MAX_KPSS_LAG``).
+    needs, found by one aggregate).
     """
     lags_needed = kpss_lag_bound(values, key) if max_lag is None else max_lag
-    top = max(1, min(MAX_KPSS_LAG, lags_needed))
+    top = max(1, lags_needed)
     w = Window.partitionBy(key).orderBy(order)
     base = values.select(key, order, F.col(value).alias("z0"))
     for d in range(1, max_d + 1):

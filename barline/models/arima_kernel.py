@@ -209,7 +209,7 @@ def hannan_rissanen(x: np.ndarray, p: int, q: int) -> tuple[np.ndarray, np.ndarr
         return np.zeros(p), np.zeros(q)
     beta = np.linalg.lstsq(np.column_stack(cols), x[s:], rcond=None)[0]
     phi, theta = beta[:p], beta[p:]
-    return _shrink(phi), _shrink(theta)
+    return _shrink(phi), -_shrink(-theta)  # theta enters its polynomial with the other sign
 
 
 def _shrink(c: np.ndarray) -> np.ndarray:

@@ -88,8 +88,7 @@ def pivot_indicator_panel(spark: SparkSession, root: str) -> DataFrame:
 
 def select_feature_columns(spark: SparkSession, root: str) -> DataFrame:
     """For each core stock target, its feature columns in panel order, numbered from 1."""
-    present = read_wide_export(spark, root).select(F.col("symbol").alias("series")) \
-        .unionByName(panel_inputs(spark, root)[1].select("series")).distinct()
+    present = load_table(spark, root, "instruments").select(F.col("symbol").alias("series")).distinct()
     layout = [(t, i + 1, c, c.rsplit("_", 1)[0]) for t in TARGETS
               for i, c in enumerate(panel.feature_columns(PANEL_SERIES, t))]
     table = spark.createDataFrame(layout, "target string, ordinal int, feature string, series string")

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from barline.functions import nan_to_null
 from barline.operators.small import broadcast_if_small
 from barline.schemas import DAILY_BARS, PRICE_FIELDS
+from barline.session import checkpoint_root
+from barline.tables import read_if_present
 
 BAR_COLUMNS = [f.name for f in DAILY_BARS.fields]
 
@@ -69,10 +71,19 @@ def land_bar_files(spark: SparkSession, bars: DataFrame, store: str,
 
     The store is partitioned by ``source_file`` and written with dynamic
     partition overwrite, so a file delivered again replaces its older copy and
-    leaves the other files untouched.  Writing the same input twice, or again
-    after a failed attempt, leaves the same rows.
+    leaves the other files untouched.  A delivery older than the stored one of
+    its file changes nothing.  Writing the same input twice, or again after a
+    failed attempt, leaves the same rows.
     """
     rows = landed_rows(bars, suffix)
+    stored = read_if_present(spark, store, DAILY_BARS)
+    if stored is not None:
+        age = F.max(F.struct("loaded_at", "load_id"))
+        held = stored.groupBy("source_file").agg(age.alias("held"))
+        coming = rows.groupBy("source_file").agg(age.alias("coming"))
+        older = coming.join(held, "source_file").where("coming < held").select("source_file")
+        checkpoint_root(spark)
+        rows = rows.join(older.checkpoint(), "source_file", "left_anti")
     (rows.hint("rebalance", "source_file")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")

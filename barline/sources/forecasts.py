@@ -53,8 +53,12 @@ RUN_SCHEMA = T.StructType([
 
 def store_run(spark: SparkSession, preds: DataFrame, path: str) -> DataFrame:
     """Write a forecast run ``(method, target, trade_date, prediction)`` by method and
-    target and return it read back; an empty run reads back as no rows."""
-    write_by_key(preds.select("method", "target", "trade_date", "prediction"), path)
+    target and return it read back; an empty run reads back as no rows.
+
+    The run replaces all that ``path`` held, so a target that an earlier run
+    forecast and this one does not is gone."""
+    (preds.select("method", "target", "trade_date", "prediction").hint("rebalance", "method", "target")
+     .write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("method", "target").parquet(path))
     return spark.read.schema(RUN_SCHEMA).parquet(path).select("method", "target", "trade_date",
                                                               "prediction")
 

@@ -11,6 +11,10 @@ from barline.functions import nan_to_null, trim_space
 from barline.schemas import CORE_STOCKS, WIDE_QUOTES
 
 
+# A cast alone would also take Java's type suffixes, as in "12d".
+NUMBER = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
+
+
 def read_wide_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read a wide export CSV with its declared all-text schema (no inference)."""
     return spark.read.schema(WIDE_QUOTES).option("header", True).csv(path)
@@ -18,7 +22,8 @@ def read_wide_csv(spark: SparkSession, path: str) -> DataFrame:
 
 def parse_number(c: Column) -> Column:
     """Text to double: white space ignored; empty, non-numeric or NaN text gives NULL."""
-    return nan_to_null(trim_space(c).try_cast("double"))
+    text = trim_space(c)
+    return F.when(text.rlike(NUMBER), nan_to_null(text.try_cast("double")))
 
 
 def _date_of(date_col: str) -> tuple[Column, Column]:

@@ -249,3 +249,11 @@ def test_prefix_and_merge_panels(spark):
     b = spark.createDataFrame([(D0 + dt.timedelta(1), 2.0)], "trade_date date, close double")
     merged = merge_panels(prefix_columns(a, "A"), prefix_columns(b, "B"))
     assert merged.columns == ["trade_date", "A_close", "B_close"] and merged.count() == 2
+
+
+def test_only_numbers_are_read_from_number_text(spark):
+    from barline.sources.wide import parse_number
+    texts = ["12d", "1f", " 1.5 ", "-.5e2", "7.", "NaN", "Infinity", "", "1 2", "ARVX", None]
+    rows = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string") \
+        .select("i", parse_number(F.col("t")).alias("x")).orderBy("i").collect()
+    assert [r.x for r in rows] == [None, None, 1.5, -50.0, 7.0, *[None] * 6]

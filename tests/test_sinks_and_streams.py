@@ -36,6 +36,28 @@ def test_land_bar_files_rerun_is_stable(spark, scratch_dir):
     assert first == second and len(first) > 0
 
 
+def test_an_older_delivery_arriving_late_changes_nothing(spark, scratch_dir):
+    landed = load_table(spark, data_dir("sf0.001"), "daily_bars").where("source_file like '%.csv'")
+    again = landed.groupBy("source_file").agg(F.min("load_id").alias("a"), F.max("load_id").alias("b")).where("a < b")
+    file, first, last = again.orderBy("source_file").first()
+    store = os.path.join(scratch_dir, "landed")
+    newer = landed.where((F.col("source_file") == file) & (F.col("load_id") == last))
+    older = landed.where((F.col("source_file") == file) & (F.col("load_id") == first)) \
+        .withColumn("loaded_at", F.lit("2000-01-01").cast("timestamp"))
+    expected = rows(bar_source.land_bar_files(spark, newer, store))
+    assert rows(bar_source.land_bar_files(spark, older, store)) == expected
+    assert {r.load_id for r in bar_source.read_bar_store(spark, store).collect()} == {last}
+
+
+def test_a_rerun_with_fewer_targets_leaves_no_stale_forecast(spark, scratch_dir):
+    run = spark.sql("SELECT 'VAR' AS method, target, date'2024-01-02' AS trade_date, 1.5D AS prediction "
+                    "FROM VALUES ('A_Close'), ('B_Close') AS t(target)")
+    path = os.path.join(scratch_dir, "run")
+    assert fc.store_run(spark, run, path).count() == 2
+    assert [r.target for r in fc.store_run(spark, run.where("target = 'B_Close'"), path).collect()] == ["B_Close"]
+    assert fc.store_run(spark, run.where("false"), path).count() == 0
+
+
 def test_csv_round_trip_is_exact(spark, scratch_dir):
     cur = current_bars(load_table(spark, data_dir("odd"), "daily_bars")) \
         .select("series_id", "trade_date", "open", "high", "low", "close", "volume")
