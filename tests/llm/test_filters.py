@@ -7,6 +7,7 @@ import random
 import re
 
 import numpy as np
+
 from barline.llm.decontamination import find_leaks
 from barline.llm.near_vectors import cell_plan, near_vector_groups, needed_collisions
 from barline.llm.toxicity import in_test_fold, score, toxicity_scores, train
