@@ -45,7 +45,7 @@ class ItemIndex:
         # Items with the same most frequent words lie in the same blocks.
         every, times = np.unique(np.concatenate([np.unique(w) for w in words]), return_counts=True)
         common = [int(every[np.argmax(np.where(np.isin(every, w), times, 0))]) if len(w) else 0 for w in words]
-        order = sorted((i for i in range(len(items)) if len(words[i])), key=lambda i: (common[i], items[i][0]))
+        order = sorted((i for i in range(len(items)) if len(words[i])), key=lambda i: (common[i], i))
         self.ids = [items[i][0] for i in order]
         self.words = [words[i] for i in order]
         self.question = [len(items[i][1].encode().split()) for i in order]
@@ -164,8 +164,9 @@ def find_leaks(docs: DataFrame, items: DataFrame, overlap: float = OVERLAP, per_
     sequences of five words (of all words for shorter items), A-Z lower-cased.
     Returns ``doc_id``, ``item_id``, ``score`` (the share of the item's own BM25
     score), ``question_overlap`` and ``answer_overlap``, one row per document and
-    item.  Null or empty texts and items match nothing; other columns are not
-    returned.
+    item; a null ``doc_id`` or ``item_id`` is reported as null, and a repeated
+    document once for each of its rows.  Null or empty texts and items match
+    nothing; other columns are not returned.
     """
     spark = docs.sparkSession
     ship_package(spark)
@@ -188,11 +189,11 @@ def find_leaks(docs: DataFrame, items: DataFrame, overlap: float = OVERLAP, per_
 
         def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                ids = batch.column(0).to_numpy()
+                ids = batch.column(0)
                 for texts in slices(batch.column(1)) if index.value else ():
                     leaks = _leaks(texts, index.value, overlap)
                     if leaks:
-                        columns = zip(*((ids[texts.first + t], index.value.ids[i], *x) for (t, i), x in leaks.items()))
+                        columns = zip(*((ids[texts.first + t].as_py(), index.value.ids[i], *x) for (t, i), x in leaks.items()))
                         yield pa.RecordBatch.from_arrays(
                             [pa.array(c, k) for c, k in zip(columns, [pa.int64()] * 2 + [pa.float64()] * 3)],
                             ["doc_id", "item_id", "score", "question_overlap", "answer_overlap"])

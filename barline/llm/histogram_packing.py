@@ -75,7 +75,7 @@ def _ranked(cut: DataFrame) -> DataFrame:
     before = Window.partitionBy("length").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     counts = (cut.groupBy("length", "block").count()
               .select("length", "block", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("before")))
-    within = Window.partitionBy("length", "block").orderBy("doc_id", "start")
+    within = Window.partitionBy("length", "block").orderBy("doc_id", "start", "ids_crc32", "doc_tokens")
     return (cut.withColumn("place", F.row_number().over(within) - 1).join(counts, ["length", "block"])
             .withColumn("rank", F.col("before") + F.col("place")).drop("block", "before", "place"))
 
@@ -87,7 +87,8 @@ def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY, en
     Returns one row per piece: ``doc_id``, ``start`` (ids of its document before
     it), ``length``, ``ids_crc32`` (of its ids as little-endian 32-bit
     integers), ``doc_tokens``, ``sequence_id`` and ``offset`` in that sequence.
-    Other columns of ``docs`` are not returned.
+    Repeated rows and rows without ``doc_id`` are packed like all others.  Other
+    columns of ``docs`` are not returned.
     """
     steps = Steps(docs.sparkSession, "packing")
     cut = steps.write(pieces(docs, tokenizer, capacity, end_id), "pieces")

@@ -97,15 +97,17 @@ def near_duplicate_groups(docs: DataFrame, words: int = SHINGLE_WORDS, percent:
     union`` of their distinct shingles.  Returns per document ``doc_id``,
     ``n_shingles``, ``component_id`` (the smallest ``doc_id`` reachable by links,
     itself included) and ``kept`` (whether that is its own).  Documents without
-    words (null or empty texts too) are linked with nothing.  ``doc_id`` must be
-    unique; other columns of ``docs`` are not returned.
+    words (null or empty texts too) are linked with nothing.  Rows with the same
+    ``doc_id`` count as one document that holds all their sets.  Rows without
+    ``doc_id`` are linked with nothing either: their ``component_id`` is null and
+    they are kept.  Other columns of ``docs`` are not returned.
 
     Documents with equal sets are represented by one of them.  Sketches first form
     loose groups; then all full sets of a loose group are compared.
     """
     steps = Steps(docs.sparkSession, "near-duplicates")
     sketches = steps.write(_sketches(docs, words), "sketches")
-    sets = steps.write(sketches.where("n_shingles > 0").groupBy("code", "n_shingles").agg(F.min("doc_id").alias("least")),
+    sets = steps.write(sketches.where("n_shingles > 0 and doc_id is not null").groupBy("code", "n_shingles").agg(F.min("doc_id").alias("least")),
                        "sets")
     one_each = sketches.join(sets.select(F.col("least").alias("doc_id")), "doc_id", "left_semi")
     entries = one_each.select("doc_id", F.explode("keys").alias("key"))
@@ -121,8 +123,8 @@ def near_duplicate_groups(docs: DataFrame, words: int = SHINGLE_WORDS, percent:
     named = (sets.join(groups, F.col("least") == F.col("id"), "left")
              .select("code", "n_shingles", F.coalesce("component", "least").alias("component_id")))
     return (sketches.select("doc_id", "n_shingles", "code").join(named, ["code", "n_shingles"], "left")
-            .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
-            .withColumn("kept", F.col("doc_id") == F.col("component_id")))
+            .select("doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id")).alias("component_id"))
+            .withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id"))))
 
 
 def near_duplicates_report(spark: SparkSession, folder: str) -> DataFrame:

@@ -76,7 +76,9 @@ def _usable(vectors: DataFrame, vector: str) -> DataFrame:
                 [pa.array(ids, pa.int64()), pa.array(packed, pa.binary()), pa.array(sizes, pa.int32())],
                 ["doc_id", "vector", "size"])
 
-    return vectors.select("vec_id", vector).mapInArrow(pack, "doc_id long, vector binary, size int")
+    return (vectors.where("vec_id is not null").select("vec_id", vector)
+            .mapInArrow(pack, "doc_id long, vector binary, size int")
+            .groupBy("doc_id").agg(F.max(F.struct("vector", "size")).alias("one")).select("doc_id", "one.*"))
 
 
 def _cells(usable: DataFrame, signs: int, repeats: int) -> DataFrame:
@@ -161,8 +163,10 @@ def near_vector_groups(vectors: DataFrame, vector: str = "embedding", cosine: fl
     ``component_id`` (the smallest ``vec_id`` reachable by links, itself included)
     and ``kept`` (whether that is its own).  Vectors that are null, empty or zero,
     or hold null or non-finite components, are linked with nothing, and vectors are
-    compared only with others as long.  ``vec_id`` must be unique; other columns
-    are not returned.
+    compared only with others as long.  Rows with the same ``vec_id`` count as one
+    vector, the largest in binary order.  Rows without ``vec_id`` are linked with
+    nothing: their ``component_id`` is null and they are kept.  Other columns are
+    not returned.
     """
     steps = Steps(vectors.sparkSession, "near-vectors")
     usable = steps.write(_usable(vectors, vector), "usable")
@@ -173,7 +177,7 @@ def near_vector_groups(vectors: DataFrame, vector: str = "embedding", cosine: fl
     return (vectors.select("vec_id").join(found, "vec_id", "left")
             .select("vec_id", F.coalesce("n_links", F.lit(0).cast("long")).alias("n_links"),
                     F.coalesce("component", "vec_id").alias("component_id"))
-            .withColumn("kept", F.col("vec_id") == F.col("component_id")))
+            .withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id"))))
 
 
 def near_vectors_report(spark: SparkSession, folder: str) -> DataFrame:

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from barline.llm.fingerprints import BYTE_CODES, Runs, running, scramble, slices, stretch
 from barline.llm.linking import whole_groups
-from barline.llm.spans import merge_spans, span_arrays, with_spans
+from barline.llm.spans import merge_spans, span_arrays, with_one_text, with_spans
 from barline.llm.storage import Steps
 from barline.llm.tables import read_table
 
@@ -173,7 +173,9 @@ def remove_repeated_bytes(docs: DataFrame, length: int = LENGTH, gram: int = GRA
     left.  Returns one row per document: ``doc_id``, ``kept`` (binary, since a
     cut may fall inside a character), ``n_bytes``, ``n_removed``, ``n_spans``
     (maximal removed runs) and ``kept_sha256``.  A null text counts as empty.
-    Other columns of ``docs`` are not returned.  ``doc_id`` must be unique.
+    Other columns of ``docs`` are not returned.  A repeated row is a document of
+    its own.  Rows without ``doc_id``, and those of an id that stands for different
+    texts, are compared with nothing and stay whole.
     """
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -191,7 +193,7 @@ def remove_repeated_bytes(docs: DataFrame, length: int = LENGTH, gram: int = GRA
                 ["doc_id", "kept", "n_bytes", "n_removed", "n_spans", "kept_sha256"])
 
     steps = Steps(docs.sparkSession, "repeated-bytes")
-    return with_spans(docs, repeated_byte_spans(docs, steps, length, gram, bucket_rows)).mapInArrow(
+    return with_spans(docs, repeated_byte_spans(with_one_text(docs, steps), steps, length, gram, bucket_rows)).mapInArrow(
         remove, "doc_id long, kept binary, n_bytes long, n_removed long, n_spans long, kept_sha256 string")
 
 

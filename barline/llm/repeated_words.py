@@ -15,9 +15,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from barline.llm.fingerprints import Runs, running, scramble, slices, stretch
-from barline.llm.spans import merge_spans, span_arrays, with_spans
+from barline.llm.spans import merge_spans, span_arrays, with_one_text, with_spans
 from barline.llm.storage import Steps
 from barline.llm.tables import read_table
 
@@ -95,7 +96,7 @@ def repeated_word_spans(docs: DataFrame, steps: Steps, window: int = WINDOW_WORD
     return spans
 
 
-def remove_repeated_words(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
+def remove_repeated_words(docs: DataFrame, window: int = WINDOW_WORDS, *others: str) -> DataFrame:
     """Remove every word covered by a ``window``-word passage that a smaller ``doc_id`` also holds.
 
     Words are runs of anything but space and tab to carriage return, compared
@@ -104,7 +105,9 @@ def remove_repeated_words(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFr
     nothing was removed, else the kept words joined by single spaces),
     ``n_words``, ``n_removed`` and ``kept_sha256`` (of the kept words joined by
     single spaces).  A null text counts as having no words and stays null.
-    Other columns of ``docs`` are not returned.  ``doc_id`` must be unique.
+    Of the other columns of ``docs``, those named in ``others`` follow.  Repeated
+    rows count as one document.  Rows without ``doc_id``, and those of an id that
+    stands for different texts, are compared with nothing and stay whole.
     """
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -125,11 +128,14 @@ def remove_repeated_words(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFr
             text, n, removed, digest = zip(*rows) if rows else ((),) * 4
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(text, pa.string()), pa.array(n, pa.int64()), pa.array(removed, pa.int64()),
-                 pa.array(digest, pa.string())], ["doc_id", "text", "n_words", "n_removed", "kept_sha256"])
+                 pa.array(digest, pa.string()), *batch.columns[3:]], schema.names)
 
     steps = Steps(docs.sparkSession, "repeated-words")
-    return with_spans(docs, repeated_word_spans(docs, steps, window)).mapInArrow(
-        remove, "doc_id long, text string, n_words long, n_removed long, kept_sha256 string")
+    schema = T.StructType(
+        [T.StructField("doc_id", T.LongType()), T.StructField("text", T.StringType()), T.StructField("n_words", T.LongType()),
+         T.StructField("n_removed", T.LongType()), T.StructField("kept_sha256", T.StringType()),
+         *docs.select(*others).schema.fields])
+    return with_spans(docs, repeated_word_spans(with_one_text(docs, steps), steps, window), *others).mapInArrow(remove, schema)
 
 
 def repeated_words_report(spark: SparkSession, folder: str) -> DataFrame:

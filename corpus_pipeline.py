@@ -1,7 +1,8 @@
 """A corpus cleaned and packed for training a language model, in five stages.
 
 Each stage takes ``(spark, docs, folder)`` and returns the documents that it keeps,
-with the columns of ``documents``; the last returns the packed pieces.
+with the columns of ``documents``; the last returns the packed pieces.  Rows
+without ``doc_id`` pass the filters, which name documents by it.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 from barline.llm.decontamination import find_leaks
 from barline.llm.histogram_packing import pack_documents
 from barline.llm.near_duplicates import near_duplicate_groups
-from barline.llm.repeated_words import remove_repeated_words
+from barline.llm.repeated_words import WINDOW_WORDS, remove_repeated_words
 from barline.llm.storage import Steps
 from barline.llm.tables import read_table
 from barline.llm.tokens import default_tokenizer
@@ -32,11 +33,11 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, folder: st
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Remove passages of 50 words or more that an earlier document holds; drop what is left empty by it."""
-    cut = remove_repeated_words(docs).select("doc_id", F.col("text").alias("left"), "n_words", "n_removed")
-    return (docs.join(cut, "doc_id").where("n_removed = 0 or n_removed < n_words")
-            .withColumns({"text": F.when(F.col("n_removed") > 0, F.col("left")).otherwise(F.col("text")),
-                          "n_chars": F.when(F.col("n_removed") > 0, F.length("left")).otherwise(F.col("n_chars"))})
-            .select(docs.columns))
+    others = [c for c in docs.columns if c not in ("doc_id", "text")]
+    cut = remove_repeated_words(docs.select("doc_id", "text", F.struct(*others).alias("others")), WINDOW_WORDS, "others")
+    n_chars = F.when(F.col("n_removed") > 0, F.length("text")).otherwise(F.col("others.n_chars")).alias("n_chars")
+    return cut.where("n_removed = 0 or n_removed < n_words").select(
+        [n_chars if c == "n_chars" else F.col(f"others.`{c}`") if c in others else c for c in docs.columns])
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
