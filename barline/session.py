@@ -64,12 +64,17 @@ def store_root(spark: SparkSession) -> str:
     """Folder that holds the tables written by the jobs.
 
     ``spark.barline.store`` names it; otherwise it lies under the shared
-    checkpoint folder.
+    checkpoint folder.  Spark gives each application a checkpoint folder of its
+    own below the configured one; the store lies beside those, so that another
+    application finds the tables and resumes the streams.
     """
     found = spark.conf.get(STORE_CONF, None)
     if found:
         return found.rstrip("/")
-    root = checkpoint_root(spark) + "/barline-store"
+    shared = checkpoint_root(spark)
+    if spark.sparkContext.getCheckpointDir():
+        shared = shared.rsplit("/", 1)[0]
+    root = shared + "/barline-store"
     spark.conf.set(STORE_CONF, root)
     return root
 

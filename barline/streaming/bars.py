@@ -42,11 +42,11 @@ def upsert_batch(spark: SparkSession, batch: DataFrame, table: str, quarantine:
         merged = current_bars(landed).withColumn("month", F.date_format("trade_date", "yyyy-MM"))
         write_partitions(merged, table, ["month"])
         return
-    months = valid.select(F.date_format("trade_date", "yyyy-MM").alias("month")).distinct()
-    existing = table_rows.join(months, "month", "left_semi")
+    months = valid.select(F.date_format("trade_date", "yyyy-MM").alias("month")).distinct().collect()  # twelve a year
+    existing = table_rows.where(F.col("month").isin([r.month for r in months]))
     merged = current_bars(existing.drop("month").unionByName(landed, allowMissingColumns=True))
     replace_partitions(spark, merged.withColumn("month", F.date_format("trade_date", "yyyy-MM")),
-                       table, ["month"], staging)
+                       table, ["month"], f"{staging}/batch-{int(epoch_id)}")
 
 
 def stream_current_bars(spark: SparkSession, source_folder: str, home: str) -> DataFrame:

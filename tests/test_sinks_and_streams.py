@@ -152,3 +152,48 @@ def test_forecast_metric_stream_counts_repeats_once(spark, scratch_dir):
     for k in want:
         for a, b in zip(got[k], want[k]):
             assert a == b or (isinstance(a, float) and b is not None and abs(a - b) <= 1e-9 * max(1, abs(b)))
+
+
+def test_late_and_revised_closes_are_scored(spark, scratch_dir):
+    from barline.operators import evaluate
+    from barline.plans.common import current
+    from barline.streaming import metrics
+    folder, home = os.path.join(scratch_dir, "forecasts"), os.path.join(scratch_dir, "metrics")
+    os.makedirs(folder)
+    landed = pq.read_table(os.path.join(data_dir("sf0.001"), "landed_forecasts.parquet"))
+    pq.write_table(landed, os.path.join(folder, "landed_forecasts-0.parquet"))
+    cur = current(spark, data_dir("sf0.001"))
+    middle = cur.agg(F.expr("percentile_approx(trade_date, 0.9)")).first()[0]
+    early = cur.where(F.col("trade_date") < middle).withColumn("close", F.col("close") + 1)
+    metrics.stream_metrics(spark, folder, early, home)
+    streamed = metrics.stream_metrics(spark, folder, cur, home)
+    batch = evaluate.score(evaluate.pair_with_actuals(evaluate.clean_forecasts(spark.read.parquet(folder)), cur),
+                           metrics.METRIC_KEY)
+    rounded = ["run_id", "method", "series_id", "target", "n", F.round("mse", 6).alias("mse")]
+    assert rows(streamed.select(*rounded)) == rows(batch.select(*rounded))
+
+
+def test_stopped_partition_replacement_loses_no_row(spark, scratch_dir):
+    from barline.streaming.common import replace_partitions, write_partitions
+    path, staged = os.path.join(scratch_dir, "table"), os.path.join(scratch_dir, "staging", "batch-1")
+    full = spark.createDataFrame([(1, "2024-01"), (2, "2024-01"), (3, "2024-02")], "v long, month string")
+    # As after a stop: the update was staged, then one of its partitions was removed and not yet written again.
+    full.write.parquet(staged)
+    write_partitions(full.where("v = 3"), path, ["month"])
+    only_new = full.where("v = 2")
+    replace_partitions(spark, only_new, path, ["month"], staged)
+    assert sorted(r.v for r in spark.read.parquet(path).collect()) == [1, 2, 3]
+    replace_partitions(spark, only_new, path, ["month"], staged.replace("-1", "-2"))
+    assert sorted(r.v for r in spark.read.parquet(path).collect()) == [2, 3]
+    assert not os.path.exists(staged.replace("-1", "-2"))
+
+
+def test_store_is_shared_between_applications(spark):
+    from barline.session import STORE_CONF, store_root
+    kept = spark.conf.get(STORE_CONF)
+    spark.conf.unset(STORE_CONF)
+    try:
+        own = spark.sparkContext.getCheckpointDir().rstrip("/")
+        assert store_root(spark) == os.path.dirname(own) + "/barline-store"
+    finally:
+        spark.conf.set(STORE_CONF, kept)
