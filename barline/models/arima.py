@@ -126,6 +126,9 @@ def _fit_arima111(key: str, order: str, value: str):
         if len(y) < MIN_FIT_VALUES:
             return pd.DataFrame([{"series_id": sid, "n": len(y), "phi": None, "theta": None,
                                   "sigma2": None, "loglik": None, "status": "short"}])
+        if K.unbounded_likelihood(np.diff(y), np.abs(y).max()):
+            return pd.DataFrame([{"series_id": sid, "n": len(y), "phi": None, "theta": None,
+                                  "sigma2": None, "loglik": None, "status": "constant"}])
         phi, theta, s2, ll = K.fit_arma11(np.diff(y))
         return pd.DataFrame([{"series_id": sid, "n": len(y), "phi": phi, "theta": theta,
                               "sigma2": s2, "loglik": ll, "status": "ok"}])
@@ -134,7 +137,10 @@ def _fit_arima111(key: str, order: str, value: str):
 
 def fit_arima111(values: DataFrame, key: str = "series_id", order: str = "day",
                  value: str = "value") -> DataFrame:
-    """ARIMA(1,1,1) without constant per series, by exact Gaussian likelihood."""
+    """ARIMA(1,1,1) without constant per series, by exact Gaussian likelihood.
+
+    ``status`` is ``short`` below the least number of values and ``constant`` where
+    the likelihood has no upper bound; both leave the estimates null."""
     ship_package(values.sparkSession)
     rows = values.select(key, order, value)
     return _spread(rows, key).groupBy(key).applyInPandas(_fit_arima111(key, order, value), FIT_SCHEMA)

@@ -117,6 +117,14 @@ def fit_arma11(x: np.ndarray, rounds: int = 20, zoom: int = 9,
     return phi, theta, arma11_sigma2(x, phi, theta), float(best)
 
 
+def unbounded_likelihood(x: np.ndarray, size: float) -> bool:
+    """Whether an ARMA(1,1) fits ``x`` without error: all values equal, or equal but for alternating signs.
+
+    ``size`` is that of the numbers whose differences ``x`` holds; it sets the rounding error allowed."""
+    error = 1e-12 * size
+    return bool(np.ptp(x) <= error or np.ptp(x * (-1.0) ** np.arange(len(x))) <= error)
+
+
 def _state_space(phi: np.ndarray, theta: np.ndarray):
     r = max(len(phi), len(theta) + 1)
     t = np.zeros((r, r))
