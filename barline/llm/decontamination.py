@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barline.llm.fingerprints import Texts, running, scramble, slices, stretch
+from barline.llm.fingerprints import Texts, distinct, running, scramble, slices, stretch
 from barline.llm.tables import read_table
 from barline.session import ship_package
 
@@ -87,7 +87,7 @@ class ItemIndex:
 
     def promising(self, passage: np.ndarray, term: np.ndarray) -> np.ndarray:
         """Passages in which an item's heaviest terms leave the threshold in reach."""
-        own = np.unique(passage * len(self.terms) + term)
+        own = distinct(passage * len(self.terms) + term)
         passage, term = own // len(self.terms), own % len(self.terms)
         at, row = _postings(self.heavy_start, term)
         pair, back = np.unique(passage[row] * len(self.ids) + self.heavy_item[at], return_inverse=True)

@@ -71,17 +71,21 @@ def ngrams(texts: Texts) -> Iterator[tuple[np.ndarray, np.ndarray]]:
 
 
 def held(texts: Texts, wanted: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
-    """Each (text, bucket) pair that occurs, once; only buckets marked in ``wanted`` if given."""
-    found = [np.zeros(0, np.int64)]
+    """Each (text, bucket) pair that occurs, once, by text; only buckets marked in ``wanted`` if given."""
     lengths = np.array([len(texts.raw(i).decode("utf-8", "replace")) + 1 for i in range(len(texts))])
     starts = np.cumsum(lengths) - lengths
-    for bucket, end in ngrams(texts):
-        at = np.flatnonzero(wanted[bucket]) if wanted is not None else np.arange(len(bucket))
-        text = np.searchsorted(starts, at, "right") - 1
-        whole = at < end[text]
-        found.append(text[whole] << BUCKET_BITS | bucket[at[whole]].astype(np.int64))
-    pairs = np.unique(np.concatenate(found))
-    return pairs >> BUCKET_BITS, pairs & ((1 << BUCKET_BITS) - 1)
+    sizes = list(ngrams(texts))
+    # Where each bucket was last seen: of its places in a text, only that one counts.
+    seen = np.zeros(1 << BUCKET_BITS, np.int32)
+    found = [np.zeros(0, np.uint32)]
+    for i, start in enumerate(starts):
+        own = np.concatenate([found[0], *(bucket[start:end[i]] for bucket, end in sizes)])
+        if wanted is not None:
+            own = own[wanted[own]]
+        place = np.arange(len(own), dtype=np.int32)
+        seen[own] = place
+        found.append(own[seen[own] == place])
+    return np.repeat(np.arange(len(texts)), [len(x) for x in found[1:]]), np.concatenate(found).astype(np.int64)
 
 
 def _count(labelled: DataFrame) -> np.ndarray:
