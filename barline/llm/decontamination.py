@@ -5,7 +5,8 @@ training text is a query.  As in block-max WAND, upper bounds decide where scori
 can be skipped: no item reaches the threshold without one of its heaviest terms,
 and a block of items is skipped if its best weights for the passage's terms do
 not add up to the threshold.  What is retrieved counts as a leak if the passage
-repeats enough of both the item's question and its answer.
+repeats enough of both the item's question and its answer, or of the whole item
+where the two are not told apart.
 """
 
 from __future__ import annotations
@@ -26,7 +27,6 @@ OVERLAP = 0.8
 # Share of an item's own BM25 score that a passage must reach.
 SCORE_SHARE = 0.6
 PASSAGE_WORDS = 64
-ANSWER_SHARE = 0.25
 # Items indexed at once; a larger benchmark takes several passes over the texts.
 ITEMS_PER_PASS = 5_000
 _BLOCK = 16
@@ -159,14 +159,15 @@ def find_leaks(docs: DataFrame, items: DataFrame, overlap: float = OVERLAP, per_
     """Every document that repeats a benchmark item.
 
     ``items`` has ``item_id`` and either ``question`` and ``answer`` or ``text``,
-    whose last quarter of words then counts as the answer.  A leak repeats at
-    least the share ``overlap`` of the question's words and of the answer's, in
+    which then counts as a question without an answer.  A leak repeats at least
+    the share ``overlap`` of the question's words and of the answer's, in
     sequences of five words (of all words for shorter items), A-Z lower-cased.
     Returns ``doc_id``, ``item_id``, ``score`` (the share of the item's own BM25
-    score), ``question_overlap`` and ``answer_overlap``, one row per document and
-    item; a null ``doc_id`` or ``item_id`` is reported as null, and a repeated
-    document once for each of its rows.  Null or empty texts and items match
-    nothing; other columns are not returned.
+    score), ``question_overlap`` and ``answer_overlap`` (1 for a part that the
+    item does not have), one row per document and item; a null ``doc_id`` or
+    ``item_id`` is reported as null, and a repeated document once for each of its
+    rows.  Null or empty texts and items match nothing; other columns are not
+    returned.
     """
     spark = docs.sparkSession
     ship_package(spark)
@@ -175,10 +176,7 @@ def find_leaks(docs: DataFrame, items: DataFrame, overlap: float = OVERLAP, per_
                              F.coalesce("answer", F.lit("")).alias("answer"))
     else:
         words = F.filter(F.split(F.coalesce("text", F.lit("")), r"[\x20\x09-\x0D]+"), lambda w: w != "")
-        cut = F.ceil(F.size("words") * (1 - ANSWER_SHARE)).cast("int")
-        items = items.select("item_id", words.alias("words")).select(
-            "item_id", F.array_join(F.slice("words", F.lit(1), cut), " ").alias("question"),
-            F.array_join(F.slice("words", cut + 1, F.size("words")), " ").alias("answer"))
+        items = items.select("item_id", F.array_join(words, " ").alias("question"), F.lit("").alias("answer"))
     items = items.where("question != '' or answer != ''").distinct()
     passes = -(-items.count() // per_pass)
     schema = "doc_id long, item_id long, score double, question_overlap double, answer_overlap double"

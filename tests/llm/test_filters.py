@@ -66,6 +66,18 @@ def test_leaks_are_found_and_clean_texts_left_alone(spark):
     assert find_leaks(docs.where("false"), table).count() == 0
 
 
+def test_items_with_junk_glued_to_an_end_or_a_changed_last_word(spark):
+    # The items and the corrupted copies are made up for the test.
+    words = [[f"{name}{i}" for i in range(18)] for name in ("river", "stone", "cloud", "maple")]
+    items = spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate(words)], "item_id long, text string")
+    river, stone = (" ".join(w) for w in words[:2])
+    docs = spark.createDataFrame([
+        (0, f"some text before {river}%%% and after"), (1, f"some text before###{stone}%%% and after"),
+        (2, " ".join([*words[2][:-1], "other"])), (3, " ".join(words[3][:13]) + " and then no more of it")],
+        "doc_id long, text string")
+    assert {(r.doc_id, r.item_id) for r in find_leaks(docs, items).collect()} == {(0, 0), (1, 1), (2, 2)}
+
+
 def test_question_and_answer_must_both_be_there(spark):
     items = spark.createDataFrame([(1, "which animal has the longest neck of all", "that would be the giraffe of course")],
                                   "item_id long, question string, answer string")
