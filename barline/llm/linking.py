@@ -33,29 +33,60 @@ def whole_groups(batches: Iterator[pa.RecordBatch], rows: int = 4096) -> Iterato
         yield pa.Table.from_batches(rest)
 
 
-def spanning_links(values: np.ndarray, bounds: np.ndarray, percent: int) -> list[tuple[int, int]]:
+def _lowest_common(sets: np.ndarray, size: np.ndarray, own: np.ndarray, place: np.ndarray,
+                   lowest: int) -> tuple[np.ndarray, np.ndarray]:
+    """Per row of ``sets``, how many of the smallest values of its union with ``own`` lie in both, and of how many.
+
+    The rows of ``sets`` and ``own`` ascend; ``place`` is a buffer of -1 for every value.
+    """
+    place[own] = np.arange(len(own))
+    at = place[sets]
+    place[own] = -1
+    both = at >= 0
+    seen = np.cumsum(both, axis=1)
+    # Values before a common one: those of either set, less the common ones counted twice.
+    before = at + np.arange(sets.shape[1]) - (seen - 1)
+    return (both & (before < lowest)).sum(1), np.minimum(size + len(own) - seen[:, -1], lowest)
+
+
+def spanning_links(values: np.ndarray, bounds: np.ndarray, percent: int,
+                   lowest: int | None = None) -> list[tuple[int, int]]:
     """Enough links between similar sets to connect all that links connect.
 
     Set ``i`` is ``values[bounds[i]:bounds[i + 1]]``, without repeats.  Two sets
     are linked if ``100 * intersection >= percent * union``.  Intersections are
     counted through inverted lists, so all earlier sets are compared at once.
+
+    With ``lowest``, each set is the ``lowest`` smallest values of a larger one, in
+    ascending order, and only the ``lowest`` smallest values of a union count: an
+    estimate for the larger sets that holds for unequal sizes too.
     """
     size = np.diff(bounds)
     count = len(size)
     if count == 2:
-        common = len(np.intersect1d(values[:bounds[1]], values[bounds[1]:], assume_unique=True))
-        return [(0, 1)] if common and 100 * common >= percent * (len(values) - common) else []
+        held = np.unique(values, return_counts=True)[1][:lowest]
+        common = np.count_nonzero(held == 2)
+        return [(0, 1)] if common and 100 * common >= percent * len(held) else []
     _, code, times = np.unique(values, return_inverse=True, return_counts=True)
     holder = np.repeat(np.arange(count), size)[np.argsort(code, kind="stable")]
     start = np.cumsum(times) - times
     root = np.arange(count)
     links = []
+    if lowest:
+        # Shorter sets are filled up with a code that no set holds.
+        sets = np.full((count, size.max()), len(times))
+        sets[np.arange(size.max()) < size[:, None]] = code
+        place = np.full(len(times) + 1, -1)
     for i in range(1, count):
         own = code[bounds[i]:bounds[i + 1]]
-        n = times[own]
-        at = np.arange(n.sum()) + np.repeat(start[own] - np.cumsum(n) + n, n)
-        common = np.bincount(holder[at], minlength=count)[:i]
-        hits = np.flatnonzero((common > 0) & (100 * common >= percent * (size[i] + size[:i] - common)))
+        if lowest:
+            common, union = _lowest_common(sets[:i], size[:i], own, place, lowest)
+        else:
+            n = times[own]
+            at = np.arange(n.sum()) + np.repeat(start[own] - np.cumsum(n) + n, n)
+            common = np.bincount(holder[at], minlength=count)[:i]
+            union = size[i] + size[:i] - common
+        hits = np.flatnonzero((common > 0) & (100 * common >= percent * union))
         roots, first = np.unique(root[hits], return_index=True)
         links += [(int(hits[k]), i) for k in first]
         root[np.isin(root, roots)] = i
@@ -63,26 +94,27 @@ def spanning_links(values: np.ndarray, bounds: np.ndarray, percent: int) -> list
     return links
 
 
-def link_within(members: DataFrame, group: str, values: str, percent: int, block: int = BLOCK) -> DataFrame:
+def link_within(members: DataFrame, group: str, values: str, percent: int, block: int = BLOCK,
+                lowest: int | None = None) -> DataFrame:
     """Spanning links (a, b) between the similar members of every group.
 
     ``members`` has ``doc_id``, ``group`` and a binary column ``values`` of
-    distinct 64-bit numbers.  A large group is cut into blocks, and every two
-    blocks meet in a task of their own, so no task holds more than two blocks and
-    no pair of the group is left out.
+    distinct unsigned 64-bit numbers; ``lowest`` is that of ``spanning_links``.  A
+    large group is cut into blocks, and every two blocks meet in a task of their
+    own, so no task holds more than two blocks and no pair of the group is left out.
     """
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_groups(batches):
             table = table.combine_chunks()
             key, doc = table.column(0).to_numpy(), table.column(1).to_numpy()
-            sets = [np.frombuffer(x.as_buffer(), np.int64) for x in table.column(2)]
+            sets = [np.frombuffer(x.as_buffer(), np.uint64) for x in table.column(2)]
             new = np.append(np.flatnonzero(np.append(True, key[1:] != key[:-1])), len(key))
             found = []
             for a, b in zip(new[:-1], new[1:]):
                 if b - a > 1:
                     bounds = np.cumsum([0, *map(len, sets[a:b])])
                     found += [(doc[a + x], doc[a + y]) for x, y in
-                              spanning_links(np.concatenate(sets[a:b]), bounds, percent)]
+                              spanning_links(np.concatenate(sets[a:b]), bounds, percent, lowest)]
             first, second = zip(*found) if found else ((), ())
             yield pa.RecordBatch.from_arrays([pa.array(first, pa.int64()), pa.array(second, pa.int64())], ["a", "b"])
 

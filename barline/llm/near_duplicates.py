@@ -23,7 +23,7 @@ from barline.llm.tables import read_table
 SHINGLE_WORDS = 5
 PERCENT = 80
 RETAINED = 32
-# A pair at the similarity sought falls below the sketches' estimate with a chance of about 1 in 100,000.
+# The estimate for a pair at the similarity sought falls further below it with a chance of about 2 in 10 million.
 ESTIMATE_MARGIN = 40
 
 
@@ -114,7 +114,7 @@ def near_duplicate_groups(docs: DataFrame, words: int = SHINGLE_WORDS, percent:
     lists = entries.groupBy("key").count().where("count > 1").select("key")
     entries = steps.write(entries.join(lists, "key"), "entries")
     loose = steps.write(link_within(entries.join(one_each.select("doc_id", "retained"), "doc_id"), "key", "retained",
-                                    percent - ESTIMATE_MARGIN, 4 * block).distinct(), "loose")
+                                    percent - ESTIMATE_MARGIN, 4 * block, RETAINED).distinct(), "loose")
     chosen = components(loose, steps, "loose_groups").withColumnRenamed("id", "doc_id")
     members = steps.write(_full_sets(docs, chosen, words), "members")
     links = steps.write(link_within(members, "component", "shingles", percent, block), "links")

@@ -65,6 +65,16 @@ def test_groups_match_all_pairs(spark, seed, words, block):
     assert found == expected(rows, words, 80)
 
 
+def test_truncated_copies_of_long_texts(spark):
+    # Of these texts' smallest shingle hashes, unusually many lie in the part that the copy lacks.
+    names = [2874, 2981, 4183, 5160]
+    text = lambda name, words: " ".join(f"{name}.{i}" for i in range(words))
+    docs = spark.createDataFrame([row for n in names for row in ((n, text(n, 1000)), (n + 10_000, text(n, 801)))],
+                                 "doc_id long, text string")
+    found = {r.doc_id: r.component_id for r in near_duplicate_groups(docs).collect()}
+    assert found == {i: i % 10_000 for n in names for i in (n, n + 10_000)}
+
+
 def test_empty_table(spark):
     assert near_duplicate_groups(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
@@ -80,6 +90,21 @@ def test_spanning_links_connect_what_all_links_connect():
         assert reachable(range(len(sets)), some) == reachable(range(len(sets)), every)
 
 
+def test_estimates_use_the_smallest_values_of_the_union():
+    rng = np.random.default_rng(9)
+    for _ in range(200):
+        # The upper half of the range shows whether values count as unsigned.
+        pool = rng.integers(0, 1 << 64, 40, dtype=np.uint64)
+        full = [np.unique(rng.choice(pool, rng.integers(1, 40))) for _ in range(rng.integers(2, 12))]
+        union = lambda i, j: np.union1d(full[i], full[j])[:8]
+        every = [(i, j) for j in range(len(full)) for i in range(j)
+                 if 100 * np.isin(union(i, j), np.intersect1d(full[i], full[j])).sum() >= 40 * len(union(i, j))]
+        low = [x[:8] for x in full]
+        some = spanning_links(np.concatenate(low), np.cumsum([0, *map(len, low)]), 40, lowest=8)
+        assert set(some) <= set(every)
+        assert reachable(range(len(full)), some) == reachable(range(len(full)), every)
+
+
 def test_components_of_chains_and_stars(spark):
     links = [(i, i + 1) for i in range(100, 160)] + [(7, i) for i in range(200, 240)] + [(239, 3), (5, 5)]
     found = components(spark.createDataFrame(links, "a long, b long"), Steps(spark, "chains"), "x").collect()
