@@ -1,8 +1,9 @@
-"""Comparing a Spark result with a DuckDB result, ignoring row order."""
+"""The test tables, and comparing a Spark result with a DuckDB result, ignoring row order."""
 
 from __future__ import annotations
 
 import math
+import os
 
 import duckdb
 import numpy as np
@@ -11,6 +12,11 @@ import pandas as pd
 TABLES = ["daily_bars", "instruments", "wide_quotes", "landed_forecasts", "run_metrics"]
 
 
+def data_dir(name: str) -> str:
+    """A folder of test tables under ``TEST_DATA_DIR`` (sf0.001, sf0.01, sf0.1 or odd)."""
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 def duck_query(folder: str, sql: str) -> pd.DataFrame:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")

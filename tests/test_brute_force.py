@@ -7,8 +7,7 @@ import math
 import numpy as np
 import pandas as pd
 import pytest
-from conftest import data_dir
-from frames import duck_query, spark_frame
+from frames import data_dir, duck_query, spark_frame
 
 from barline.models import arima_kernel as K
 from barline.operators.panel import feature_columns

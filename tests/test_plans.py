@@ -7,7 +7,8 @@ import contextlib
 import io
 
 import pytest
-from conftest import data_dir
+
+from frames import data_dir
 
 from barline.plans import bars, calendar, forecasts, linear
 

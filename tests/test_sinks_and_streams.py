@@ -6,9 +6,10 @@ import os
 
 import pyarrow.parquet as pq
 import pytest
-from conftest import data_dir
 from pyspark.sql import functions as F
 
+from frames import data_dir
+
 from barline.operators.current import current_bars
 from barline.plans import bars as bar_jobs
 from barline.plans import compare

@@ -7,7 +7,8 @@ import logging
 import math
 
 import numpy as np
-from conftest import data_dir
+
+from frames import data_dir
 
 from barline.models import arima_kernel as K
 from barline.models.arima import fit_arima111
