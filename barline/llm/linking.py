@@ -94,14 +94,15 @@ def spanning_links(values: np.ndarray, bounds: np.ndarray, percent: int,
     return links
 
 
-def link_within(members: DataFrame, group: str, values: str, percent: int, block: int = BLOCK,
+def link_within(members: DataFrame, group: str, sets: DataFrame, values: str, percent: int, block: int = BLOCK,
                 lowest: int | None = None) -> DataFrame:
     """Spanning links (a, b) between the similar members of every group.
 
-    ``members`` has ``doc_id``, ``group`` and a binary column ``values`` of
-    distinct unsigned 64-bit numbers; ``lowest`` is that of ``spanning_links``.  A
-    large group is cut into blocks, and every two blocks meet in a task of their
-    own, so no task holds more than two blocks and no pair of the group is left out.
+    ``members`` has ``doc_id`` and ``group``; ``sets`` has, for each ``doc_id``, a
+    binary column ``values`` of distinct unsigned 64-bit numbers; ``lowest`` is that
+    of ``spanning_links``.  A large group is cut into blocks, and every two blocks
+    meet in a task of their own, so no task holds more than two blocks and no pair of
+    the group is left out.  Sets are moved only once members are dealt to blocks.
     """
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_groups(batches):
@@ -118,25 +119,27 @@ def link_within(members: DataFrame, group: str, values: str, percent: int, block
             first, second = zip(*found) if found else ((), ())
             yield pa.RecordBatch.from_arrays([pa.array(first, pa.int64()), pa.array(second, pa.int64())], ["a", "b"])
 
-    return (block_pairs(members, group, values, block).select("cell", "doc_id", values)
+    return (block_pairs(members, group, None, block).select("cell", "doc_id")
+            .join(sets.select("doc_id", values), "doc_id").select("cell", "doc_id", values)
             .repartition("cell").sortWithinPartitions("cell", "doc_id")
             .mapInArrow(link, "a long, b long").where("a != b"))
 
 
-def block_pairs(members: DataFrame, group: str, values: str, block: int) -> DataFrame:
+def block_pairs(members: DataFrame, group: str, values: str | None, block: int) -> DataFrame:
     """Send the members of each group to cells that each hold two of its blocks.
 
-    Returns ``cell``, ``doc_id``, ``values``, the member's ``own`` block and the
+    Returns ``cell``, ``doc_id``, ``values`` (if named), the member's ``own`` block and the
     ``other`` one of the cell.  Groups with one member are left out.
     """
     sizes = (members.groupBy(group).agg(F.count("*").alias("size")).where("size > 1")
              .select(group, F.ceil(F.col("size") / block).alias("blocks")))
     own = F.pmod(F.xxhash64("doc_id"), F.col("blocks"))
+    values = [values] if values else []
     return (members.join(sizes, group)
-            .select("doc_id", group, values, own.alias("own"),
+            .select("doc_id", group, *values, own.alias("own"),
                     F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
             .select(F.xxhash64(group, F.least("own", "other"), F.greatest("own", "other")).alias("cell"), "doc_id",
-                    values, "own", "other"))
+                    *values, "own", "other"))
 
 
 def components(links: DataFrame, steps: Steps, name: str) -> DataFrame:

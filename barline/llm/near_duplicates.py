@@ -25,6 +25,8 @@ PERCENT = 80
 RETAINED = 32
 # The estimate for a pair at the similarity sought falls further below it with a chance of about 2 in 10 million.
 ESTIMATE_MARGIN = 40
+# Hash values that tell most documents outside the loose groups apart before texts are moved.
+SLOTS = 1 << 20
 
 
 def shingle_sets(texts: Texts, words: int) -> Iterator[np.ndarray]:
@@ -84,7 +86,10 @@ def _full_sets(docs: DataFrame, chosen: DataFrame, words: int) -> DataFrame:
                     ["doc_id", "component", "shingles"])
                 at += len(sets)
 
-    return (docs.select("doc_id", "text").join(chosen, "doc_id")
+    # At most SLOTS rows, however many documents are chosen.
+    slot = F.pmod(F.xxhash64("doc_id"), F.lit(SLOTS))
+    slots = F.broadcast(chosen.select(slot.alias("slot")).distinct())
+    return (docs.select("doc_id", "text").join(slots, slot == F.col("slot"), "left_semi").join(chosen, "doc_id")
             .mapInArrow(read, "doc_id long, component long, shingles binary"))
 
 
@@ -113,11 +118,11 @@ def near_duplicate_groups(docs: DataFrame, words: int = SHINGLE_WORDS, percent:
     entries = one_each.select("doc_id", F.explode("keys").alias("key"))
     lists = entries.groupBy("key").count().where("count > 1").select("key")
     entries = steps.write(entries.join(lists, "key"), "entries")
-    loose = steps.write(link_within(entries.join(one_each.select("doc_id", "retained"), "doc_id"), "key", "retained",
-                                    percent - ESTIMATE_MARGIN, 4 * block, RETAINED).distinct(), "loose")
+    loose = steps.write(link_within(entries, "key", one_each, "retained", percent - ESTIMATE_MARGIN, 4 * block, RETAINED)
+                        .distinct(), "loose")
     chosen = components(loose, steps, "loose_groups").withColumnRenamed("id", "doc_id")
     members = steps.write(_full_sets(docs, chosen, words), "members")
-    links = steps.write(link_within(members, "component", "shingles", percent, block), "links")
+    links = steps.write(link_within(members.select("doc_id", "component").distinct(), "component", members, "shingles", percent, block), "links")
     groups = components(links, steps, "groups")
     steps.drop("entries", "loose", "members", "links")
     named = (sets.join(groups, F.col("least") == F.col("id"), "left")
