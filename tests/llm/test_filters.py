@@ -59,8 +59,8 @@ def test_leaks_are_found_and_clean_texts_left_alone(spark):
     docs += [(200, None, 0.5), (201, "", 0.5)]
     docs = spark.createDataFrame(docs, "doc_id long, text string, score double")
     table = spark.createDataFrame([*items, (90, None), (91, ""), (90, None)], "item_id long, text string")
-    for per_pass in (5000, 15):
-        found = [(r.doc_id, r.item_id) for r in find_leaks(docs, table, per_pass=per_pass).collect()]
+    for size in (1 << 20, 2000):
+        found = [(r.doc_id, r.item_id) for r in find_leaks(docs, table, bytes_per_pass=size).collect()]
         assert len(found) == len(set(found)) and set(found) == expected
     assert find_leaks(docs, table.where("false")).count() == 0
     assert find_leaks(docs.where("false"), table).count() == 0
@@ -78,6 +78,28 @@ def test_items_with_junk_glued_to_an_end_or_a_changed_last_word(spark):
     assert {(r.doc_id, r.item_id) for r in find_leaks(docs, items).collect()} == {(0, 0), (1, 1), (2, 2)}
 
 
+def test_one_changed_word_hides_no_item(spark):
+    # The changed copies are made up for the test.
+    items = {n: [f"w{n}x{i}" for i in range(n)] for n in (5, 6, 8, 11, 15, 18, 24, 40)}
+    docs = [(100 * n + k, " ".join(["so", *words[:k], "other", *words[k + 1:], "on"])) for n, words in items.items() for k in range(n)]
+    found = find_leaks(spark.createDataFrame(docs, "doc_id long, text string"),
+                       spark.createDataFrame([(n, " ".join(w)) for n, w in items.items()], "item_id long, text string"))
+    assert {(r.doc_id, r.item_id) for r in found.collect()} == {(i, i // 100) for i, _ in docs}
+
+
+def test_items_with_the_same_opening_and_short_answers(spark):
+    # Questions and answers are made up for the test.
+    opening = " ".join(f"given{i}" for i in range(34))
+    items = [(i, f"{opening} {' '.join(f'own{i}x{k}' for k in range(6))}", None) for i in range(50)]
+    items.append((60, "what is the capital city of the country of france", "Paris"))
+    docs = spark.createDataFrame([(1, f"before {opening} after"), (2, "Question: What is the capital city of the country of france Answer: Paris"),
+                                  (3, "what is the capital city of the country of france is asked often")], "doc_id long, text string")
+    table = spark.createDataFrame(items, "item_id long, question string, answer string")
+    for size in (1 << 20, 3000):
+        found = {(r.doc_id, r.item_id) for r in find_leaks(docs, table, bytes_per_pass=size).collect()}
+        assert found == {(1, i) for i in range(50)} | {(2, 60)}
+
+
 def test_question_and_answer_must_both_be_there(spark):
     items = spark.createDataFrame([(1, "which animal has the longest neck of all", "that would be the giraffe of course")],
                                   "item_id long, question string, answer string")
