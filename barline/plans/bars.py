@@ -23,7 +23,7 @@ BAR_VALUES = ["series_id", "trade_date", "open", "high", "low", "close", "volume
 def land_bar_files(spark: SparkSession, root: str) -> DataFrame:
     """Land every delivered ``.csv`` bar file in the bar store; a file name keeps
     only its newest delivery.  Returns the store read back."""
-    return bar_source.land_bar_files(spark, bars(spark, root), source_store(spark, root, "landed_bars"))
+    return bar_source.land_bar_files(spark, bars(spark, root), source_store(spark, root, "bar_files"))
 
 
 def read_bars_declared_schema(spark: SparkSession, root: str) -> DataFrame:

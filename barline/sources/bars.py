@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from barline.functions import nan_to_null
 from barline.operators.small import broadcast_if_small
 from barline.schemas import DAILY_BARS, PRICE_FIELDS
-from barline.session import checkpoint_root
-from barline.tables import read_if_present
+from barline.sources.landing import land_files, read_landed
 
 BAR_COLUMNS = [f.name for f in DAILY_BARS.fields]
 
@@ -65,36 +65,27 @@ def landed_rows(bars: DataFrame, suffix: str = ".csv") -> DataFrame:
     return bars.join(newest, ["source_file", "load_id"], "left_semi").select(*BAR_COLUMNS)
 
 
+# How new a delivery of a file is: when it landed, then its number.
+DELIVERY = T.StructType([T.StructField("loaded_at", T.TimestampType()), T.StructField("load_id", T.LongType())])
+
+
 def land_bar_files(spark: SparkSession, bars: DataFrame, store: str,
                    suffix: str = ".csv") -> DataFrame:
-    """Land delivered bar files in a Parquet bar store, one partition per file name.
+    """Land delivered bar files in the bar store and return its rows.
 
-    The store is partitioned by ``source_file`` and written with dynamic
-    partition overwrite, so a file delivered again replaces its older copy and
-    leaves the other files untouched.  A delivery older than the stored one of
-    its file changes nothing.  Writing the same input twice, or again after a
-    failed attempt, leaves the same rows.
+    A file delivered again replaces its older copy and leaves the other files
+    untouched.  A delivery no newer than the stored one of its file changes
+    nothing, so writing the same input twice, or again after a failed attempt,
+    leaves the same rows.
     """
-    rows = landed_rows(bars, suffix)
-    stored = read_if_present(spark, store, DAILY_BARS)
-    if stored is not None:
-        age = F.max(F.struct("loaded_at", "load_id"))
-        held = stored.groupBy("source_file").agg(age.alias("held"))
-        coming = rows.groupBy("source_file").agg(age.alias("coming"))
-        older = coming.join(held, "source_file").where("coming < held").select("source_file")
-        checkpoint_root(spark)
-        rows = rows.join(older.checkpoint(), "source_file", "left_anti")
-    (rows.hint("rebalance", "source_file")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("source_file")
-        .parquet(store))
+    rows = landed_rows(bars, suffix).withColumn("file_name", F.col("source_file"))
+    land_files(spark, rows, store, F.max(F.struct("loaded_at", "load_id")))
     return read_bar_store(spark, store)
 
 
 def read_bar_store(spark: SparkSession, store: str) -> DataFrame:
     """The landed bar store read back with its declared schema and column order."""
-    return spark.read.schema(DAILY_BARS).parquet(store).select(*BAR_COLUMNS)
+    return read_landed(spark, store, DAILY_BARS, DELIVERY).select(*BAR_COLUMNS)
 
 
 def indicator_rows(bars: DataFrame, prefix: str = "landing/indicators/") -> DataFrame:

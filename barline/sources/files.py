@@ -1,4 +1,4 @@
-"""Folders of delivered CSV files: one file per series, landing whole folders, part files."""
+"""Folders of delivered CSV files: one file per series, metric part files."""
 
 from __future__ import annotations
 
@@ -51,17 +51,6 @@ def read_series_files(spark: SparkSession, folder: str, names: Sequence[str] | N
         F.col("Close").alias("close"), F.col("Volume").alias("volume"))
 
 
-def ingest_directory(spark: SparkSession, src: str, dst: str, schema: T.StructType,
-                     glob: str = "*.csv") -> DataFrame:
-    """Land every matching file of ``src`` in a Parquet store at ``dst``, one partition
-    per file name, replacing older copies of the same names and keeping the rest."""
-    rows = spark.read.schema(schema).option("header", True).option("pathGlobFilter", glob).csv(src) \
-        .withColumn("file_name", F.col("_metadata.file_name"))
-    (rows.hint("rebalance", "file_name").write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic").partitionBy("file_name").parquet(dst))
-    return spark.read.parquet(dst)
-
-
 def read_metric_parts(spark: SparkSession, folder: str, glob: str = "part-*.csv") -> DataFrame:
     """Union of all metric part files of a folder, by column name, repeats kept.
 

@@ -198,3 +198,28 @@ def test_store_is_shared_between_applications(spark):
         assert store_root(spark) == os.path.dirname(own) + "/barline-store"
     finally:
         spark.conf.set(STORE_CONF, kept)
+
+
+def test_newer_copies_of_csv_files_replace_older_ones(spark, scratch_dir):
+    from pyspark.sql import types as T
+
+    from barline.sources.landing import land_csv_folder
+    schema = T.StructType.fromDDL("name string, price double, changed int")
+
+    def folder(name, **files):
+        os.makedirs(os.path.join(scratch_dir, name))
+        for file, lines in files.items():
+            with open(os.path.join(scratch_dir, name, file.replace("_", ".")), "w") as out:
+                out.write("name,price,changed\n" + lines)
+        return os.path.join(scratch_dir, name)
+
+    old = folder("old", a_csv='x,1.0,1\n" y ",NaN,1\n', b_csv='"",,1\n', c_CSV="z,9,9\n", d_csv="v,1,\n")
+    new = folder("new", a_csv="x,2.0,2\nx,2.0,2\n", e_csv="", d_csv="v,2,1\n")
+    want = sorted([("a.csv", "x", 2.0, 2)] * 2 + [("b.csv", "", None, 1), ("d.csv", "v", 2.0, 1)])
+    for order in ((old, new), (new, old, new)):
+        store = os.path.join(scratch_dir, f"store{len(order)}")
+        for made in order:
+            landed = land_csv_folder(spark, made, store, schema, "changed")
+        assert sorted(map(tuple, landed.collect())) == want
+    # One folder of rows for each landing that brought something.
+    assert len([d for d in os.listdir(os.path.join(store, "rows")) if d.startswith("landing=")]) == 2
