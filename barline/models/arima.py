@@ -105,13 +105,9 @@ FIT_SCHEMA = T.StructType([
     T.StructField("sigma2", T.DoubleType()),
     T.StructField("loglik", T.DoubleType()),
     T.StructField("status", T.StringType()),
-])
-
-FORECAST_SCHEMA = T.StructType([
-    T.StructField("series_id", T.LongType()),
-    T.StructField("step", T.IntegerType()),
-    T.StructField("prediction", T.DoubleType()),
-    T.StructField("std_error", T.DoubleType()),
+    # Where forecasts start: the last value, and the difference expected to follow it.
+    T.StructField("last_value", T.DoubleType()),
+    T.StructField("next_diff", T.DoubleType()),
 ])
 
 
@@ -122,16 +118,17 @@ def _ordered(pdf: pd.DataFrame, order: str, value: str) -> np.ndarray:
 def _fit_arima111(key: str, order: str, value: str):
     def fit(pdf: pd.DataFrame) -> pd.DataFrame:
         y = _ordered(pdf, order, value)
-        sid = pdf[key].iloc[0]
+        found = {"series_id": pdf[key].iloc[0], "n": len(y)}
         if len(y) < MIN_FIT_VALUES:
-            return pd.DataFrame([{"series_id": sid, "n": len(y), "phi": None, "theta": None,
-                                  "sigma2": None, "loglik": None, "status": "short"}])
-        if K.unbounded_likelihood(np.diff(y), np.abs(y).max()):
-            return pd.DataFrame([{"series_id": sid, "n": len(y), "phi": None, "theta": None,
-                                  "sigma2": None, "loglik": None, "status": "constant"}])
-        phi, theta, s2, ll = K.fit_arma11(np.diff(y))
-        return pd.DataFrame([{"series_id": sid, "n": len(y), "phi": phi, "theta": theta,
-                              "sigma2": s2, "loglik": ll, "status": "ok"}])
+            found["status"] = "short"
+        elif K.unbounded_likelihood(np.diff(y), np.abs(y).max()):
+            found["status"] = "constant"
+        else:
+            phi, theta, s2, ll = K.fit_arma11(np.diff(y))
+            ahead = K.arma_forecast(np.diff(y), np.array([phi]), np.array([theta]), 1)
+            found |= {"phi": phi, "theta": theta, "sigma2": s2, "loglik": ll, "status": "ok",
+                      "last_value": y[-1], "next_diff": ahead[0]}
+        return pd.DataFrame([found], columns=FIT_SCHEMA.fieldNames())
     return fit
 
 
@@ -146,27 +143,24 @@ def fit_arima111(values: DataFrame, key: str = "series_id", order: str = "day",
     return _spread(rows, key).groupBy(key).applyInPandas(_fit_arima111(key, order, value), FIT_SCHEMA)
 
 
-def _forecast_arima111(key: str, order: str, value: str):
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        y = _ordered(pdf, order, value)
-        h = int(pdf["horizon"].iloc[0])
-        if len(y) < MIN_FIT_VALUES or h < 1:
-            return pd.DataFrame({"series_id": [], "step": [], "prediction": [], "std_error": []})
-        x = np.diff(y)
-        phi, theta, sigma2, _ = K.fit_arma11(x)
-        diffs = K.arma_forecast(x, np.array([phi]), np.array([theta]), h)
-        se = K.forecast_std_errors(np.array([phi]), np.array([theta]), sigma2, h, 1)
-        return pd.DataFrame({"series_id": pdf[key].iloc[0], "step": np.arange(1, h + 1, dtype=np.int32),
-                             "prediction": K.integrate(y, diffs, 1), "std_error": se})
-    return run
+def forecast_arima111(fits: DataFrame, steps: DataFrame, key: str = "series_id") -> DataFrame:
+    """Forecasts of fitted ARIMA(1,1,1) models, ``prediction`` and ``std_error`` for each row of ``steps``.
 
-
-def forecast_arima111(values: DataFrame, horizons: DataFrame, key: str = "series_id",
-                      order: str = "day", value: str = "value") -> DataFrame:
-    """Fit ARIMA(1,1,1) per series and forecast ``horizon`` steps past its last value."""
-    ship_package(values.sparkSession)
-    rows = values.select(key, order, value).join(horizons.select(key, "horizon"), key)
-    return _spread(rows, key).groupBy(key).applyInPandas(_forecast_arima111(key, order, value), FORECAST_SCHEMA)
+    ``steps`` has the series' key and ``step``, numbered from 1 after its last value.
+    A model of this order forecasts differences that shrink by ``phi`` each day, so the
+    fitted state is all it takes.  Series without a fit of status ``ok`` get no rows.
+    """
+    def shrinking(n: Column) -> Column:
+        return (F.lit(1.0) - F.pow("phi", n)) / (F.lit(1.0) - F.col("phi"))
+
+    ok = fits.where(F.col("status") == "ok").select(key, "phi", "theta", "sigma2", "last_value", "next_diff")
+    # Weight of the error made so many days before the day forecast.
+    weight = F.lit(1.0) + (F.col("phi") + F.col("theta")) * shrinking(F.col("step") - 1)
+    so_far = Window.partitionBy(key).orderBy("step").rowsBetween(Window.unboundedPreceding, 0)
+    return (steps.join(ok, key)
+            .withColumns({"prediction": F.col("last_value") + F.col("next_diff") * shrinking(F.col("step")),
+                          "std_error": F.sqrt(F.col("sigma2") * F.sum(weight * weight).over(so_far))})
+            .select(*steps.columns, "prediction", "std_error"))
 
 
 ORDER_SCHEMA = T.StructType([

@@ -14,6 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -99,6 +100,65 @@ def fit_ols(rows: DataFrame, n_features: int, min_rows: int | None = None) -> Da
         .applyInPandas(_solve_group(need), MODEL_SCHEMA)
 
 
+def _shared_factors(columns: int, uses: dict[str, list[int]]):
+    """Reduce rows to the factor of all columns, which every target shares.
+
+    A row with missing values still counts for the targets that do not use them;
+    such rows are reduced for each target apart.
+    """
+    def reduce(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        factors: dict[str | None, tuple[int, np.ndarray]] = {}
+
+        def add(target: str | None, rows: np.ndarray) -> None:
+            if len(rows):
+                n, r = factors.get(target, (0, None))
+                factors[target] = n + len(rows), _reduce(r, np.column_stack([np.ones(len(rows)), rows]))
+
+        for batch in batches:
+            rows = batch.column(0).flatten().to_numpy(zero_copy_only=False).astype(float).reshape(-1, columns)
+            missing = np.isnan(rows)
+            whole = ~missing.any(1)
+            add(None, rows[whole])
+            for target, own in uses.items():
+                part = ~whole & ~missing[:, own].any(1)
+                add(target, np.where(missing, 0.0, rows)[part])
+        for target, (n, r) in factors.items():
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([target], pa.string()), pa.array([n], pa.int64()), pa.array([r.ravel().tolist()], pa.list_(pa.float64()))],
+                ["target", "n", "r"])
+    return reduce
+
+
+def fit_ols_wide(rows: DataFrame, equations: dict[str, tuple[str, list[str]]]) -> DataFrame:
+    """Least squares of several columns of one table, each on its own choice of others.
+
+    ``equations`` names, for each target, its label column and its feature columns.
+    The table is reduced once, to the triangular factor of all columns in use; a
+    target's own factor follows from that by taking its columns and reducing again.
+    Rows with a NULL (or NaN) in a target's columns are left out for that target.  The
+    result is that of ``fit_ols``.
+    """
+    spark = rows.sparkSession
+    ship_package(spark)
+    used = list(dict.fromkeys(c for label, features in equations.values() for c in [*features, label]))
+    places = {t: [used.index(c) for c in [*features, label]] for t, (label, features) in equations.items()}
+    values = F.array(*[F.coalesce(F.col(f"`{c}`").cast("double"), F.lit(float("nan"))) for c in used])
+    # One factor for each task, and one more for each target that uses rows with missing values.
+    partial = rows.select(values).mapInArrow(_shared_factors(len(used), places), "target string, n long, r array<double>")
+
+    def solve(key: tuple, pdf: pd.DataFrame) -> pd.DataFrame:
+        own = [0, *(i + 1 for i in places[key[0]])]
+        n = int(pdf["n"].sum())
+        r = _reduce(None, np.vstack([np.reshape(x, (-1, len(used) + 1)) for x in pdf["r"]])[:, own])
+        fit = solve_factor(r, n) if n > len(own) - 1 else None
+        found = [] if fit is None else [(key[0], n, fit[0], fit[1].tolist(), fit[2])]
+        return pd.DataFrame(found, columns=MODEL_SCHEMA.fieldNames())
+
+    every = F.when(F.col("target").isNull(), F.array(*map(F.lit, places))).otherwise(F.array("target"))
+    return (partial.select(F.explode(every).alias("target"), "n", "r").repartition(task_slots(spark), "target")
+            .groupBy("target").applyInPandas(solve, MODEL_SCHEMA))
+
+
 def predict(models: DataFrame, vectors: DataFrame) -> DataFrame:
     """``intercept + coefficients . features`` for every vector of a fitted target.
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from barline.models import arima
 from barline.operators import calendar
@@ -12,6 +13,7 @@ from barline.plans.calendar import last_train_dates
 from barline.plans.common import current, stock_ids
 from barline.session import checkpoint_root, source_store
 from barline.sources.forecasts import store_run
+from barline.tables import read_if_present
 
 ARIMA_METHOD = "ARIMA"
 
@@ -47,9 +49,27 @@ def select_arima_order(spark: SparkSession, root: str) -> DataFrame:
     return arima.select_orders(values, arima.differencing_order(values))
 
 
+STORED_FITS = T.StructType([*arima.FIT_SCHEMA.fields, T.StructField("values_mark", T.StringType())])
+
+
+def stored_arima111(spark: SparkSession, root: str) -> DataFrame:
+    """The ARIMA(1,1,1) model of every stock, fitted only where its train values are new or have changed."""
+    path = source_store(spark, root, "models", "arima111")
+    values = daily_train_table(spark, root)
+    mark = F.sum(F.xxhash64("day", "value").cast("decimal(38,0)")).cast("string")
+    marks = values.groupBy("series_id").agg(mark.alias("values_mark"))
+    stored = read_if_present(spark, path, STORED_FITS)
+    known = spark.createDataFrame([], STORED_FITS) if stored is None else stored.join(marks, ["series_id", "values_mark"], "left_semi")
+    fitted = arima.fit_arima111(values.join(known.select("series_id"), "series_id", "left_anti")).join(marks, "series_id")
+    # Read in full before the table is replaced.
+    models = known.unionByName(fitted).checkpoint()
+    models.write.mode("overwrite").parquet(path)
+    return spark.read.schema(STORED_FITS).parquet(path).drop("values_mark")
+
+
 def fit_arima_fixed_order(spark: SparkSession, root: str) -> DataFrame:
     """Per stock, ARIMA(1,1,1) without constant by exact Gaussian likelihood."""
-    return arima.fit_arima111(daily_train_closes(spark, root))
+    return stored_arima111(spark, root).drop("last_value", "next_diff")
 
 
 def arima_fit_summary(spark: SparkSession, root: str) -> DataFrame:
@@ -60,13 +80,10 @@ def arima_fit_summary(spark: SparkSession, root: str) -> DataFrame:
 
 
 def dated_arima111_forecasts(spark: SparkSession, root: str) -> DataFrame:
-    """ARIMA(1,1,1) forecasts with standard errors, dated on calendar days."""
-    cur = current(spark, root, stock_ids(spark, root))
-    last = last_train_dates(cur)
-    horizons = last.select("series_id", F.col("n_test").alias("horizon"))
-    preds = arima.forecast_arima111(daily_train_closes(spark, root), horizons)
+    """ARIMA(1,1,1) forecasts with standard errors, dated on calendar days, from the stored models."""
+    last = last_train_dates(current(spark, root, stock_ids(spark, root)))
     dates = calendar.future_dates(last.where(F.col("n_train") >= 1), "n_test")
-    return preds.join(dates, ["series_id", "step"])
+    return arima.forecast_arima111(stored_arima111(spark, root), dates)
 
 
 def forecast_arima_fixed_order(spark: SparkSession, root: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from barline.functions import error_metrics
-from barline.models.linear import fit_ols, predict
+from barline.models.linear import fit_ols_wide, predict
 from barline.operators import calendar, fill, scale, split
 from barline.operators import panel as op
 from barline.plans import panel as pj
@@ -70,25 +70,29 @@ LINEAR_METHOD = "linear"
 LAGGED_METHOD = "linear_lag1"
 
 
-def panel_vectors(labelled: DataFrame, lagged: bool = False) -> DataFrame:
-    """Per target and date: split, label and the 73 features (same-day or previous date).
+def panel_rows(labelled: DataFrame, lagged: bool = False) -> tuple[DataFrame, dict[str, tuple[str, list[str]]]]:
+    """One row per date, and for each target its label and its 73 feature columns there.
 
-    The previous date's features come from an equi-join of the panel with
-    itself shifted by one date number, so no window runs over the whole panel.
+    ``lagged`` features are those of the previous date.  They come from an equi-join
+    of the panel with itself shifted by one date number, so no window runs over the
+    whole panel.
     """
-    cols = op.panel_columns(pj.PANEL_SERIES)
-    source = labelled
-    rename = {}
+    prefix = ""
     if lagged:
-        prev = labelled.select((F.col("date_idx") + 1).alias("date_idx"),
-                               *[F.col(c).alias(f"_prev_{c}") for c in cols])
-        source = labelled.select("date_idx", "trade_date", "split", *pj.TARGETS).join(prev, "date_idx")
-        rename = {c: f"_prev_{c}" for c in cols}
+        prefix = "_prev_"
+        before = labelled.select((F.col("date_idx") + 1).alias("date_idx"),
+                                 *[F.col(c).alias(prefix + c) for c in op.panel_columns(pj.PANEL_SERIES)])
+        labelled = labelled.select("date_idx", "trade_date", "split", *pj.TARGETS).join(before, "date_idx")
+    return labelled, {t: (t, [prefix + c for c in op.feature_columns(pj.PANEL_SERIES, t)]) for t in pj.TARGETS}
+
+
+def panel_vectors(labelled: DataFrame, lagged: bool = False) -> DataFrame:
+    """Per target and date: split, label and the 73 features (same-day or previous date)."""
+    rows, equations = panel_rows(labelled, lagged)
     per_target = F.explode(F.array(*[
-        F.struct(F.lit(t).alias("target"), F.col(t).alias("label"),
-                 F.array(*[rename.get(c, c) for c in op.feature_columns(pj.PANEL_SERIES, t)]).alias("features"))
-        for t in pj.TARGETS])).alias("_t")
-    return source.select("trade_date", "split", per_target) \
+        F.struct(F.lit(t).alias("target"), F.col(label).alias("label"), F.array(*features).alias("features"))
+        for t, (label, features) in equations.items()])).alias("_t")
+    return rows.select("trade_date", "split", per_target) \
         .select("_t.target", "trade_date", "split", "_t.label", "_t.features")
 
 
@@ -96,10 +100,10 @@ def _complete(vectors: DataFrame) -> DataFrame:
     return vectors.where(F.forall("features", lambda x: x.isNotNull()))
 
 
-def fit_panel_models(vectors: DataFrame) -> DataFrame:
+def fit_panel_models(labelled: DataFrame, lagged: bool = False) -> DataFrame:
     """One least-squares model per target over its complete training rows."""
-    train = _complete(vectors).where((F.col("split") == "train") & F.col("label").isNotNull())
-    return fit_ols(train, n_features=73)
+    rows, equations = panel_rows(labelled, lagged)
+    return fit_ols_wide(rows.where(F.col("split") == "train"), equations)
 
 
 def forecast_panel(vectors: DataFrame, models: DataFrame, method: str) -> DataFrame:
@@ -111,7 +115,7 @@ def forecast_panel(vectors: DataFrame, models: DataFrame, method: str) -> DataFr
 
 def fit_linear_models(spark: SparkSession, root: str) -> DataFrame:
     """Per core stock target, the least-squares model on its 73 same-day features."""
-    return fit_panel_models(panel_vectors(pj.labelled_panel(spark, root)))
+    return fit_panel_models(pj.labelled_panel(spark, root))
 
 
 def linear_forecast_run(spark: SparkSession, root: str) -> DataFrame:
@@ -121,25 +125,25 @@ def linear_forecast_run(spark: SparkSession, root: str) -> DataFrame:
     scoring, so the fit runs once; the forecasts are written partitioned by
     method and target, and the stored forecasts are returned.
     """
-    vectors = panel_vectors(pj.labelled_panel(spark, root, materialize=True))
+    labelled = pj.labelled_panel(spark, root, materialize=True)
     models_path = source_store(spark, root, "models", LINEAR_METHOD)
-    fit_panel_models(vectors).write.mode("overwrite").parquet(models_path)
+    fit_panel_models(labelled).write.mode("overwrite").parquet(models_path)
     models = spark.read.parquet(models_path)
     path = source_store(spark, root, "forecasts", LINEAR_METHOD)
-    return store_run(spark, forecast_panel(vectors, models, LINEAR_METHOD), path)
+    return store_run(spark, forecast_panel(panel_vectors(labelled), models, LINEAR_METHOD), path)
 
 
 def lagged_linear_forecast(spark: SparkSession, root: str) -> DataFrame:
     """Least squares on the previous panel date's features: a true one-day-ahead forecast."""
-    vectors = panel_vectors(pj.labelled_panel(spark, root, materialize=True), lagged=True)
-    models = fit_panel_models(vectors).checkpoint(eager=True)
-    return forecast_panel(vectors, models, LAGGED_METHOD)
+    labelled = pj.labelled_panel(spark, root, materialize=True)
+    models = fit_panel_models(labelled, lagged=True).checkpoint(eager=True)
+    return forecast_panel(panel_vectors(labelled, lagged=True), models, LAGGED_METHOD)
 
 
 def unscale_panel_forecasts(spark: SparkSession, root: str) -> DataFrame:
     """Linear panel forecasts mapped back to price units with the target column's bounds."""
-    vectors = panel_vectors(pj.labelled_panel(spark, root, materialize=True))
-    preds = forecast_panel(vectors, fit_panel_models(vectors).checkpoint(eager=True), LINEAR_METHOD)
+    labelled = pj.labelled_panel(spark, root, materialize=True)
+    preds = forecast_panel(panel_vectors(labelled), fit_panel_models(labelled).checkpoint(eager=True), LINEAR_METHOD)
     smooth = op.smoothed_series(*pj.panel_inputs(spark, root))
     w = Window.partitionBy("series")
     closes = smooth.select(

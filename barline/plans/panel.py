@@ -10,7 +10,7 @@ from barline.plans.common import current, instruments, trade_dates
 from barline.schemas import CORE_STOCKS, INDICATOR_IDS, INDICATOR_SYMBOLS
 from barline.session import checkpoint_root, source_store
 from barline.sources.wide import wide_dates, wide_to_bars
-from barline.tables import load_table
+from barline.tables import load_table, write_bucketed
 
 # Series of the panel, in column order: core stocks, then indicators.
 PANEL_SERIES = CORE_STOCKS + INDICATOR_SYMBOLS
@@ -86,6 +86,21 @@ def pivot_indicator_panel(spark: SparkSession, root: str) -> DataFrame:
     return panel.panel_wide(indicators, INDICATOR_SYMBOLS)
 
 
+def merge_market_panel(spark: SparkSession, root: str) -> DataFrame:
+    """The core stocks' bars beside the six indicators' on every date that either has.
+
+    Both panels are stored first, in buckets of dates, and joined from there without a
+    shuffle.  Indicator columns are named ``market_<symbol>_<field>``.
+    """
+    stocks, indicators = panel_inputs(spark, root)
+    sides = {
+        "stocks": panel.panel_wide(panel.collapse_repeated_dates(stocks), CORE_STOCKS),
+        "indicators": panel.prefix_columns(panel.panel_wide(indicators, INDICATOR_SYMBOLS), "market"),
+    }
+    stored = [write_bucketed(side, source_store(spark, root, "panel", f"wide_{name}"), "trade_date") for name, side in sides.items()]
+    return panel.merge_panels(*stored)
+
+
 def select_feature_columns(spark: SparkSession, root: str) -> DataFrame:
     """For each core stock target, its feature columns in panel order, numbered from 1."""
     present = load_table(spark, root, "instruments").select(F.col("symbol").alias("series")).distinct()

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -40,3 +42,16 @@ def read_if_present(spark: SparkSession, path: str, schema: T.StructType) -> Dat
         return spark.read.schema(schema).parquet(path)
     except AnalysisException:
         return None
+
+
+def write_bucketed(df: DataFrame, path: str, key: str, buckets: int = 16) -> DataFrame:
+    """Write ``df`` to ``path`` in sorted buckets of ``key`` and read it back as such.
+
+    Tables with the same number of buckets join on their keys without a shuffle.
+    Spark knows the buckets through the session's catalog, where the table is named
+    after its path.
+    """
+    name = "barline_" + hashlib.sha1(path.encode("utf-8")).hexdigest()[:16]
+    (df.repartition(buckets, key).write.mode("overwrite").option("path", path)
+     .bucketBy(buckets, key).sortBy(key).saveAsTable(name))
+    return df.sparkSession.table(name)
