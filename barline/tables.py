@@ -36,7 +36,7 @@ def remove_table(spark: SparkSession, path: str) -> None:
     folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
 
 
-def read_if_present(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame | None:
+def read_if_present(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame | None:
     """The table at ``path``, or None when nothing has been written there yet."""
     try:
         return spark.read.schema(schema).parquet(path)

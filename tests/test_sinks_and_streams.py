@@ -174,6 +174,32 @@ def test_late_and_revised_closes_are_scored(spark, scratch_dir):
     assert rows(streamed.select(*rounded)) == rows(batch.select(*rounded))
 
 
+def test_metrics_follow_closes_that_change_or_go(spark, scratch_dir):
+    from barline.operators import evaluate
+    from barline.streaming import metrics
+    folder, home = os.path.join(scratch_dir, "forecasts"), os.path.join(scratch_dir, "metrics")
+    os.makedirs(folder)
+    landed = pq.read_table(os.path.join(data_dir("sf0.001"), "landed_forecasts.parquet"))
+    pq.write_table(landed, os.path.join(folder, "landed_forecasts-0.parquet"))
+    forecasts = evaluate.clean_forecasts(spark.read.parquet(folder))
+    days = forecasts.select("series_id", F.to_date("forecast_date").alias("trade_date")).distinct()
+    closes = days.withColumn("close", 50 + F.pmod(F.xxhash64("series_id", "trade_date"), F.lit(1000)) / 100).checkpoint()
+    gone = closes.select("series_id").distinct().orderBy("series_id").first()[0]
+    changed = closes.withColumn("close", F.when(F.col("series_id") != gone, F.when(F.dayofmonth("trade_date") == 3, F.col("close") * 2)
+                                                .otherwise(F.col("close"))))
+    constant = closes.withColumn("close", F.lit(7.5))
+    for current in (closes, changed, constant, closes):
+        got = {tuple(r)[:4]: tuple(r)[4:] for r in metrics.stream_metrics(spark, folder, current, home).collect()}
+        batch = evaluate.score(evaluate.pair_with_actuals(forecasts, current), metrics.METRIC_KEY)
+        want = {tuple(r)[:4]: tuple(r)[4:] for r in batch.select(*metrics.METRIC_COLUMNS).collect()}
+        assert got.keys() == want.keys()
+        assert all(a == b or abs(a - b) <= 1e-8 * max(1, abs(b)) for k in want for a, b in zip(got[k], want[k]))
+    # The same closes again change no group.
+    made = len(os.listdir(os.path.join(home, "sums")))
+    metrics.stream_metrics(spark, folder, closes, home)
+    assert len(os.listdir(os.path.join(home, "sums"))) == made
+
+
 def test_stopped_partition_replacement_loses_no_row(spark, scratch_dir):
     from barline.streaming.common import replace_partitions, write_partitions
     path, staged = os.path.join(scratch_dir, "table"), os.path.join(scratch_dir, "staging", "batch-1")
