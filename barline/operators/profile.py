@@ -9,24 +9,27 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from barline.operators.current import PREFERENCE
+from barline.operators.ranks import numbered
 
 
-def null_counts(df: DataFrame) -> DataFrame:
+def null_counts(df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Missing values per column (NULL, or NaN in floating columns), one row per column.
 
     A single aggregate pass computes all counts; the result is unpivoted to
-    ``(column_name, nulls)``.
+    ``(column_name, nulls)``.  With ``by`` every group has its own rows, which start
+    with its keys.
     """
     aggs = []
-    for f in df.schema.fields:
+    fields = [f for f in df.schema.fields if f.name not in by]
+    for f in fields:
         c = F.col(f"`{f.name}`")
         missing = c.isNull()
         if isinstance(f.dataType, (T.DoubleType, T.FloatType)):
             missing = missing | F.isnan(c)
         aggs.append(F.count_if(missing).alias(f.name))
-    wide = df.agg(*aggs)
-    stack = ", ".join(f"'{f.name}', `{f.name}`" for f in df.schema.fields)
-    return wide.selectExpr(f"stack({len(df.columns)}, {stack}) as (column_name, nulls)")
+    wide = df.groupBy(*by).agg(*aggs)
+    stack = ", ".join(f"'{f.name}', `{f.name}`" for f in fields)
+    return wide.selectExpr(*[f"`{c}`" for c in by], f"stack({len(fields)}, {stack}) as (column_name, nulls)")
 
 
 def to_long(df: DataFrame, cols: Sequence[str], keys: Sequence[str],
@@ -36,25 +39,45 @@ def to_long(df: DataFrame, cols: Sequence[str], keys: Sequence[str],
         list(keys), list(cols), field_col, value_col)
 
 
+QUARTILES = [0.25, 0.5, 0.75]
+
+
+def _quartiles_of_all(values: DataFrame) -> DataFrame:
+    """One row with the interpolated quartiles of the column ``v``."""
+    placed = numbered(values, ["v"])
+    last = placed.count() - 1
+    at = [q * max(last, 0) for q in QUARTILES]
+    near = sorted({int(x) + k for x in at for k in (0, 1)})
+    found = placed.where(F.col("place").isin(near)).agg(*[F.max(F.when(F.col("place") == i, F.col("v"))).alias(f"_{i}") for i in near])
+    return found.select(F.array(*[
+        F.col(f"_{int(x)}") + (x - int(x)) * (F.coalesce(f"_{int(x) + 1}", f"_{int(x)}") - F.col(f"_{int(x)}")) for x in at]).alias("_q"))
+
+
 def describe(long: DataFrame, by: Sequence[str], value_col: str = "value") -> DataFrame:
     """Row count, missing count, count, mean, sample deviation, min, quartiles and max.
 
     Quartiles interpolate linearly between sorted values at position
     ``p (count - 1)``, the pandas convention.  Input is long form, one value
-    per row; every group holds one series' field, bounded by its dates.
+    per row; every group holds one series' field, bounded by its dates.  Without
+    ``by`` the whole table is described, its quartiles found by numbering the sorted
+    values, so that no task holds them all.
     """
     v = F.col(value_col)
-    q = F.percentile(v, [0.25, 0.5, 0.75])
-    return long.groupBy(*by).agg(
+    stats = [
         F.count(F.lit(1)).alias("n_rows"),
         F.count_if(v.isNull()).alias("nulls"),
         F.count(v).alias("count"),
         F.avg(v).alias("mean"),
         F.stddev_samp(v).alias("stddev"),
         F.min(v).alias("min"),
-        q.alias("_q"),
         F.max(v).alias("max"),
-    ).select(*by, "n_rows", "nulls", "count", "mean", "stddev", "min",
+    ]
+    if by:
+        described = long.groupBy(*by).agg(*stats, F.percentile(v, QUARTILES).alias("_q"))
+    else:
+        whole = long.agg(*stats)
+        described = whole.crossJoin(_quartiles_of_all(long.select(v.alias("v")).where("v is not null")))  # one row each
+    return described.select(*by, "n_rows", "nulls", "count", "mean", "stddev", "min",
              F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("median"),
              F.col("_q")[2].alias("q3"), "max")
 

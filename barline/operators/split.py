@@ -8,6 +8,8 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from barline.operators.ranks import numbered
+
 
 def train_size(n: Column, fraction: float = 0.8) -> Column:
     """``floor(fraction * n)`` computed exactly in integers (0.8 is taken as 4/5)."""
@@ -29,8 +31,13 @@ def time_split(df: DataFrame, by: Sequence[str] = ("series_id",), order: str = "
 
     Rows are ordered by ``order`` (unique within a group), never by their
     position in the input, so the labels do not depend on row order or on
-    partitioning.
+    partitioning.  Without ``by`` the whole table is split, its rows numbered in
+    ranges, so that no task holds them all.
     """
+    if not by:
+        placed = numbered(df, [order], "_place")
+        return placed.withColumn(label, F.when(F.col("_place") < train_size(F.lit(placed.count()), fraction), "train")
+                                 .otherwise("test")).drop("_place")
     w = Window.partitionBy(*by)
     rn = F.row_number().over(w.orderBy(order))
     n = F.count(F.lit(1)).over(w)
