@@ -10,7 +10,7 @@ panels.  Coefficients and the in-sample R2 follow from the final factor.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
@@ -129,7 +129,7 @@ def _shared_factors(columns: int, uses: dict[str, list[int]]):
     return reduce
 
 
-def fit_ols_wide(rows: DataFrame, equations: dict[str, tuple[str, list[str]]]) -> DataFrame:
+def fit_ols_wide(rows: DataFrame, equations: dict[str, tuple[str, list[str]]], min_rows: int | None = None) -> DataFrame:
     """Least squares of several columns of one table, each on its own choice of others.
 
     ``equations`` names, for each target, its label column and its feature columns.
@@ -150,7 +150,7 @@ def fit_ols_wide(rows: DataFrame, equations: dict[str, tuple[str, list[str]]]) -
         own = [0, *(i + 1 for i in places[key[0]])]
         n = int(pdf["n"].sum())
         r = _reduce(None, np.vstack([np.reshape(x, (-1, len(used) + 1)) for x in pdf["r"]])[:, own])
-        fit = solve_factor(r, n) if n > len(own) - 1 else None
+        fit = solve_factor(r, n) if n >= (len(own) if min_rows is None else min_rows) else None
         found = [] if fit is None else [(key[0], n, fit[0], fit[1].tolist(), fit[2])]
         return pd.DataFrame(found, columns=MODEL_SCHEMA.fieldNames())
 
@@ -174,6 +174,62 @@ def predict(models: DataFrame, vectors: DataFrame) -> DataFrame:
         .drop("intercept", "coefficients")
 
 
+RIDGE_SCHEMA = T.StructType([
+    T.StructField("target", T.StringType()),
+    T.StructField("penalty", T.DoubleType()),
+    T.StructField("n", T.LongType()),
+    T.StructField("validation_mse", T.DoubleType()),
+    T.StructField("test_mse", T.DoubleType()),
+    T.StructField("chosen", T.BooleanType()),
+])
+
+
+def _fit_ridge(r: np.ndarray, penalty: float) -> np.ndarray:
+    """Coefficients from the factor of ``[1, x, y]`` with a penalty on all but the intercept."""
+    k = r.shape[1] - 1
+    shrink = np.sqrt(penalty) * np.eye(k)[1:]
+    return np.linalg.lstsq(np.vstack([r[:, :k], shrink]), np.append(r[:, k], np.zeros(k - 1)), rcond=None)[0]
+
+
+def validate_ridge(rows: DataFrame, penalties: Sequence[float]) -> DataFrame:
+    """Validate ridge penalties in time order, one row per target and penalty.
+
+    ``rows``: ``target, block, features, label`` without NULLs.  Blocks 0, 1, ... divide
+    the training rows by time; rows of the block -1 are for the test.  Each block but the
+    first is predicted by a fit on all blocks before it.  The lowest mean squared
+    error chooses the penalty, ties going to the larger one.
+
+    The rows of a block are reduced to one triangular factor, which holds all that a fit
+    needs and also the squared error of any coefficients on the block.
+    """
+    ship_package(rows.sparkSession)
+    named = rows.select(F.concat_ws("|", "block", "target").alias("target"), "features", "label")
+    factors = named.mapInPandas(_partial_factors, _FACTOR_SCHEMA).withColumn("series", F.substring_index("target", "|", -1))
+
+    def validate(key: tuple, pdf: pd.DataFrame) -> pd.DataFrame:
+        block = pdf["target"].str.split("|").str[0].astype(int)
+        factor = {b: np.vstack(part["r"].to_numpy()).astype(float) for b, part in pdf.groupby(block)}
+        size = pdf[pdf["row"] == 0].groupby(block)["n"].sum()
+        test = factor.pop(-1, None)
+        n_test = size.pop(-1) if test is not None else 0
+        order = sorted(factor)
+
+        def error(r: np.ndarray, beta: np.ndarray) -> float:
+            return float(np.sum((r[:, -1] - r[:, :-1] @ beta) ** 2))
+
+        found = []
+        for penalty in penalties:
+            wrong = sum(error(factor[b], _fit_ridge(np.vstack([factor[a] for a in order[:i]]), penalty))
+                        for i, b in enumerate(order) if i)
+            tested = error(test, _fit_ridge(np.vstack(list(factor.values())), penalty)) / n_test if n_test else None
+            found.append((key[0], penalty, int(size.sum()), wrong / size[order[1:]].sum(), tested))
+        best = min(found, key=lambda f: (f[3], -f[1]))
+        return pd.DataFrame([(*f, f is best) for f in found], columns=RIDGE_SCHEMA.fieldNames())
+
+    return (factors.repartition(task_slots(rows.sparkSession), "series").groupBy("series")
+            .applyInPandas(validate, RIDGE_SCHEMA))
+
+
 BACKTEST_SCHEMA = T.StructType([
     T.StructField("target", T.StringType()),
     T.StructField("trade_date", T.DateType()),

@@ -120,7 +120,7 @@ def arima_interval_coverage(spark: SparkSession, root: str) -> DataFrame:
 def panel_daily_closes(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
     """Each core stock's processed close over train dates on a daily calendar, and
     its horizon: the number of test dates, counted from the last train date."""
-    lab = pj.labelled_panel(spark, root)
+    lab = pj.stored_panel(spark, root)
     per_target = F.explode(F.array(*[F.struct(F.lit(t).alias("target"), F.col(t).alias("value"))
                                      for t in pj.TARGETS])).alias("_t")
     rows = lab.select("trade_date", "split", per_target).select("_t.target", "trade_date", "split",
@@ -141,7 +141,7 @@ def arima_forecast_run(spark: SparkSession, root: str) -> DataFrame:
     dated = preds.join(horizons, "target").select(
         F.lit(ARIMA_METHOD).alias("method"), "target",
         F.date_add("last_train_date", F.col("step")).alias("trade_date"), "prediction")
-    return store_run(spark, dated, source_store(spark, root, "forecasts", "arima"))
+    return store_run(spark, dated, pj.panel_store(spark, root, "forecasts", ARIMA_METHOD))
 
 
 

@@ -14,7 +14,7 @@ from barline.session import source_store
 
 def panel_actuals(spark: SparkSession, root: str) -> DataFrame:
     """Each core stock's processed close on the panel's test dates."""
-    lab = panel.labelled_panel(spark, root).where(F.col("split") == "test")
+    lab = panel.stored_panel(spark, root).where(F.col("split") == "test")
     per_target = F.explode(F.array(*[F.struct(F.lit(t).alias("target"), F.col(t).alias("actual"))
                                      for t in panel.TARGETS])).alias("_t")
     return lab.select("trade_date", per_target).select("_t.target", "trade_date", "_t.actual")

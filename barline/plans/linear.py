@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from barline.functions import error_metrics
-from barline.models.linear import fit_ols_wide, predict
+from barline.models.linear import fit_ols_wide, predict, validate_ridge
 from barline.operators import calendar, fill, scale, split
 from barline.operators import panel as op
 from barline.plans import panel as pj
@@ -115,7 +115,7 @@ def forecast_panel(vectors: DataFrame, models: DataFrame, method: str) -> DataFr
 
 def fit_linear_models(spark: SparkSession, root: str) -> DataFrame:
     """Per core stock target, the least-squares model on its 73 same-day features."""
-    return fit_panel_models(pj.labelled_panel(spark, root))
+    return fit_panel_models(pj.stored_panel(spark, root))
 
 
 def linear_forecast_run(spark: SparkSession, root: str) -> DataFrame:
@@ -125,24 +125,24 @@ def linear_forecast_run(spark: SparkSession, root: str) -> DataFrame:
     scoring, so the fit runs once; the forecasts are written partitioned by
     method and target, and the stored forecasts are returned.
     """
-    labelled = pj.labelled_panel(spark, root, materialize=True)
-    models_path = source_store(spark, root, "models", LINEAR_METHOD)
+    labelled = pj.stored_panel(spark, root)
+    models_path = pj.panel_store(spark, root, "models", LINEAR_METHOD)
     fit_panel_models(labelled).write.mode("overwrite").parquet(models_path)
     models = spark.read.parquet(models_path)
-    path = source_store(spark, root, "forecasts", LINEAR_METHOD)
+    path = pj.panel_store(spark, root, "forecasts", LINEAR_METHOD)
     return store_run(spark, forecast_panel(panel_vectors(labelled), models, LINEAR_METHOD), path)
 
 
 def lagged_linear_forecast(spark: SparkSession, root: str) -> DataFrame:
     """Least squares on the previous panel date's features: a true one-day-ahead forecast."""
-    labelled = pj.labelled_panel(spark, root, materialize=True)
+    labelled = pj.stored_panel(spark, root)
     models = fit_panel_models(labelled, lagged=True).checkpoint(eager=True)
     return forecast_panel(panel_vectors(labelled, lagged=True), models, LAGGED_METHOD)
 
 
 def unscale_panel_forecasts(spark: SparkSession, root: str) -> DataFrame:
     """Linear panel forecasts mapped back to price units with the target column's bounds."""
-    labelled = pj.labelled_panel(spark, root, materialize=True)
+    labelled = pj.stored_panel(spark, root)
     preds = forecast_panel(panel_vectors(labelled), fit_panel_models(labelled).checkpoint(eager=True), LINEAR_METHOD)
     smooth = op.smoothed_series(*pj.panel_inputs(spark, root))
     w = Window.partitionBy("series")
@@ -161,6 +161,27 @@ def rolling_origin_backtest(spark: SparkSession, root: str) -> DataFrame:
     earlier complete date (an expanding window) and its one-day-ahead forecast,
     with the actual processed close beside it."""
     from barline.models.linear import expanding_backtest
-    vectors = panel_vectors(pj.labelled_panel(spark, root, materialize=True), lagged=True)
+    vectors = panel_vectors(pj.stored_panel(spark, root), lagged=True)
     rows = _complete(vectors).where(F.col("label").isNotNull())
     return expanding_backtest(rows, n_features=73)
+
+
+PENALTIES = [0.0001, 0.001, 0.01, 0.1, 1.0, 10.0]
+TIME_BLOCKS = 6
+
+
+def tune_ridge_penalty(spark: SparkSession, root: str) -> DataFrame:
+    """Per core stock, validate penalties for the one-day-ahead linear model on six blocks of time.
+
+    The 73 features are nearly collinear, so an unpenalised fit follows their noise.
+    Targets with fewer training rows than blocks are left out.
+    """
+    rows = _complete(panel_vectors(pj.stored_panel(spark, root), lagged=True)).where(F.col("label").isNotNull())
+    in_split = Window.partitionBy("target", "split")
+    place = F.row_number().over(in_split.orderBy("trade_date")) - 1
+    n = F.count("*").over(in_split)
+    is_train = F.col("split") == "train"
+    block = F.when(is_train, F.floor(F.lit(TIME_BLOCKS) * place / n)).otherwise(-1)
+    blocked = (rows.withColumns({"block": block.cast("int"), "_n": n})
+               .withColumn("_enough", F.max(F.when(is_train, F.col("_n"))).over(Window.partitionBy("target")) >= TIME_BLOCKS))
+    return validate_ridge(blocked.where("_enough"), PENALTIES)

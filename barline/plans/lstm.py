@@ -19,7 +19,7 @@ SEED = 0
 
 
 def _vectors(spark: SparkSession, root: str) -> DataFrame:
-    return panel_vectors(pj.labelled_panel(spark, root, materialize=True))
+    return panel_vectors(pj.stored_panel(spark, root))
 
 
 def fingerprint(rows: DataFrame) -> str:
@@ -80,4 +80,4 @@ def lstm_forecast_run(spark: SparkSession, root: str) -> DataFrame:
     """Train, forecast every test date after the first 60, and write the forecasts."""
     preds = _predictions(spark, root).select(F.lit(LSTM_METHOD).alias("method"), "target",
                                             "trade_date", "prediction")
-    return store_run(spark, preds, source_store(spark, root, "forecasts", "lstm"))
+    return store_run(spark, preds, pj.panel_store(spark, root, "forecasts", LSTM_METHOD))

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from barline.operators import frames, panel, split
 from barline.plans.common import current, instruments, trade_dates
 from barline.schemas import CORE_STOCKS, INDICATOR_IDS, INDICATOR_SYMBOLS
-from barline.session import checkpoint_root, source_store
+from barline.session import source_store
 from barline.sources.wide import wide_dates, wide_to_bars
-from barline.tables import load_table, write_bucketed
+from barline.tables import is_complete, load_table, tables_version, write_bucketed
 
 # Series of the panel, in column order: core stocks, then indicators.
 PANEL_SERIES = CORE_STOCKS + INDICATOR_SYMBOLS
@@ -58,28 +58,36 @@ def build_processed_panel(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(path).select("series", "field", "trade_date", "value")
 
 
-def labelled_panel(spark: SparkSession, root: str, materialize: bool = False,
-                   fill: str = "stocks") -> DataFrame:
-    """The wide panel with each date's number, the calendar length and its split label.
+def labelled_panel(spark: SparkSession, root: str, fill: str = "stocks") -> DataFrame:
+    """The wide panel with each date's number, the calendar length and its split label."""
+    return split.date_cutoff_split(panel.panel_wide(processed_series(spark, root, fill), PANEL_SERIES))
 
-    With ``materialize`` the panel (one row per date) is checkpointed to the
-    shared checkpoint folder, so jobs that read it several times compute it once.
+
+def panel_store(spark: SparkSession, root: str, *parts: str) -> str:
+    """Store folder for what is derived from the panel of the present source tables.
+
+    Changed tables get a folder of their own, so nothing stored for older ones is used.
     """
-    lab = split.date_cutoff_split(panel.panel_wide(processed_series(spark, root, fill), PANEL_SERIES))
-    if materialize:
-        checkpoint_root(spark)
-        lab = lab.checkpoint(eager=True)
-    return lab
+    version = tables_version(spark, root, ["wide_quotes", "daily_bars", "instruments"])
+    return source_store(spark, root, "panel", version, *parts)
 
 
 def split_processed_panel(spark: SparkSession, root: str) -> DataFrame:
     """Label the panel's earliest 80% of dates train and the rest test; write both sets."""
-    labelled = labelled_panel(spark, root)
-    path = source_store(spark, root, "panel", "split")
-    labelled.drop("date_idx", "n_dates").write.mode("overwrite").partitionBy("split").parquet(path)
+    path = panel_store(spark, root, "split")
+    labelled_panel(spark, root).write.mode("overwrite").partitionBy("split").parquet(path)
     return spark.read.schema("trade_date date, split string").parquet(path).select("trade_date", "split")
 
 
+def stored_panel(spark: SparkSession, root: str) -> DataFrame:
+    """``labelled_panel`` read from the stored train and test sets, which are prepared only where they are missing."""
+    path = panel_store(spark, root, "split")
+    if not is_complete(spark, path):
+        split_processed_panel(spark, root)
+    values = ", ".join(f"`{c}` double" for c in panel.panel_columns(PANEL_SERIES))
+    return spark.read.schema(f"trade_date date, date_idx bigint, n_dates bigint, {values}, split string").parquet(path)
+
+
 def pivot_indicator_panel(spark: SparkSession, root: str) -> DataFrame:
     """The six indicators side by side by date, without any fill."""
     _, indicators = panel_inputs(spark, root)
@@ -126,7 +134,7 @@ def expand_feature_vectors(spark: SparkSession, root: str) -> DataFrame:
 def _frames(spark: SparkSession, root: str, which: str, labelled: bool) -> DataFrame:
     # Train dates are the first dates of the calendar, test dates follow them,
     # so each set is numbered from 0 by an offset, without another calendar.
-    lab = labelled_panel(spark, root).where(F.col("split") == which)
+    lab = stored_panel(spark, root).where(F.col("split") == which)
     offset = F.lit(0) if which == "train" else split.train_size(F.col("n_dates"))
     numbered = lab.withColumn("date_idx", F.col("date_idx") - offset)
     cols = panel.panel_columns(PANEL_SERIES)

@@ -2,37 +2,29 @@
 
 from __future__ import annotations
 
+import functools
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
+from barline.functions import nan_to_null
 from barline.models.linear import fit_ols
 from barline.operators import evaluate
+from barline.plans import arima, linear, lstm
 from barline.plans import panel as pj
 from barline.session import source_store
 from barline.sources import forecasts as fc
-from barline.tables import read_if_present
+from barline.tables import is_complete
 
 log = logging.getLogger(__name__)
 
 VAR_METHOD = "var1"
 
-CLOSES_SCHEMA = T.StructType([T.StructField("trade_date", T.DateType()), T.StructField("split", T.StringType()),
-                              *(T.StructField(t, T.DoubleType()) for t in pj.TARGETS)])
-
-
 def stored_closes(spark: SparkSession, root: str) -> DataFrame:
-    """Date, split label and the core stocks' processed closes, read from the stored train and test sets.
-
-    The sets are prepared only where no job has stored them yet."""
-    path = source_store(spark, root, "panel", "split")
-    stored = read_if_present(spark, path, CLOSES_SCHEMA)
-    if stored is None:
-        pj.split_processed_panel(spark, root)
-        stored = spark.read.schema(CLOSES_SCHEMA).parquet(path)
-    return stored.select("trade_date", "split", *pj.TARGETS)
+    """Date, split label and the core stocks' processed closes, read from the stored train and test sets."""
+    return pj.stored_panel(spark, root).select("trade_date", "split", *pj.TARGETS)
 
 
 def forecast_var(closes: DataFrame, targets: list[str]) -> DataFrame:
@@ -79,22 +71,46 @@ def var_forecast_run(spark: SparkSession, root: str) -> DataFrame:
 
     The forecasts are written by method and target, replacing the earlier run."""
     return fc.store_run(spark, forecast_var(stored_closes(spark, root), pj.TARGETS),
-                        source_store(spark, root, "forecasts", VAR_METHOD))
+                        pj.panel_store(spark, root, "forecasts", VAR_METHOD))
 
 
-def score_stored_runs(spark: SparkSession, root: str, runs: str, methods: list[str]) -> DataFrame:
-    """Score the forecasts stored at ``runs`` against the stored test set.
+def score_on_test_set(spark: SparkSession, root: str, forecasts: DataFrame, methods: Sequence[str], name: str) -> DataFrame:
+    """Score stored forecasts against the stored test set.
 
     A requested method and target without stored forecasts is logged and left out.
-    The metrics replace those of the previous scoring and are returned."""
-    stored = spark.read.schema(fc.RUN_SCHEMA).parquet(runs)
+    The metrics replace those of the previous scoring under ``name`` and are returned."""
     wanted = spark.createDataFrame([(m, t) for m in methods for t in pj.TARGETS], "method string, target string")
-    for row in fc.availability(wanted, stored, ["method", "target"]).where("status = 'missing'").collect():
+    for row in fc.availability(wanted, forecasts, ["method", "target"]).where("status = 'missing'").collect():
         log.warning("no stored forecasts of %s for %s", row.method, row.target)
     actual = (stored_closes(spark, root).where("split = 'test'")
               .unpivot(["trade_date"], pj.TARGETS, "target", "actual"))
-    metrics = evaluate.score(stored.join(wanted, ["method", "target"], "left_semi")
-                             .join(actual, ["target", "trade_date"]), ["method", "target"])
-    path = source_store(spark, root, "metrics", "stored_runs")
+    known = forecasts.withColumn("prediction", nan_to_null("prediction")).join(wanted, ["method", "target"], "left_semi")
+    metrics = evaluate.score(known.join(actual, ["target", "trade_date"]), ["method", "target"])
+    path = source_store(spark, root, "metrics", name)
     metrics.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
+
+
+def score_stored_runs(spark: SparkSession, root: str, runs: str, methods: list[str]) -> DataFrame:
+    """Score the forecasts stored at ``runs`` against the stored test set."""
+    return score_on_test_set(spark, root, spark.read.schema(fc.RUN_SCHEMA).parquet(runs), methods, "stored_runs")
+
+
+# The jobs that forecast the core stocks from the stored train set, by the method that their forecasts are saved under.
+SAVED_RUNS = {
+    linear.LINEAR_METHOD: linear.linear_forecast_run,
+    VAR_METHOD: var_forecast_run,
+    arima.ARIMA_METHOD: arima.arima_forecast_run,
+    lstm.LSTM_METHOD: lstm.lstm_forecast_run,
+}
+
+
+def score_saved_runs(spark: SparkSession, root: str) -> DataFrame:
+    """Score what the four forecasting jobs saved for the present tables; a job that has not run yet is run first."""
+    runs = []
+    for method, job in SAVED_RUNS.items():
+        path = pj.panel_store(spark, root, "forecasts", method)
+        if not is_complete(spark, path):
+            job(spark, root)
+        runs.append(spark.read.schema(fc.RUN_SCHEMA).parquet(path).withColumn("method", F.lower("method")))
+    return score_on_test_set(spark, root, functools.reduce(DataFrame.unionByName, runs), [m.lower() for m in SAVED_RUNS], "saved_runs")

@@ -51,6 +51,8 @@ RUN_METRICS = T.StructType([
 
 # The nine core stocks of the wide quote export, in export column order.
 CORE_STOCKS = ["ARVX", "BLTN", "CQRA", "DVNT", "EKOS", "FYRA", "GLMR", "HXLT", "JNVA"]
+# Their series ids.
+CORE_STOCK_IDS = list(range(2001, 2010))
 # Fields of one bar, in the column order of the wide export.
 WIDE_FIELDS = ["Close", "High", "Low", "Open", "Volume"]
 

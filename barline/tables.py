@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -24,6 +25,16 @@ def load_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return reader.parquet(table_path(root, name))
 
 
+def tables_version(spark: SparkSession, root: str, names: Sequence[str]) -> str:
+    """A short mark of the present files of some tables; it changes whenever a file is added, removed or rewritten."""
+    mark = hashlib.sha1()
+    for name in names:
+        path = spark._jvm.org.apache.hadoop.fs.Path(table_path(root, name))
+        files = path.getFileSystem(spark._jsc.hadoopConfiguration()).listStatus(path)
+        mark.update(repr(sorted((f.getPath().getName(), f.getLen(), f.getModificationTime()) for f in files)).encode("utf-8"))
+    return mark.hexdigest()[:12]
+
+
 def is_complete(spark: SparkSession, path: str) -> bool:
     """Whether a table was written to ``path`` to the end."""
     marker = spark._jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
