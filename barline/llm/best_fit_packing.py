@@ -133,15 +133,19 @@ def pack_matrices(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY, end
         pack, "sequence_id long, ids binary, n_ids int, cu_seqlens array<int>, doc_ids array<long>, starts array<long>")
 
 
-def write_matrices(packed: DataFrame, path: str) -> None:
-    """Write packed sequences as Parquet with the position numbers spelled out for each sequence."""
-    positions = F.flatten(F.transform(
+def with_positions(packed: DataFrame) -> DataFrame:
+    """Packed sequences with ``positions``: the number of each id in its segment, restarting at 0 with every segment."""
+    return packed.withColumn("positions", F.flatten(F.transform(
         F.arrays_zip(F.slice("cu_seqlens", 1, F.size("cu_seqlens") - 1).alias("a"),
                      F.slice("cu_seqlens", 2, F.size("cu_seqlens") - 1).alias("b")),
-        lambda s: F.sequence(F.lit(0), s["b"] - s["a"] - 1)))
-    packed.withColumn("positions", positions).write.option("compression", "zstd").parquet(path)
+        lambda s: F.sequence(F.lit(0), s["b"] - s["a"] - 1))))
+
+
+def write_matrices(packed: DataFrame, path: str) -> None:
+    """Write packed sequences with their position numbers as Parquet."""
+    with_positions(packed).write.option("compression", "zstd").parquet(path)
 
 
 def packed_matrices(spark: SparkSession, folder: str) -> DataFrame:
-    """All of ``documents`` as packed rows of 1024 ids with segment bounds."""
-    return pack_matrices(read_table(spark, folder, "documents"), default_tokenizer())
+    """All of ``documents`` as packed rows of 1024 ids with segment bounds and position numbers."""
+    return with_positions(pack_matrices(read_table(spark, folder, "documents"), default_tokenizer()))

@@ -12,10 +12,12 @@ question and its answer, or of the whole item where the two are not told apart.
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -181,27 +183,13 @@ def _leaks(texts: Texts, index: ItemIndex, overlap: float) -> dict[tuple[int, in
     return found
 
 
-def find_leaks(docs: DataFrame, items: DataFrame, overlap: float = OVERLAP, bytes_per_pass: int = BYTES_PER_PASS) -> DataFrame:
-    """Every document that repeats a benchmark item.
-
-    ``items`` has ``item_id`` and either ``question`` and ``answer`` or ``text``,
-    which then counts as a question without an answer.  A leak repeats at least
-    the share ``overlap`` of the question's words and of the answer's within one
-    passage (see ``repeated_share``), A-Z lower-cased.  Returns ``doc_id``,
-    ``item_id``, ``score`` (the share of the item's own BM25 score),
-    ``question_overlap`` and ``answer_overlap`` (1 for a part that the item does not
-    have), one row per document and item; a null ``doc_id`` or ``item_id`` is reported
-    as null, and a repeated document once for each of its rows.  Null or empty texts
-    and items match nothing; other columns are not returned.
-
-    What is found does not depend on how many passes the benchmark takes.
-    """
-    spark = docs.sparkSession
+def item_indexes(items: DataFrame, overlap: float = OVERLAP, bytes_per_pass: int = BYTES_PER_PASS) -> Iterator[Broadcast]:
+    """The index of a benchmark, in parts of about ``bytes_per_pass`` bytes of text; all weigh words over all items."""
+    spark = items.sparkSession
     steps = Steps(spark, "benchmark-leaks")
     named = "question" in items.columns
     items = items.select("item_id", F.coalesce("question" if named else "text", F.lit("")).alias("question"),
                          F.coalesce("answer" if named else F.lit(None), F.lit("")).alias("answer")).distinct()
-    schema = "doc_id long, item_id long, score double, question_overlap double, answer_overlap double"
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -218,18 +206,36 @@ def find_leaks(docs: DataFrame, items: DataFrame, overlap: float = OVERLAP, byte
     part_of = F.pmod(F.xxhash64("question", "answer"), F.lit(passes))
     holders = (items.select(part_of.alias("part"), F.explode("terms").alias("term")).groupBy("term")
                .agg(F.count("*").alias("holders"), F.collect_set("part").alias("parts")))
-
-    def search(part: int) -> DataFrame:
+    for part in range(passes):
         rows = items.where(part_of == part).select("item_id", "question", "answer").toArrow()
-        known = holders.where(F.array_contains("parts", F.lit(part).cast("long"))).select("term", "holders").toArrow()
-        if not rows.num_rows:
-            return spark.createDataFrame([], schema)
-        terms = known["term"].to_numpy().view(np.uint64)
-        order = np.argsort(terms)
-        parts = item_words(*(rows[c].combine_chunks() for c in ("question", "answer")))
-        index = spark.sparkContext.broadcast(ItemIndex(rows["item_id"].to_pylist(), parts, terms[order],
-                                                       known["holders"].to_numpy()[order], count, mean_length, overlap))
+        if rows.num_rows:
+            known = holders.where(F.array_contains("parts", F.lit(part).cast("long"))).select("term", "holders").toArrow()
+            terms = known["term"].to_numpy().view(np.uint64)
+            order = np.argsort(terms)
+            parts = item_words(*(rows[c].combine_chunks() for c in ("question", "answer")))
+            yield spark.sparkContext.broadcast(ItemIndex(rows["item_id"].to_pylist(), parts, terms[order],
+                                                         known["holders"].to_numpy()[order], count, mean_length, overlap))
+    steps.drop("items")
+
+
+def find_leaks(docs: DataFrame, items: DataFrame, overlap: float = OVERLAP, bytes_per_pass: int = BYTES_PER_PASS) -> DataFrame:
+    """Every document that repeats a benchmark item.
 
+    ``items`` has ``item_id`` and either ``question`` and ``answer`` or ``text``,
+    which then counts as a question without an answer.  A leak repeats at least
+    the share ``overlap`` of the question's words and of the answer's within one
+    passage (see ``repeated_share``), A-Z lower-cased.  Returns ``doc_id``,
+    ``item_id``, ``score`` (the share of the item's own BM25 score),
+    ``question_overlap`` and ``answer_overlap`` (1 for a part that the item does not
+    have), one row per document and item; a null ``doc_id`` or ``item_id`` is reported
+    as null, and a repeated document once for each of its rows.  Null or empty texts
+    and items match nothing; other columns are not returned.
+
+    What is found does not depend on how many passes the benchmark takes.
+    """
+    schema = "doc_id long, item_id long, score double, question_overlap double, answer_overlap double"
+
+    def search(index: Broadcast) -> DataFrame:
         def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 ids = batch.column(0)
@@ -243,10 +249,25 @@ def find_leaks(docs: DataFrame, items: DataFrame, overlap: float = OVERLAP, byte
 
         return docs.select("doc_id", "text").mapInArrow(find, schema)
 
-    found = spark.createDataFrame([], schema)
-    for part in range(passes):
-        found = search(part) if part == 0 else found.unionAll(search(part))
-    return found
+    found = [search(index) for index in item_indexes(items, overlap, bytes_per_pass)]
+    return functools.reduce(DataFrame.unionAll, found) if found else docs.sparkSession.createDataFrame([], schema)
+
+
+def without_leaks(docs: DataFrame, items: DataFrame, overlap: float = OVERLAP) -> DataFrame:
+    """The rows of ``docs`` that repeat no benchmark item, each judged by itself, with or without an id."""
+    text = docs.columns.index("text")
+
+    def clean(docs: DataFrame, index: Broadcast) -> DataFrame:
+        def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                good = np.ones(batch.num_rows, bool)
+                for texts in slices(batch.column(text)):
+                    good[[texts.first + t for t, _ in _leaks(texts, index.value, overlap)]] = False
+                yield batch.filter(pa.array(good))
+
+        return docs.mapInArrow(keep, docs.schema)
+
+    return functools.reduce(clean, item_indexes(items, overlap), docs)
 
 
 def leaked_items(spark: SparkSession, folder: str) -> DataFrame:

@@ -18,14 +18,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barline.llm.fingerprints import Texts, slices
+from barline.llm.storage import Steps
 from barline.llm.tables import read_table
 from barline.session import ship_package
 
 SIZES = (4, 5, 6)
 BUCKET_BITS = 20
-# Labelled rows used for training at most, and n-grams in the model.
+# Labelled rows used for training at most, and n-grams in the model at most.
 MAX_LABELLED = 20_000
-MAX_FEATURES = 4_096
+MODEL_NGRAMS = 4_096
 THRESHOLD = 0.3
 # Weight of the L2 penalty against the loss of one document.
 PENALTY = 20
@@ -140,16 +141,19 @@ def _fit(rows: list[np.ndarray], toxic: np.ndarray, scale: np.ndarray, rounds: i
     return weight, float(constant)
 
 
-def train(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_LABELLED) -> Model:
+def train(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_LABELLED, model_ngrams: int = MODEL_NGRAMS) -> Model:
     """Fit the classifier on the texts whose ``doc_id`` ``labels`` marks as ``toxic`` 0 or 1.
 
     At most ``max_labelled`` labelled documents are used, chosen by a hash of
-    ``doc_id``.  Without any labelled text every text scores 0.
+    ``doc_id``.  The model weighs at most ``model_ngrams`` n-grams (65,536 is the
+    most), those that tell most between the two labels.  Without any labelled text
+    every text scores 0.
     """
-    ship_package(docs.sparkSession)
+    steps = Steps(docs.sparkSession, "toxicity")
     chosen = (labels.where("toxic is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_labelled))
-    labelled = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")  # bounded by max_labelled
+    # Bounded by max_labelled; the corpus is read once for it.
+    labelled = steps.write(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id"), "labelled")
     counts = _count(labelled)
 
     def select(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -168,11 +172,12 @@ def train(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_LABELLED)
     ratio = np.log(toxic / clean)
     # The n-grams that tell most: their ratio times how many documents show it.
     gain = np.abs(ratio) * np.abs(counts[1] - rate * totals[1])
-    best = np.argsort(-gain, kind="stable")[:MAX_FEATURES]
+    best = np.argsort(-gain, kind="stable")[:model_ngrams]
     best = np.sort(best[(gain[best] > 0) & (np.abs(ratio[best]) > 0.7) & (counts.sum(0)[best] > 1)])
     wanted = np.zeros(1 << BUCKET_BITS, bool)
     wanted[best] = True
     rows = labelled.select("text", "toxic").mapInArrow(select, "toxic int, buckets binary").collect()
+    steps.drop("labelled")
     if not rows:
         return Model(np.zeros(1 << BUCKET_BITS, np.float32), -np.inf)
     place = np.zeros(1 << BUCKET_BITS, np.uint16)
@@ -184,26 +189,41 @@ def train(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_LABELLED)
     return Model(weights, constant)
 
 
+def _scores(column: pa.Array, model: Model) -> np.ndarray:
+    wanted = model.weights != 0
+    total = [np.zeros(0)]
+    for texts in slices(column, SLICE_BYTES):
+        text, bucket = held(texts, wanted)
+        total.append(np.bincount(text, model.weights[bucket], len(texts)) + model.constant)
+    with np.errstate(over="ignore"):  # then the score is 0
+        return 1 / (1 + np.exp(-np.concatenate(total)))
+
+
 def score(docs: DataFrame, model: Model) -> DataFrame:
-    """``doc_id`` and toxicity ``score`` (0 to 1) of every whole text; null counts as empty."""
+    """``doc_id`` and toxicity ``score`` (0 to 1) of every whole text, one row per row; null counts as empty."""
     ship_package(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(model)  # 4 MB
 
     def rate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        weights, constant = shared.value.weights, shared.value.constant
-        wanted = weights != 0
         for batch in batches:
-            total = [np.zeros(0)]
-            for texts in slices(batch.column(1), SLICE_BYTES):
-                text, bucket = held(texts, wanted)
-                total.append(np.bincount(text, weights[bucket], len(texts)) + constant)
-            with np.errstate(over="ignore"):  # then the score is 0
-                scores = 1 / (1 + np.exp(-np.concatenate(total)))
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(scores)], ["doc_id", "score"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(_scores(batch.column(1), shared.value))], ["doc_id", "score"])
 
     return docs.select("doc_id", "text").mapInArrow(rate, "doc_id long, score double")
 
 
+def without_toxic(docs: DataFrame, model: Model, threshold: float = THRESHOLD) -> DataFrame:
+    """The rows of ``docs`` whose text scores below ``threshold``, each judged by itself, with or without an id."""
+    ship_package(docs.sparkSession)
+    shared = docs.sparkSession.sparkContext.broadcast(model)  # 4 MB
+    text = docs.columns.index("text")
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(_scores(batch.column(text), shared.value) < threshold))
+
+    return docs.mapInArrow(keep, docs.schema)
+
+
 def in_test_fold(doc_id: str = "doc_id"):
     """Whether a row's label is set aside for testing: a quarter of all ids, by checksum."""
     return F.crc32(F.col(doc_id).cast("string")) % 4 == 2

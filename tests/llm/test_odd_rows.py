@@ -12,6 +12,7 @@ from barline.llm.near_duplicates import near_duplicate_groups
 from barline.llm.near_vectors import near_vector_groups
 from barline.llm.repeated_bytes import remove_repeated_bytes
 from barline.llm.repeated_words import remove_repeated_words
+from barline.llm.toxicity import train, without_toxic
 
 OTHERS = ["lang", "source", "n_chars", "spans", "others", "n_removed", "n_words", "key", "cell", "component", "kept", "count"]
 
@@ -71,10 +72,21 @@ def test_near_vectors(spark):
 def test_pipeline_stages_keep_rows_and_columns(spark, docs, scratch_dir):
     import corpus_pipeline
     spark.createDataFrame([(None, 1), (6, None)], "doc_id long, toxic int").write.parquet(os.path.join(scratch_dir, "labels.parquet"))
-    spark.createDataFrame([(1, None)], "item_id long, text string").write.parquet(os.path.join(scratch_dir, "benchmark.parquet"))
-    left = {"toxicity": 10, "near_duplicates": 8, "repeated_passages": 10, "benchmark_leaks": 10}
+    spark.createDataFrame([(1, None), (2, passage("b", 60))], "item_id long, text string").write.parquet(os.path.join(scratch_dir, "benchmark.parquet"))
+    # Only one of the repeated rows stays; a leak takes its own row along, not others with its id.
+    left = {"toxicity": 10, "near_duplicates": 7, "repeated_passages": 10, "benchmark_leaks": 8}
     for name, stage in corpus_pipeline.STAGES[:-1]:
         kept = stage(spark, docs, scratch_dir)
         assert kept.columns == docs.columns
         assert kept.count() == left[name]
     assert corpus_pipeline.pack(spark, docs, scratch_dir).count() == 10
+
+
+def test_toxic_rows_without_an_id_are_dropped(spark):
+    # Insults are made up for the test.
+    texts = [*["you are a zorgblat"] * 20, *["you are a friend"] * 60]
+    docs = spark.createDataFrame([(i, t, 1) for i, t in enumerate(texts)], "doc_id long, text string, score int")
+    model = train(docs, spark.createDataFrame([(i, int(i < 20)) for i in range(80)], "doc_id long, toxic int"))
+    odd = spark.createDataFrame([(1, None, "you are a zorgblat"), (2, None, "you are a friend"), (3, 7, None), (4, 7, "a zorgblat")],
+                                "score int, doc_id long, text string")
+    assert sorted(r.score for r in without_toxic(odd, model).collect()) == [2, 3]
