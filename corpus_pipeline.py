@@ -1,8 +1,9 @@
 """A corpus cleaned and packed for training a language model, in five stages.
 
 Each stage takes ``(spark, docs, folder)`` and returns the documents that it keeps,
-with the columns of ``documents``; the last returns the packed pieces.  Rows
-without ``doc_id`` pass the filters, which name documents by it.
+with the columns of ``documents``; the last returns the packed pieces.  Toxic texts and
+benchmark leaks are dropped row by row, whatever their ``doc_id``.  Rows without
+``doc_id`` have no near duplicates.
 """
 
 from __future__ import annotations
@@ -10,25 +11,35 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barline.llm.decontamination import find_leaks
+from barline.llm.decontamination import without_leaks
 from barline.llm.histogram_packing import pack_documents
 from barline.llm.near_duplicates import near_duplicate_groups
 from barline.llm.repeated_words import WINDOW_WORDS, remove_repeated_words
 from barline.llm.storage import Steps
 from barline.llm.tables import read_table
 from barline.llm.tokens import default_tokenizer
-from barline.llm.toxicity import THRESHOLD, score, train
+from barline.llm.toxicity import train, without_toxic
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep documents that the toxicity classifier scores below its threshold."""
-    scores = score(docs, train(docs, read_table(spark, folder, "labels")))
-    return docs.join(scores.where(F.col("score") >= THRESHOLD).select("doc_id"), "doc_id", "left_anti")
+    return without_toxic(docs, train(docs, read_table(spark, folder, "labels")))
+
+
+def once_each(docs: DataFrame) -> DataFrame:
+    """One of all rows with the same ``doc_id`` and text."""
+    ids = docs.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id")
+    repeated = Steps(docs.sparkSession, "repeated-rows").write(ids, "ids")
+    if repeated.isEmpty():
+        return docs
+    return docs.join(repeated, "doc_id", "left_anti").unionByName(
+        docs.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])).select(docs.columns)
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep the first document of every group that shares at least 80% of its five-word shingles."""
-    return docs.join(near_duplicate_groups(docs).where("not kept").select("doc_id"), "doc_id", "left_anti")
+    docs = once_each(docs)
+    return docs.join(near_duplicate_groups(docs).where("not kept").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -42,7 +53,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep documents that repeat no benchmark item."""
-    return docs.join(find_leaks(docs, read_table(spark, folder, "benchmark")).select("doc_id"), "doc_id", "left_anti")
+    return without_leaks(docs, read_table(spark, folder, "benchmark"))
 
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -60,9 +71,11 @@ STAGES = [
 
 
 def run(spark: SparkSession, folder: str) -> DataFrame:
-    """Apply all stages to ``documents``, each writing what the next one reads."""
+    """Apply all stages to ``documents``, each writing what the next one reads; only the last one's table stays."""
     steps = Steps(spark, "corpus")
     docs = read_table(spark, folder, "documents")
-    for name, stage in STAGES:
+    for i, (name, stage) in enumerate(STAGES):
         docs = steps.write(stage(spark, docs, folder), name)
+        if i:
+            steps.drop(STAGES[i - 1][0])
     return docs
