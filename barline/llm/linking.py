@@ -50,7 +50,7 @@ def _lowest_common(sets: np.ndarray, size: np.ndarray, own: np.ndarray, place: n
 
 
 def spanning_links(values: np.ndarray, bounds: np.ndarray, percent: int,
-                   lowest: int | None = None) -> list[tuple[int, int]]:
+                   lowest: int | None = None, side: np.ndarray | None = None) -> list[tuple[int, int]]:
     """Enough links between similar sets to connect all that links connect.
 
     Set ``i`` is ``values[bounds[i]:bounds[i + 1]]``, without repeats.  Two sets
@@ -60,6 +60,9 @@ def spanning_links(values: np.ndarray, bounds: np.ndarray, percent: int,
     With ``lowest``, each set is the ``lowest`` smallest values of a larger one, in
     ascending order, and only the ``lowest`` smallest values of a union count: an
     estimate for the larger sets that holds for unequal sizes too.
+
+    With ``side``, sets of one side are also compared among themselves elsewhere, so
+    only links between the sides are returned, and none that those make needless.
     """
     size = np.diff(bounds)
     count = len(size)
@@ -87,8 +90,10 @@ def spanning_links(values: np.ndarray, bounds: np.ndarray, percent: int,
             common = np.bincount(holder[at], minlength=count)[:i]
             union = size[i] + size[:i] - common
         hits = np.flatnonzero((common > 0) & (100 * common >= percent * union))
+        if side is not None:
+            hits = hits[np.argsort(side[hits] != side[i], kind="stable")]
         roots, first = np.unique(root[hits], return_index=True)
-        links += [(int(hits[k]), i) for k in first]
+        links += [(int(hits[k]), i) for k in first if side is None or side[hits[k]] != side[i]]
         root[np.isin(root, roots)] = i
         root[i] = i
     return links
@@ -109,18 +114,20 @@ def link_within(members: DataFrame, group: str, sets: DataFrame, values: str, pe
             table = table.combine_chunks()
             key, doc = table.column(0).to_numpy(), table.column(1).to_numpy()
             sets = [np.frombuffer(x.as_buffer(), np.uint64) for x in table.column(2)]
+            own = table.column(3).to_numpy()
             new = np.append(np.flatnonzero(np.append(True, key[1:] != key[:-1])), len(key))
             found = []
             for a, b in zip(new[:-1], new[1:]):
                 if b - a > 1:
                     bounds = np.cumsum([0, *map(len, sets[a:b])])
+                    side = own[a:b] if (own[a:b] != own[a]).any() else None
                     found += [(doc[a + x], doc[a + y]) for x, y in
-                              spanning_links(np.concatenate(sets[a:b]), bounds, percent, lowest)]
+                              spanning_links(np.concatenate(sets[a:b]), bounds, percent, lowest, side)]
             first, second = zip(*found) if found else ((), ())
             yield pa.RecordBatch.from_arrays([pa.array(first, pa.int64()), pa.array(second, pa.int64())], ["a", "b"])
 
-    return (block_pairs(members, group, None, block).select("cell", "doc_id")
-            .join(sets.select("doc_id", values), "doc_id").select("cell", "doc_id", values)
+    return (block_pairs(members, group, None, block).select("cell", "doc_id", "own")
+            .join(sets.select("doc_id", values), "doc_id").select("cell", "doc_id", values, "own")
             .repartition("cell").sortWithinPartitions("cell", "doc_id")
             .mapInArrow(link, "a long, b long").where("a != b"))
 
