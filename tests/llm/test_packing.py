@@ -12,7 +12,7 @@ from tokenizers import Tokenizer
 
 from barline.llm.best_fit_packing import Capacities, best_fit, pack_matrices, write_matrices
 from barline.llm.histogram_packing import pack_documents, pack_histogram
-from barline.llm.token_counts import count_section_tokens
+from barline.llm.token_counts import count_listed_sections, count_section_tokens, with_fields, with_sections
 from barline.llm.tokens import default_tokenizer, encoder
 
 
@@ -136,8 +136,47 @@ def test_section_counts_follow_token_offsets(docs, texts, crossing):
         assert sorted(found[3 * i]) == expected
 
 
+@pytest.mark.parametrize("crossing", ["first", "last"])
+def test_any_sections_count_tokens_by_their_characters(spark, docs, texts, crossing):
+    """Sections made up for the test: overlapping, nested, empty, reversed, without bounds and beyond the text."""
+    rng = random.Random(6)
+    rows = []
+    for i, text in enumerate(texts[:-1]):
+        size = len(text or "")
+        rows += [(3 * i, f"s{k}", *sorted((rng.randint(0, size), rng.randint(0, size)))) for k in range(rng.choice([0, 1, 5]))]
+    rows += [(0, "reversed", 9, 2), (0, "open", 3, None), (0, None, 0, 4), (0, "beyond", 2, 10 ** 9), (None, "lost", 0, 5), (1, "no text", 0, 5)]
+    sections = spark.createDataFrame(rows, "doc_id long, section string, begin int, stop int")
+    found = Counter((r.doc_id, r.section, r.begin, r.stop, r.n_tokens, r.doc_tokens) for r in
+                    count_listed_sections(with_sections(docs, sections), default_tokenizer(), crossing).collect())
+    tokenizer = Tokenizer.from_file(default_tokenizer())
+    expected = Counter()
+    for i, text in enumerate(texts):
+        spans = tokenizer.encode(text or "", add_special_tokens=False).offsets
+        place = [a if crossing == "first" else b - 1 for a, b in spans]
+        own = [r[1:] for r in rows if r[0] == 3 * i]
+        holds = [(lambda p, a=a, b=b: None not in (a, b) and a <= p < b) for _, a, b in own]
+        expected.update((3 * i, *s, sum(map(h, place)), len(spans)) for s, h in zip(own, holds))
+        expected[3 * i, None, None, None, sum(not any(h(p) for h in holds) for p in place), len(spans)] += 1
+    assert found == expected
+
+
+def test_fields_are_sections_of_their_joined_text(spark):
+    docs = spark.createDataFrame([(1, "Höhe 🙂", None, "a body"), (2, None, "", None), (None, "x", "y", "z")],
+                                 "doc_id long, title string, `sub.title` string, text string")
+    joined = with_fields(docs, ["title", "sub.title", "text"])
+    for r in joined.collect():
+        assert [r.text[s.begin:s.stop] for s in r.sections] == {1: ["Höhe 🙂", "", "a body"], 2: ["", "", ""], None: ["x", "y", "z"]}[r.doc_id]
+    counts = count_listed_sections(joined, default_tokenizer()).collect()
+    assert len(counts) == 12
+    for doc in (1, 2, None):
+        own = [r for r in counts if r.doc_id == doc]
+        assert sum(r.n_tokens for r in own) == own[0].doc_tokens
+        assert (own[0].doc_tokens > 0) == (doc != 2)
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], "doc_id long, text string")
     assert pack_documents(none, default_tokenizer()).count() == 0
     assert pack_matrices(none, default_tokenizer()).count() == 0
     assert count_section_tokens(none, default_tokenizer()).count() == 0
+    assert count_listed_sections(with_fields(none, ["text"]), default_tokenizer()).count() == 0
