@@ -88,7 +88,8 @@ def pack_matrices(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY, end
     ``starts`` (for each segment its document and the position in it at which it
     begins).  Position numbers restart at every entry of ``cu_seqlens`` but the
     last.  Documents end with ``end_id``, by default the tokenizer's end-of-text
-    id.  A null or empty text is only that id.  Other columns are not returned.
+    id.  A null or empty text is only that id.  Repeated rows and rows without
+    ``doc_id`` are packed like all others.  Other columns are not returned.
     """
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder = encoder(tokenizer)

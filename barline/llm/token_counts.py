@@ -118,6 +118,7 @@ def count_section_tokens(docs: DataFrame, tokenizer: str, crossing: str = "first
     count.  Returns one row per line: ``doc_id``, ``section`` (from 0),
     ``begin`` and ``stop`` (characters), ``n_tokens`` and ``doc_tokens``.  A
     null or empty text gives one row with an empty section and no tokens.
+    Repeated rows and rows without ``doc_id`` are counted like all others.
     Other columns of ``docs`` are not returned.
     """
     if crossing not in ("first", "last"):

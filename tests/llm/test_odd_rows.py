@@ -3,15 +3,22 @@
 from __future__ import annotations
 
 import os
+import random
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
+from barline.llm.best_fit_packing import pack_matrices
 from barline.llm.decontamination import find_leaks
+from barline.llm.fingerprints import SLICE_BYTES
+from barline.llm.histogram_packing import pack_documents
 from barline.llm.near_duplicates import near_duplicate_groups
 from barline.llm.near_vectors import near_vector_groups
 from barline.llm.repeated_bytes import remove_repeated_bytes
 from barline.llm.repeated_words import remove_repeated_words
+from barline.llm.token_counts import count_section_tokens
+from barline.llm.tokens import default_tokenizer, encoder
 from barline.llm.toxicity import train, without_toxic
 
 OTHERS = ["lang", "source", "n_chars", "spans", "others", "n_removed", "n_words", "key", "cell", "component", "kept", "count"]
@@ -60,6 +67,35 @@ def test_leaks(spark, docs):
         [(1, None)] * 2 + [(None, None), (5, None), (2, 1), (6, 1)], key=str)
 
 
+def test_tokens_of_every_row_are_packed_and_counted(docs):
+    ids = encoder(default_tokenizer()).ids
+    expected = Counter()
+    for r in docs.collect():
+        expected[r.doc_id] += len(ids(r.text))
+    ends = Counter(r.doc_id for r in docs.collect())
+    pieces, segments, lines = Counter(), Counter(), Counter()
+    for r in pack_documents(docs, default_tokenizer()).collect():
+        pieces[r.doc_id] += r.length
+    for r in pack_matrices(docs, default_tokenizer()).collect():
+        for doc, a, b in zip(r.doc_ids, r.cu_seqlens, r.cu_seqlens[1:]):
+            segments[doc] += b - a
+    for r in count_section_tokens(docs, default_tokenizer()).collect():
+        lines[r.doc_id] += r.n_tokens
+    assert pieces == segments == expected + ends
+    assert lines == expected
+
+
+def test_texts_longer_than_a_slice(spark):
+    """Texts above the size that is read at once are compared like all others."""
+    rng = random.Random(8)
+    long = " ".join(str(rng.randrange(10 ** 6)) for _ in range(450_000))
+    assert len(long) > SLICE_BYTES
+    docs = spark.createDataFrame([(1, long), (2, passage("new", 90) + " " + long), (3, passage("c", 80))], "doc_id long, text string")
+    assert by_id(near_duplicate_groups(docs), "component_id") == [(1, 1), (2, 1), (3, 3)]
+    assert by_id(remove_repeated_words(docs), "n_words", "n_removed") == [(1, 450_000, 0), (2, 450_090, 450_000), (3, 80, 0)]
+    assert by_id(remove_repeated_bytes(docs), "n_removed") == [(1, len(long)), (2, len(long)), (3, 0)]
+
+
 def test_near_vectors(spark):
     rows = [(1, [1.0, 0.0]), (1, [1.0, 0.0]), (2, [1.0, 0.01]), (None, [1.0, 0.0]), (3, None), (4, [0.0, 0.0]), (5, [1.0, None])]
     vectors = spark.createDataFrame(rows, "vec_id long, embedding array<double>").withColumns(
