@@ -125,9 +125,8 @@ def _fit_arima111(key: str, order: str, value: str):
             found["status"] = "constant"
         else:
             phi, theta, s2, ll = K.fit_arma11(np.diff(y))
-            ahead = K.arma_forecast(np.diff(y), np.array([phi]), np.array([theta]), 1)
             found |= {"phi": phi, "theta": theta, "sigma2": s2, "loglik": ll, "status": "ok",
-                      "last_value": y[-1], "next_diff": ahead[0]}
+                      "last_value": y[-1], "next_diff": K.arma11_at(np.diff(y), phi, theta)[2]}
         return pd.DataFrame([found], columns=FIT_SCHEMA.fieldNames())
     return fit
 

@@ -19,13 +19,12 @@ LOG_2PI = math.log(2.0 * math.pi)
 EDGE = 1.0 - 1e-7
 
 
-def arma11_loglik_grid(x: np.ndarray, phi: np.ndarray, theta: np.ndarray) -> np.ndarray:
-    """Exact concentrated log-likelihood of zero-mean ARMA(1,1) for many parameter pairs.
+def arma11_filter(x: np.ndarray, phi: np.ndarray, theta: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Sum of squared standardised innovations and of their log variances, for many parameter pairs.
 
     State ``(x_t, theta e_t)`` with the stationary start; the filter runs
     once over the series for all pairs at once (vectorised over the pairs).
     """
-    n = len(x)
     p11 = (1.0 + 2.0 * phi * theta + theta * theta) / (1.0 - phi * phi)
     a = np.zeros_like(phi)
     ssq = np.zeros_like(phi)
@@ -39,37 +38,114 @@ def arma11_loglik_grid(x: np.ndarray, phi: np.ndarray, theta: np.ndarray) -> np.
         g = (phi * p11 + theta) / f
         a = phi * a + g * v
         p11 = phi * phi * p11 + 2.0 * phi * theta + th2 + 1.0 - g * g * f
-    sigma2 = ssq / n
-    return -0.5 * n * (LOG_2PI + np.log(sigma2) + 1.0) - 0.5 * logf
+    return ssq, logf
 
 
-def arma11_sigma2(x: np.ndarray, phi: float, theta: float) -> float:
+def arma11_loglik_grid(x: np.ndarray, phi: np.ndarray, theta: np.ndarray) -> np.ndarray:
+    """Exact concentrated log-likelihood of zero-mean ARMA(1,1) for many parameter pairs."""
+    n = len(x)
+    ssq, logf = arma11_filter(x, phi, theta)
+    return -0.5 * n * (LOG_2PI + np.log(ssq / n) + 1.0) - 0.5 * logf
+
+
+def arma11_at(x: np.ndarray, phi: float, theta: float) -> tuple[float, float, float]:
+    """Innovation variance, log-likelihood and forecast of the next value at one parameter pair, by the filter."""
     n = len(x)
     p11 = (1.0 + 2.0 * phi * theta + theta * theta) / (1.0 - phi * phi)
-    a = ssq = 0.0
-    for y in x:
+    a = ssq = logf = 0.0
+    for y in x.tolist():
         v = y - a
         ssq += v * v / p11
+        logf += math.log(p11)
         g = (phi * p11 + theta) / p11
         a = phi * a + g * v
         p11 = phi * phi * p11 + 2.0 * phi * theta + theta * theta + 1.0 - g * g * p11
-    return ssq / n
+    return ssq / n, -0.5 * n * (LOG_2PI + math.log(ssq / n) + 1.0) - 0.5 * logf, a
 
 
-def _arma11_in(x: np.ndarray, a: np.ndarray, b: np.ndarray, ridge: bool) -> np.ndarray:
-    """Log-likelihood at search coordinates.
+class _Arma11Sums:
+    """The exact likelihood of ARMA(1,1) from a few sums over the series for each ``theta``.
 
-    ``phi = tanh(a)``; ``theta = tanh(b)``, or ``theta = b - phi`` on the
-    ridge coordinates, where ``b`` is the distance from the cancelling line
-    ``theta = -phi`` along which near-white-noise series have narrow peaks.
+    Given the first value and the first innovation, all other innovations follow, and
+    their squares add up to a polynomial in ``phi + theta`` whose coefficients depend
+    on ``theta`` alone.  Those are sums of the series' autocovariances and values
+    weighted by powers of ``-theta``, so any number of ``phi`` costs no further pass.
+    The first innovation is then integrated out.
     """
-    phi = np.tanh(a)
-    theta = b - phi if ridge else np.tanh(b)
-    ok = (np.abs(theta) < EDGE) & (np.abs(phi) < EDGE)
-    out = np.full(len(a), -np.inf)
-    if ok.any():
-        out[ok] = np.nan_to_num(arma11_loglik_grid(x, phi[ok], theta[ok]), nan=-np.inf)
-    return out
+
+    def __init__(self, x: np.ndarray):
+        n = len(x)
+        spectrum = np.fft.rfft(x, 2 * n)
+        lagged = np.fft.irfft(spectrum * spectrum.conj(), 2 * n)[1:n]
+        self.n, self.first, self.squares = n, x[0], float(x @ x)
+        self.weighted = np.column_stack([np.r_[lagged, 0.0], x, x[::-1]])
+
+    def total(self, theta: np.ndarray, phi: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Sum of squared standardised innovations and their log variances; row ``i`` of ``phi`` goes with ``theta[i]``."""
+        q = -theta
+        powers = np.ones((len(q), self.n))
+        done, factor = 1, q[:, None]
+        while done < self.n:
+            more = min(done, self.n - done)
+            np.multiply(powers[:, :more], factor, out=powers[:, done:done + more])
+            done, factor = done + more, factor * factor
+        cross, start, end = (powers @ self.weighted).T
+        last, rest = powers[:, -1], 1.0 - q * q
+        held = (self.squares + 2.0 * q * cross - end * end) / rest
+        fade = q * (start - last * end) / rest
+        weight = (q * q * (1.0 - last * last) / rest)[:, None]
+        theta, cross, held, fade, start = (v[:, None] for v in (theta, cross, held, fade, start))
+        s = phi + theta
+        var = 1.0 + 2.0 * phi * theta + theta * theta
+        # Variance of the first value, and of the first innovation once that value is known.
+        g, h = var / (1.0 - phi * phi), s * s / var
+        m = -self.first * h
+        d = start - self.first - s * fade
+        known = self.squares - self.first ** 2 - 2.0 * s * cross + s * s * held + 2.0 * m * d + m * m * weight
+        b = d + m * weight
+        spread = 1.0 + h * weight
+        return self.first ** 2 / g + known - h * b * b / spread, np.log(g * spread)
+
+
+# Below this share of the series' squares, rounding errors of the sums count, and the filter is used.
+SUMS_HOLD = 1e-4
+
+
+def _search_arma11(total, n: int, rounds: int, zoom: int, starts: int) -> tuple[float, float, float]:
+    """``(phi, theta, total)`` of the highest likelihood; see ``fit_arma11``."""
+    def at(a: np.ndarray, b: np.ndarray, ridge: np.ndarray):
+        # theta = tanh(a); phi = tanh(b), or b - theta on the ridge coordinates.
+        theta = np.tanh(a)
+        phi = np.where(ridge[:, None], b - theta[:, None], np.tanh(b))
+        ok = (np.abs(theta) < EDGE)[:, None] & (np.abs(phi) < EDGE)
+        with np.errstate(all="ignore"):
+            ssq, logf = total(np.clip(theta, -EDGE, EDGE), np.clip(phi, -EDGE, EDGE))
+            ll = -0.5 * n * (LOG_2PI + np.log(ssq / n) + 1.0) - 0.5 * logf
+        return np.where(ok & np.isfinite(ll), ll, -np.inf), phi, theta, ssq
+
+    centres = []
+    for a, b, ridge in [(np.linspace(-9.0, 9.0, 101), np.linspace(-9.0, 9.0, 101), False),
+                        (np.linspace(-8.0, 8.0, 121), np.linspace(-0.4, 0.4, 41), True)]:
+        ll = at(a, np.tile(b, (len(a), 1)), np.full(len(a), ridge))[0]
+        for k in np.argsort(-ll, axis=None)[:starts]:
+            i, j = np.unravel_index(k, ll.shape)
+            centres.append((a[i], b[j], ll[i, j], a[1] - a[0], b[1] - b[0], ridge))
+    ca, cb, best, wa, wb, ridge = (np.array(v) for v in zip(*centres))
+    offsets = np.linspace(-1.0, 1.0, zoom)
+    rows = np.arange(len(ca))
+    for _ in range(rounds):
+        a = ca[:, None] + wa[:, None] * offsets
+        b = cb[:, None] + wb[:, None] * offsets
+        ll = at(a.ravel(), np.repeat(b, zoom, axis=0), np.repeat(ridge, zoom))[0].reshape(len(ca), -1)
+        k = np.argmax(ll, axis=1)
+        better = ll[rows, k] >= best
+        ca = np.where(better, a[rows, k // zoom], ca)
+        cb = np.where(better, b[rows, k % zoom], cb)
+        best = np.where(better, ll[rows, k], best)
+        wa, wb = wa * 0.3, wb * 0.3
+    k = int(np.argmax(best))
+    _, phi, theta, ssq = at(ca[k:k + 1], cb[k:k + 1, None], ridge[k:k + 1])
+    return float(phi[0, 0]), float(theta[0]), float(ssq[0, 0])
 
 
 def fit_arma11(x: np.ndarray, rounds: int = 20, zoom: int = 9,
@@ -79,42 +155,20 @@ def fit_arma11(x: np.ndarray, rounds: int = 20, zoom: int = 9,
     The likelihood of a near-white-noise series has narrow peaks close to
     the line ``theta = -phi`` and near the corners of the parameter square,
     so one local search is not enough.  Two grids cover the square: one in
-    ``(atanh phi, atanh theta)``, which resolves the corners, and one in
-    ``(atanh phi, phi + theta)``, which resolves the cancelling line.  The
+    ``(atanh theta, atanh phi)``, which resolves the corners, and one in
+    ``(atanh theta, phi + theta)``, which resolves the cancelling line.  The
     best points of each are refined by shrinking grids in their own
-    coordinates, all refinements sharing one filter pass per round.
+    coordinates.  Every grid needs one pass over the series for each
+    ``theta``, not for each pair.
     """
     x = np.asarray(x, dtype=float)
-    g1 = np.linspace(-9.0, 9.0, 101)
-    a1, b1 = (v.ravel() for v in np.meshgrid(g1, g1, indexing="ij"))
-    a2, b2 = (v.ravel() for v in np.meshgrid(np.linspace(-8.0, 8.0, 121), np.linspace(-0.4, 0.4, 41),
-                                              indexing="ij"))
-    l1 = _arma11_in(x, a1, b1, ridge=False)
-    l2 = _arma11_in(x, a2, b2, ridge=True)
-    centres = [(a1[i], b1[i], l1[i], False, 18.0 / 100, 18.0 / 100) for i in np.argsort(-l1)[:starts]]
-    centres += [(a2[i], b2[i], l2[i], True, 16.0 / 120, 0.8 / 40) for i in np.argsort(-l2)[:starts]]
-    offsets = np.linspace(-1.0, 1.0, zoom)
-    oa, ob = (v.ravel() for v in np.meshgrid(offsets, offsets, indexing="ij"))
-    m = len(oa)
-    for _ in range(rounds):
-        ca = np.concatenate([c[0] + c[4] * oa for c in centres])
-        cb = np.concatenate([c[1] + c[5] * ob for c in centres])
-        ridge = np.repeat([c[3] for c in centres], m)
-        phi = np.tanh(ca)
-        theta = np.where(ridge, cb - phi, np.tanh(cb))
-        ok = (np.abs(theta) < EDGE) & (np.abs(phi) < EDGE)
-        cl = np.full(len(ca), -np.inf)
-        cl[ok] = np.nan_to_num(arma11_loglik_grid(x, phi[ok], theta[ok]), nan=-np.inf)
-        nxt = []
-        for k, c in enumerate(centres):
-            j = k * m + int(np.argmax(cl[k * m:(k + 1) * m]))
-            base = (ca[j], cb[j], cl[j]) if cl[j] >= c[2] else c[:3]
-            nxt.append((*base, c[3], c[4] * 0.3, c[5] * 0.3))
-        centres = nxt
-    a, b, best, ridge, _, _ = max(centres, key=lambda c: c[2])
-    phi = float(np.tanh(a))
-    theta = float(b - phi if ridge else np.tanh(b))
-    return phi, theta, arma11_sigma2(x, phi, theta), float(best)
+    sums = _Arma11Sums(x)
+    phi, theta, ssq = _search_arma11(sums.total, len(x), rounds, zoom, starts)
+    if not ssq > SUMS_HOLD * sums.squares:
+        def filtered(t: np.ndarray, p: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+            return arma11_filter(x, p, np.broadcast_to(t[:, None], p.shape))
+        phi, theta, _ = _search_arma11(filtered, len(x), rounds, zoom, starts)
+    return phi, theta, *arma11_at(x, phi, theta)[:2]
 
 
 def unbounded_likelihood(x: np.ndarray, size: float) -> bool:

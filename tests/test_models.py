@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import time
 
 import numpy as np
 import pytest
@@ -83,6 +84,34 @@ def test_arma11_fit_finds_global_maximum_on_white_noise():
     assert ll >= brute - 1e-9 * abs(brute)
 
 
+@pytest.mark.parametrize("n", [30, 700])
+def test_arma11_sums_give_the_likelihood_of_the_filter(n):
+    x = _arma(n, 0.6, -0.4, 5)
+    theta = np.tanh(np.linspace(-8, 8, 33))
+    phi = np.tile(np.tanh(np.linspace(-7, 7, 15)), (33, 1))
+    ssq, logf = K._Arma11Sums(x).total(theta, phi)
+    want_ssq, want_logf = K.arma11_filter(x, phi, np.repeat(theta[:, None], 15, axis=1))
+    assert np.allclose(ssq, want_ssq, rtol=1e-6) and np.allclose(logf, want_logf, rtol=1e-6, atol=1e-6)
+
+
+def test_arma11_fit_takes_less_than_one_filter_pass_over_its_first_grid():
+    x = np.random.default_rng(7).normal(size=1000)
+    g = np.tanh(np.linspace(-9, 9, 101))
+    pp, tt = (v.ravel() for v in np.meshgrid(g, g, indexing="ij"))
+    start = time.process_time()
+    K.arma11_loglik_grid(x, pp, tt)
+    one_pass = time.process_time() - start
+    start = time.process_time()
+    K.fit_arma11(x)
+    assert time.process_time() - start < one_pass
+
+
+def test_next_value_after_an_arma11_fit_is_the_forecast_of_the_general_filter():
+    x = _arma(200, 0.7, -0.9, 3)
+    want = K.arma_forecast(x, np.array([0.7]), np.array([-0.9]), 1)[0]
+    assert math.isclose(K.arma11_at(x, 0.7, -0.9)[2], want, rel_tol=1e-9)
+
+
 def test_forecasts_of_random_walks_repeat_or_extend():
     assert np.allclose(K.integrate(np.array([7.0]), K.arma_forecast(np.array([1.0, -1.0]), np.array([]),
                                                                     np.array([]), 3), 1), [7, 7, 7])
