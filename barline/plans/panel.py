@@ -23,12 +23,16 @@ def read_wide_export(spark: SparkSession, root: str) -> DataFrame:
     return wide_to_bars(load_table(spark, root, "wide_quotes"))
 
 
+def indicator_ids(spark: SparkSession) -> DataFrame:
+    """Series ids of the indicators, sent to every task, so that landed rows are filtered where they are read."""
+    return F.broadcast(spark.createDataFrame([(i,) for i in INDICATOR_IDS], "series_id long"))
+
+
 def panel_inputs(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
     """Stock bars from the export and indicator bars from current bars, named by symbol."""
     stocks = read_wide_export(spark, root).withColumnRenamed("symbol", "series")
     names = instruments(spark, root, "series_id", "symbol")
-    ids = spark.createDataFrame([(i,) for i in INDICATOR_IDS], "series_id long")
-    ind = current(spark, root, ids).join(names, "series_id")
+    ind = current(spark, root, indicator_ids(spark)).join(names, "series_id")
     indicators = ind.select(F.col("symbol").alias("series"), "trade_date", "open", "high", "low",
                             "close", F.col("volume").cast("double").alias("volume"))
     return stocks, indicators
@@ -37,8 +41,7 @@ def panel_inputs(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
 def panel_dates(spark: SparkSession, root: str) -> DataFrame:
     """The panel calendar: dates of the wide export and of the indicators' landed rows."""
     export_dates = wide_dates(load_table(spark, root, "wide_quotes"))
-    ids = spark.createDataFrame([(i,) for i in INDICATOR_IDS], "series_id long")
-    return export_dates.unionByName(trade_dates(spark, root, ids))
+    return export_dates.unionByName(trade_dates(spark, root, indicator_ids(spark)))
 
 
 def processed_series(spark: SparkSession, root: str, fill: str = "stocks") -> DataFrame:

@@ -10,7 +10,7 @@ import pytest
 
 from frames import data_dir
 
-from barline.plans import bars, calendar, forecasts, linear
+from barline.plans import bars, calendar, forecasts, linear, panel
 
 PYTHON_NODES = ("ArrowEvalPython", "BatchEvalPython", "FlatMapGroupsInPandas", "MapInPandas",
                 "FlatMapCoGroupsInPandas", "PythonUDF")
@@ -48,3 +48,8 @@ def test_filters_and_columns_reach_the_scan(spark):
     assert "GreaterThanOrEqual(trade_date,2022-01-01)" in text and "LessThan(trade_date,2024-01-01)" in text
     text = plan_text(bars.split_sizes(spark, data_dir("sf0.001")))
     assert "ReadSchema: struct<series_id:bigint,trade_date:date>" in text
+
+
+@pytest.mark.parametrize("job", [panel.pivot_indicator_panel, panel.panel_dates], ids=lambda j: j.__name__)
+def test_indicator_rows_are_picked_where_they_are_read(spark, job):
+    assert "SortMergeJoin" not in plan_text(job(spark, data_dir("sf0.001")))
