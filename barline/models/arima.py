@@ -17,17 +17,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from barline.models import arima_kernel as K
-from barline.session import ship_package, task_slots
+from barline.session import ship_package, spread_series
 
 # Shortest series the fixed-order fit accepts.
 MIN_FIT_VALUES = 30
 
 
-def _spread(rows: DataFrame, key: str) -> DataFrame:
-    """One series per group, groups spread over all task slots (see ``task_slots``)."""
-    return rows.repartition(task_slots(rows.sparkSession), key)
-
-
 def _bartlett_lags(n: Column) -> Column:
     return F.floor(F.lit(4.0) * F.pow(n / F.lit(100.0), F.lit(0.25))).cast("int")
 
@@ -50,7 +45,8 @@ def kpss_by_order(values: DataFrame, key: str = "series_id", order: str = "day",
     lags_needed = kpss_lag_bound(values, key) if max_lag is None else max_lag
     top = max(1, lags_needed)
     w = Window.partitionBy(key).orderBy(order)
-    base = values.select(key, order, F.col(value).alias("z0"))
+    # Every value becomes a row for each number of differences.
+    base = spread_series(values.select(key, order, F.col(value).alias("z0")), key, (max_d + 1) * values.count())
     for d in range(1, max_d + 1):
         base = base.withColumn(f"z{d}", F.col(f"z{d - 1}") - F.lag(f"z{d - 1}").over(w))
     stack = ", ".join(f"{d}, z{d}" for d in range(max_d + 1))
@@ -139,7 +135,7 @@ def fit_arima111(values: DataFrame, key: str = "series_id", order: str = "day",
     the likelihood has no upper bound; both leave the estimates null."""
     ship_package(values.sparkSession)
     rows = values.select(key, order, value)
-    return _spread(rows, key).groupBy(key).applyInPandas(_fit_arima111(key, order, value), FIT_SCHEMA)
+    return spread_series(rows, key, values.count()).groupBy(key).applyInPandas(_fit_arima111(key, order, value), FIT_SCHEMA)
 
 
 def forecast_arima111(fits: DataFrame, steps: DataFrame, key: str = "series_id") -> DataFrame:
@@ -192,7 +188,7 @@ def select_orders(values: DataFrame, orders: DataFrame, key: str = "series_id",
     """Stepwise ARIMA order search per series, one row per candidate tried."""
     ship_package(values.sparkSession)
     rows = values.select(key, order, value).join(orders.select(key, "d"), key)
-    return _spread(rows, key).groupBy(key).applyInPandas(_search(key, order, value), ORDER_SCHEMA)
+    return spread_series(rows, key, values.count()).groupBy(key).applyInPandas(_search(key, order, value), ORDER_SCHEMA)
 
 
 SUMMARY_SCHEMA = T.StructType([
@@ -282,7 +278,7 @@ def summarize_fits(values: DataFrame, chosen: DataFrame, key: str = "series_id",
     """Fit each series at its chosen order and report coefficients and diagnostics."""
     ship_package(values.sparkSession)
     rows = values.select(key, order, value).join(chosen.select(key, "p", "d", "q"), key)
-    return _spread(rows, key).groupBy(key).applyInPandas(_summaries(key, order, value), SUMMARY_SCHEMA)
+    return spread_series(rows, key, values.count()).groupBy(key).applyInPandas(_summaries(key, order, value), SUMMARY_SCHEMA)
 
 
 AUTO_SCHEMA = T.StructType([
@@ -319,7 +315,7 @@ def auto_arima_forecast(values: DataFrame, horizons: DataFrame, order: str = "da
     likelihood (a constant only when d = 0) and forecast ``horizon`` steps."""
     ship_package(values.sparkSession)
     rows = values.select("target", order, value).join(horizons.select("target", "horizon"), "target")
-    return _spread(rows, "target").groupBy("target").applyInPandas(_auto(order, value), AUTO_SCHEMA)
+    return spread_series(rows, "target", values.count()).groupBy("target").applyInPandas(_auto(order, value), AUTO_SCHEMA)
 
 
 __all__ = [

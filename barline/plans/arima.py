@@ -10,8 +10,8 @@ from barline.models import arima
 from barline.operators import calendar
 from barline.plans import panel as pj
 from barline.plans.calendar import last_train_dates
-from barline.plans.common import current, stock_ids
-from barline.session import checkpoint_root, source_store
+from barline.plans.common import bars, current, stock_ids
+from barline.session import checkpoint_root, source_store, spread_series
 from barline.sources.forecasts import store_run
 from barline.tables import read_if_present
 
@@ -24,7 +24,7 @@ def daily_train_closes(spark: SparkSession, root: str) -> DataFrame:
     Days before the first known close are removed.  Output
     ``(series_id, day, value)``.
     """
-    cur = current(spark, root, stock_ids(spark, root))
+    cur = spread_series(current(spark, root, stock_ids(spark, root)), "series_id", bars(spark, root).count())
     daily = calendar.resample_daily(cur, "close")
     last = last_train_dates(cur).select("series_id", "last_train_date")
     return daily.join(last, "series_id").where(

@@ -11,6 +11,7 @@ import pytest
 from barline.models import arima_kernel as K
 from barline.models import lstm_kernel as L
 from barline.models.linear import fit_ols, predict
+from barline.session import ROWS_PER_TASK, spread_series, task_slots
 
 
 def test_linear_recovers_exact_plane(spark):
@@ -118,6 +119,13 @@ def test_forecasts_of_random_walks_repeat_or_extend():
     assert np.allclose(K.integrate(np.array([5.0, 7.0]), np.zeros(3), 2), [9, 11, 13])
 
 
+def test_tasks_grow_with_the_rows_of_all_series(spark):
+    rows = spark.range(10).withColumnRenamed("id", "series_id")
+    assert spread_series(rows, "series_id", 10).rdd.getNumPartitions() == task_slots(spark)
+    many = 1000 * ROWS_PER_TASK
+    assert spread_series(rows, "series_id", many).rdd.getNumPartitions() == 1000
+
+
 def test_kpss_orders():
     rng = np.random.default_rng(3)
     e = rng.normal(size=600)
