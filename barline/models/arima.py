@@ -223,7 +223,7 @@ def _std_errors(x: np.ndarray, mu: float, phi, theta, mean: bool) -> np.ndarray:
     def ll(u):
         m = u[0] if mean else 0.0
         o = 1 if mean else 0
-        return K.arma_loglik(x - m, u[o:o + p], u[o + p:])[0]
+        return K.arma_fit_quality(x - m, u[o:o + p], u[o + p:])[0]
 
     h = 1e-4
     hess = np.empty((k, k))

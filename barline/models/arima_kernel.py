@@ -183,13 +183,14 @@ def _state_space(phi: np.ndarray, theta: np.ndarray):
     r = max(len(phi), len(theta) + 1)
     t = np.zeros((r, r))
     t[: len(phi), 0] = phi
-    t[: r - 1, 1:] = np.eye(r - 1)
+    t[range(r - 1), range(1, r)] = 1.0
     rr = np.zeros(r)
     rr[0] = 1.0
     rr[1: len(theta) + 1] = theta
     q = np.outer(rr, rr)
     try:
-        p0 = np.linalg.solve(np.eye(r * r) - np.kron(t, t), q.ravel()).reshape(r, r)
+        products = (t[:, None, :, None] * t[None, :, None, :]).reshape(r * r, r * r)
+        p0 = np.linalg.solve(np.eye(r * r) - products, q.ravel()).reshape(r, r)
     except np.linalg.LinAlgError:
         return None
     return t, q, p0
@@ -248,6 +249,75 @@ def arma_loglik(x: np.ndarray, phi: np.ndarray, theta: np.ndarray) -> tuple[floa
     return ll, sigma2, v_all / np.sqrt(f_all * sigma2)
 
 
+def _largest_root(coefs: np.ndarray) -> float:
+    """Size of the largest root of ``z^k - c1 z^(k-1) - ... - ck``."""
+    if len(coefs) > 2:
+        return np.max(np.abs(np.roots(np.r_[1.0, -coefs])))
+    half, last = (coefs[0] / 2.0, coefs[1]) if len(coefs) == 2 else (coefs[0] / 2.0, 0.0)
+    inside = half * half + last
+    return abs(half) + math.sqrt(inside) if inside >= 0 else math.sqrt(-last)
+
+
+def _undo_ma(rows: np.ndarray, theta: np.ndarray) -> np.ndarray | None:
+    """Each row divided by the polynomial ``1 + theta_1 B + ...`` in the lag ``B``; None if that is not invertible.
+
+    ``1 / p(B)`` equals ``p(-B) / (p(B) p(-B))``, whose denominator is a polynomial in
+    ``B^2``. Repeating this doubles the lags until they pass the end of the series, so
+    a few shifted sums replace a recursion over all values.
+    """
+    p, lag, n, q = [1.0, *theta.tolist()], 1, rows.shape[1], len(theta)
+    while lag < n and max(map(abs, p[1:]), default=0.0) > 1e-18:
+        if any(abs(c) > math.comb(q, j) * (1.0 + 1e-9) for j, c in enumerate(p)):
+            return None
+        turned = [-c if j % 2 else c for j, c in enumerate(p)]
+        out = rows.copy()
+        for j in range(1, min(q, (n - 1) // lag) + 1):
+            out[:, j * lag:] += turned[j] * rows[:, :-j * lag]
+        rows, lag = out, 2 * lag
+        p = [sum(p[i] * turned[2 * k - i] for i in range(max(0, 2 * k - q), min(q, 2 * k) + 1)) for k in range(q + 1)]
+    return rows
+
+
+def arma_fit_quality(x: np.ndarray, phi: np.ndarray, theta: np.ndarray) -> tuple[float, float]:
+    """Log-likelihood and innovation variance as in ``arma_loglik``, without a pass of the filter.
+
+    Given the first state, all innovations follow from the series. What the first value
+    leaves open of that state is integrated out.
+    """
+    phi, theta = np.asarray(phi, float), np.asarray(theta, float)
+    n, p = len(x), len(phi)
+    if p and _largest_root(phi) >= 1.0:
+        return -math.inf, math.nan
+    ss = _state_space(phi, theta)
+    if ss is None or not ss[2][0, 0] > 0:
+        return -math.inf, math.nan
+    cov = ss[2]
+    free = min(len(cov), n) - 1
+    after = x[1:].copy()
+    for i in range(1, min(p, n - 1) + 1):
+        after[i - 1:] -= phi[i - 1] * x[:n - i]
+    after[:free] -= cov[1:free + 1, 0] / cov[0, 0] * x[0]
+    pulse = np.zeros(n - 1)
+    pulse[:1] = 1.0
+    undone = _undo_ma(np.array([after, pulse]), theta)
+    if undone is None:
+        return arma_loglik(x, phi, theta)[:2]
+    e, pulse = undone
+    ssq, logf = x[0] ** 2 / cov[0, 0] + e @ e, math.log(cov[0, 0])
+    if free:
+        moved = np.zeros((free, n - 1))
+        for k in range(free):
+            moved[k, k:] = pulse[:n - 1 - k]
+        left = cov[1:free + 1, 1:free + 1] - np.outer(cov[1:free + 1, 0], cov[0, 1:free + 1]) / cov[0, 0]
+        spread = np.eye(free) + moved @ moved.T @ left
+        b = moved @ e
+        ssq -= b @ left @ np.linalg.solve(spread, b)
+        logf += np.linalg.slogdet(spread)[1]
+    if not ssq > 0:
+        return -math.inf, math.nan
+    return -0.5 * n * (LOG_2PI + math.log(ssq / n) + 1.0) - 0.5 * logf, ssq / n
+
+
 def _lagmat(x: np.ndarray, lags: int) -> np.ndarray:
     return np.column_stack([x[lags - j - 1: len(x) - j - 1] for j in range(lags)]) if lags else \
         np.empty((len(x) - lags, 0))
@@ -333,9 +403,9 @@ def fit_arma(x: np.ndarray, p: int, q: int, mean: bool, refine: bool = True, ite
 
     def neg(v):
         mu, ph, th = unpack(v)
-        if q and np.max(np.abs(np.roots(np.r_[1.0, np.asarray(th)]))) >= 1.0:
+        if q and _largest_root(-th) >= 1.0:
             return math.inf
-        ll = arma_loglik(x - mu, ph, th)[0]
+        ll = arma_fit_quality(x - mu, ph, th)[0]
         return -ll if np.isfinite(ll) else math.inf
 
     v0 = np.r_[[mu0] if mean else [], phi0, theta0]
@@ -443,7 +513,7 @@ def stepwise_orders(x: np.ndarray, mean: bool, max_p: int = 5, max_q: int = 5):
         if (p, q) not in seen:
             mu = float(np.mean(x)) if mean else 0.0
             ph, th = hannan_rissanen(x - mu, p, q)
-            ll = arma_loglik(x - mu, ph, th)[0]
+            ll = arma_fit_quality(x - mu, ph, th)[0]
             k = p + q + (1 if mean else 0) + 1
             seen[(p, q)] = -2.0 * ll + 2.0 * k if np.isfinite(ll) else math.inf
         return seen[(p, q)]

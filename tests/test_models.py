@@ -213,3 +213,28 @@ def test_general_arma_likelihood_equals_dense_gaussian(phi, theta):
     s2 = x @ np.linalg.solve(cov, x) / len(x)
     dense = -0.5 * len(x) * (math.log(2 * math.pi) + math.log(s2) + 1) - 0.5 * np.linalg.slogdet(cov)[1]
     assert math.isclose(K.arma_loglik(x, np.array(phi), np.array(theta))[0], dense, rel_tol=1e-10)
+
+
+@pytest.mark.parametrize("phi,theta", [([], []), ([0.5], []), ([], [0.999]), ([1.2, -0.4], [0.3]), ([0.3], [0.5, -0.2, 0.1])])
+@pytest.mark.parametrize("n", [3, 400])
+def test_likelihood_without_the_filter_equals_that_of_the_filter(phi, theta, n):
+    x = _arma(n, 0.6, 0.3, 4)
+    want = K.arma_loglik(x, np.array(phi), np.array(theta))[:2]
+    assert np.allclose(K.arma_fit_quality(x, np.array(phi), np.array(theta)), want, rtol=1e-10)
+
+
+def test_likelihood_outside_the_invertible_region_falls_back_to_the_filter():
+    x = _arma(200, 0.6, 0.3, 4)
+    want = K.arma_loglik(x, np.array([0.4]), np.array([1.3]))[0]
+    assert math.isclose(K.arma_fit_quality(x, np.array([0.4]), np.array([1.3]))[0], want, rel_tol=1e-12)
+
+
+def test_fitting_an_order_takes_less_than_fifty_filter_passes():
+    x = _arma(1500, 0.6, 0.3, 4)
+    start = time.process_time()
+    for _ in range(50):
+        K.arma_loglik(x, np.array([0.5, 0.1]), np.array([0.9, 0.05]))
+    passes = time.process_time() - start
+    start = time.process_time()
+    K.fit_arma(x, 2, 2, False)
+    assert time.process_time() - start < passes
