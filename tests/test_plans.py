@@ -50,6 +50,7 @@ def test_filters_and_columns_reach_the_scan(spark):
     assert "ReadSchema: struct<series_id:bigint,trade_date:date>" in text
 
 
-@pytest.mark.parametrize("job", [panel.pivot_indicator_panel, panel.panel_dates], ids=lambda j: j.__name__)
+@pytest.mark.parametrize("job", [panel.pivot_indicator_panel, panel.panel_dates, panel.assemble_feature_vectors, panel.expand_feature_vectors,
+                                 panel.labelled_panel, panel.processed_series], ids=lambda j: j.__name__)
 def test_indicator_rows_are_picked_where_they_are_read(spark, job):
     assert "SortMergeJoin" not in plan_text(job(spark, data_dir("sf0.001")))
