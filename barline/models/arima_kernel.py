@@ -78,19 +78,18 @@ class _Arma11Sums:
         spectrum = np.fft.rfft(x, 2 * n)
         lagged = np.fft.irfft(spectrum * spectrum.conj(), 2 * n)[1:n]
         self.n, self.first, self.squares = n, x[0], float(x @ x)
-        self.weighted = np.column_stack([np.r_[lagged, 0.0], x, x[::-1]])
+        # Powers are products of a low one, below ``step``, and a multiple of ``step``; each row has what one low power weighs.
+        self.step = math.isqrt(n - 1) + 1
+        weighted = np.zeros((self.step, self.step, 3))
+        weighted.reshape(-1, 3)[:n] = np.column_stack([np.r_[lagged, 0.0], x, x[::-1]])
+        self.weighted = weighted.swapaxes(0, 1).reshape(self.step, -1)
 
     def total(self, theta: np.ndarray, phi: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Sum of squared standardised innovations and their log variances; row ``i`` of ``phi`` goes with ``theta[i]``."""
         q = -theta
-        powers = np.ones((len(q), self.n))
-        done, factor = 1, q[:, None]
-        while done < self.n:
-            more = min(done, self.n - done)
-            np.multiply(powers[:, :more], factor, out=powers[:, done:done + more])
-            done, factor = done + more, factor * factor
-        cross, start, end = (powers @ self.weighted).T
-        last, rest = powers[:, -1], 1.0 - q * q
+        low, high = (np.vander(base, self.step, increasing=True) for base in (q, q ** self.step))
+        cross, start, end = np.einsum("ij,ijk->ki", high, (low @ self.weighted).reshape(len(q), self.step, 3))
+        last, rest = q ** (self.n - 1), 1.0 - q * q
         held = (self.squares + 2.0 * q * cross - end * end) / rest
         fade = q * (start - last * end) / rest
         weight = (q * q * (1.0 - last * last) / rest)[:, None]

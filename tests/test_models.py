@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import time
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -95,6 +96,16 @@ def test_arma11_sums_give_the_likelihood_of_the_filter(n):
     assert np.allclose(ssq, want_ssq, rtol=1e-6) and np.allclose(logf, want_logf, rtol=1e-6, atol=1e-6)
 
 
+def test_arma11_sums_hold_less_than_one_number_for_each_theta_and_value():
+    sums = K._Arma11Sums(np.random.default_rng(7).normal(size=20_000))
+    theta = np.linspace(-0.99, 0.99, 100)
+    tracemalloc.start()
+    sums.total(theta, theta[:, None])
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert most < 8 * len(theta) * 20_000 / 10
+
+
 def test_arma11_fit_takes_less_than_one_filter_pass_over_its_first_grid():
     x = np.random.default_rng(7).normal(size=1000)
     g = np.tanh(np.linspace(-9, 9, 101))
