@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from barline.models import arima
-from barline.operators import calendar
+from barline.operators import calendar, split
 from barline.plans import panel as pj
 from barline.plans.calendar import last_train_dates
 from barline.plans.common import bars, current, stock_ids
@@ -25,11 +25,9 @@ def daily_train_closes(spark: SparkSession, root: str) -> DataFrame:
     ``(series_id, day, value)``.
     """
     cur = spread_series(current(spark, root, stock_ids(spark, root)), "series_id", bars(spark, root).count())
-    daily = calendar.resample_daily(cur, "close")
-    last = last_train_dates(cur).select("series_id", "last_train_date")
-    return daily.join(last, "series_id").where(
-        (F.col("day") <= F.col("last_train_date")) & F.col("close").isNotNull()
-    ).select("series_id", "day", F.col("close").alias("value"))
+    train = split.time_split(cur.select("series_id", "trade_date", "close")).where(F.col("split") == "train")
+    return calendar.resample_daily(train, "close").where(F.col("close").isNotNull()).select(
+        "series_id", "day", F.col("close").alias("value"))
 
 
 def daily_train_table(spark: SparkSession, root: str) -> DataFrame:

@@ -60,6 +60,20 @@ def test_unchanged_series_are_not_fitted_again(spark):
     marked.where("false").write.mode("overwrite").parquet(path)
 
 
+def test_daily_train_closes_read_the_bars_once(spark, scratch_dir):
+    days = [f"2024-01-{d:02}" for d in (1, 2, 4, 8, 9, 10)]
+    closes = [None, 2.0, None, 5.0, 6.0, 7.0]
+    bars = spark.createDataFrame([(7, d, c, 1) for d, c in zip(days, closes)] + [(8, "2024-01-01", 3.0, 1)],
+                                 "series_id long, trade_date string, close double, load_id long")
+    bars.withColumn("trade_date", F.to_date("trade_date")).write.parquet(f"{scratch_dir}/daily_bars.parquet")
+    spark.createDataFrame([(7, "stock"), (8, "stock")], "series_id long, kind string").write.parquet(f"{scratch_dir}/instruments.parquet")
+    daily = arima.daily_train_closes(spark, scratch_dir)
+    # Four of six bars train; a series of one bar has none to train on.
+    assert sorted((r.series_id, r.day.day, r.value) for r in daily.collect()) == [(7, d, 2.0) for d in range(2, 8)] + [(7, 8, 5.0)]
+    plan = daily._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Relation [series_id#") == 2  # the bars and the catalog
+
+
 def test_stored_panels_join_without_a_shuffle(spark):
     folder = data_dir("sf0.001")
     merged = panel.merge_market_panel(spark, folder)
