@@ -249,3 +249,26 @@ def test_newer_copies_of_csv_files_replace_older_ones(spark, scratch_dir):
         assert sorted(map(tuple, landed.collect())) == want
     # One folder of rows for each landing that brought something.
     assert len([d for d in os.listdir(os.path.join(store, "rows")) if d.startswith("landing=")]) == 2
+
+
+def test_a_landing_computes_its_rows_once_and_stores_newer_files_only(spark, scratch_dir):
+    from pyspark.sql import types as T
+
+    from barline.sources.landing import land_files, read_landed
+    store, seen = os.path.join(scratch_dir, "store"), spark.sparkContext.accumulator(0)
+
+    def count(frames):
+        for frame in frames:
+            seen.add(len(frame))
+            yield frame
+
+    def land(*files):
+        rows = spark.createDataFrame(files, "file_name string, changed int")
+        land_files(spark, rows.mapInPandas(count, rows.schema), store, F.max("changed"))
+        return sorted(map(tuple, read_landed(spark, store, T.StructType.fromDDL("changed int"), T.IntegerType()).collect()))
+
+    assert land(("a", 2), ("a", 1), ("b", 2)) == [("a", 1), ("a", 2), ("b", 2)]
+    assert seen.value == 3
+    assert land(("a", 1), ("b", 3), ("c", None)) == [("a", 1), ("a", 2), ("b", 3), ("c", None)]
+    assert seen.value == 6
+    assert spark.read.parquet(os.path.join(store, "rows")).count() == 5
