next_session_forecast: merge the bars once for the fit and the forecasts

Symptom: The next-session forecast read the landed bars four times and merged them again for the fit, for the latest date and for the last bars.
Evidence: On 3.57 million landed bars it read 14.3 million rows in 28 scans, shuffled 515 MB and took 55 CPU seconds; half of the stages were repeats.
Fix: The features are written once and read back by the fit and the forecasts, and the indicators' returns come from the same merged bars as the stocks'. The written features are removed at the end.
Effect: at 1 GB of input CPU 1003 -> 744 s, shuffle 5.56 -> 4.13 GB, spill 0.00 -> 0.00 GB, read 4.12 -> 3.64 GB, longest task 19 -> 26 s, peak JVM execution memory of a task 369 -> 369 MB; at 6 GB of input CPU 4213 -> 2940 s, shuffle 34.66 -> 25.67 GB, spill 0.00 -> 0.00 GB, read 24.63 -> 21.80 GB, longest task 21 -> 24 s, peak JVM execution memory of a task 369 -> 369 MB; with hot keys, at 1 GB of input CPU 925 -> 675 s, shuffle 3.42 -> 3.47 GB, spill 0.00 -> 0.00 GB, read 4.08 -> 3.32 GB, longest task 18 -> 20 s, peak JVM execution memory of a task 369 -> 369 MB.

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -10,6 +12,7 @@ from barline.plans.common import current, instruments
 from barline.plans.panel import read_wide_export
 from barline.schemas import CORE_STOCK_IDS, INDICATOR_IDS
 from barline.session import source_store
+from barline.tables import remove_table
 
 PAST_RETURNS = [f"return_{i}" for i in range(5)]
 MARKET_RETURNS = [f"market_{i}" for i in INDICATOR_IDS]
@@ -30,12 +33,12 @@ def return_features(closes: DataFrame, stocks: DataFrame) -> DataFrame:
     own = returns.join(stocks, "series_id", "left_semi").withColumns(
         {f"return_{i}": F.lag("return_0", i).over(w) for i in range(1, 5)} | {
             "next_return": F.lead("return_0").over(w), "is_last": F.lead("trade_date").over(w).isNull()})
-    market = (returns.where(F.col("series_id").isin(INDICATOR_IDS)).groupBy("trade_date")
-              .pivot("series_id", INDICATOR_IDS).agg(F.first("return_0")))
+    # Every date of the closes, with the returns that indicators have there.
+    market = returns.groupBy("trade_date").agg(
+        *[F.max(F.when(F.col("series_id") == i, F.col("return_0"))).alias(str(i)) for i in INDICATOR_IDS])
     # One row per calendar date.
     so_far = Window.orderBy("trade_date").rowsBetween(Window.unboundedPreceding, 0)
-    known = (closes.select("trade_date").distinct().join(market, "trade_date", "left")
-             .select("trade_date", *[F.last(F.col(str(i)), ignorenulls=True).over(so_far).alias(f"market_{i}") for i in INDICATOR_IDS]))
+    known = market.select("trade_date", *[F.last(F.col(str(i)), ignorenulls=True).over(so_far).alias(f"market_{i}") for i in INDICATOR_IDS])
     return own.join(known, "trade_date")
 
 
@@ -57,9 +60,14 @@ def forecast_next(features: DataFrame) -> DataFrame:
 def next_session_forecast(spark: SparkSession, root: str) -> DataFrame:
     """Forecast the next close of every stock that is still listed on the latest bar date; written, replacing earlier ones."""
     stocks = instruments(spark, root, "series_id", "kind", "delisted_on").where("kind = 'stock'")
-    features = return_features(all_closes(spark, root), stocks)
-    latest = features.agg(F.max("trade_date").alias("latest"))  # one row
-    listed = stocks.crossJoin(F.broadcast(latest)).where("delisted_on is null or delisted_on > latest")
     path = source_store(spark, root, "forecasts", "next_session")
+    computed = return_features(all_closes(spark, root), stocks)
+    # The fit and the forecasts both need the features; the bars are merged once for them.
+    kept = f"{path}_features_{uuid.uuid4().hex}"
+    computed.write.parquet(kept)
+    features = spark.read.schema(computed.schema).parquet(kept)
+    latest = features.where("is_last").agg(F.max("trade_date").alias("latest"))  # one row
+    listed = stocks.crossJoin(F.broadcast(latest)).where("delisted_on is null or delisted_on > latest")
     forecast_next(features).join(listed.select("series_id"), "series_id", "left_semi").write.mode("overwrite").parquet(path)
+    remove_table(spark, kept)
     return spark.read.parquet(path)

@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import re
+
 import numpy as np
 import pandas as pd
+import pytest
 from frames import data_dir, spark_frame
 from pyspark.sql import functions as F
 
@@ -73,6 +77,41 @@ def test_next_session_matches_numpy(spark):
     assert np.allclose(got.prediction.reindex(last.index), want, rtol=1e-9) and (got.as_of.reindex(last.index) == last.trade_date).all()
 
 
+def test_next_session_merges_the_bars_once(spark, monkeypatch):
+    folder = data_dir("sf0.001")
+    computed, rows = spark.sparkContext.accumulator(0), []
+    features = next_session.return_features
+
+    def counted(closes, stocks):
+        def count(batches):
+            for batch in batches:
+                computed.add(batch.num_rows)
+                yield batch
+        rows.append(features(closes, stocks))
+        return rows[0].mapInArrow(count, rows[0].schema)
+
+    monkeypatch.setattr(next_session, "return_features", counted)
+    next_session.next_session_forecast(spark, folder).collect()
+    assert computed.value == len(rows[0].collect()) > 0
+    plan = rows[0]._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    assert len(re.findall(r"FileScan parquet \[[^\n]*loaded_at", plan)) == 1
+
+
+def test_return_features_of_gaps_and_first_bars(spark):
+    day = lambda n: dt.date(2024, 1, n)
+    index = INDICATOR_IDS[0]
+    closes = spark.createDataFrame([(1, day(1), 10.0), (1, day(3), 11.0), (1, day(4), 22.0), (2, day(5), 5.0), (9, day(2), 1.0),
+                                    (index, day(1), 4.0), (index, day(2), 5.0), (index, day(5), 10.0)],
+                                   "series_id long, trade_date date, close double")
+    found = next_session.return_features(closes, spark.createDataFrame([(1,), (1,), (2,), (None,)], "series_id long"))
+    got = {(r.series_id, r.trade_date.day): (r.return_0, r.return_1, r.next_return, r.is_last, r[f"market_{index}"], r[f"market_{INDICATOR_IDS[1]}"])
+           for r in found.collect()}
+    near = lambda x: pytest.approx(x) if isinstance(x, float) else x
+    want = {(1, 1): (None, None, 0.1, False, None, None), (1, 3): (0.1, None, 1.0, False, 0.25, None),
+            (1, 4): (1.0, 0.1, None, True, 0.25, None), (2, 5): (None, None, None, True, 1.0, None)}
+    assert got == {k: tuple(map(near, v)) for k, v in want.items()}
+
+
 def test_linear_models_match_numpy_and_unscale(spark):
     folder = data_dir("sf0.01")
     wide = wide_panel(spark, folder)
