@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -53,6 +53,18 @@ def _quartiles_of_all(values: DataFrame) -> DataFrame:
         F.col(f"_{int(x)}") + (x - int(x)) * (F.coalesce(f"_{int(x) + 1}", f"_{int(x)}") - F.col(f"_{int(x)}")) for x in at]).alias("_q"))
 
 
+def _quartiles_of_sorted(values: Column) -> Column:
+    """The interpolated quartiles of a sorted array; null if it is empty."""
+    last = F.size(values) - 1
+
+    def at(p: float) -> Column:
+        place = last * F.lit(p)
+        low, high = F.floor(place).cast("int"), F.ceil(place).cast("int")
+        below, above = F.get(values, low), F.get(values, high)
+        return F.when(below == above, below).otherwise((high - place) * below + (place - low) * above)
+    return F.when(last >= 0, F.array(*map(at, QUARTILES)))
+
+
 def describe(long: DataFrame, by: Sequence[str], value_col: str = "value") -> DataFrame:
     """Row count, missing count, count, mean, sample deviation, min, quartiles and max.
 
@@ -73,7 +85,9 @@ def describe(long: DataFrame, by: Sequence[str], value_col: str = "value") -> Da
         F.max(v).alias("max"),
     ]
     if by:
-        described = long.groupBy(*by).agg(*stats, F.percentile(v, QUARTILES).alias("_q"))
+        # A list takes 8 bytes a value when spilled or shuffled; percentile() keeps a count with each and takes several times that.
+        described = (long.groupBy(*by).agg(*stats, F.collect_list(v).alias("_values")).withColumn("_values", F.sort_array("_values"))
+                     .withColumn("_q", _quartiles_of_sorted(F.col("_values"))))
     else:
         whole = long.agg(*stats)
         described = whole.crossJoin(_quartiles_of_all(long.select(v.alias("v")).where("v is not null")))  # one row each

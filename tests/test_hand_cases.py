@@ -67,6 +67,17 @@ def test_quartiles_interpolate(spark):
     assert row["count"] == 4 and row["nulls"] == 0
 
 
+def test_group_quartiles_equal_the_exact_percentiles(spark):
+    groups = {1: [None, None], 2: [0.1], 3: [0.1, None, 0.1, 0.7], 4: [float("inf"), 1.0, float("inf"), -3.0], None: [5.0, 2.0, 2.0],
+              5: [i * i % 17 / 7 for i in range(90)]}
+    df = spark.createDataFrame([(k, v) for k, values in groups.items() for v in values], "series_id long, value double").repartition(5)
+    found = profile.describe(df, ["series_id"])
+    want = df.groupBy("series_id").agg(F.percentile("value", [0.25, 0.5, 0.75]).alias("q"))
+    assert {r.series_id: None if r.q1 is None else [r.q1, r.median, r.q3] for r in found.collect()} == {r.series_id: r.q for r in want.collect()}
+    # Tasks exchange the values alone, without a count for each.
+    assert "percentile" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_error_metrics(spark):
     pairs = spark.createDataFrame([(1, 1.0, 2.0), (1, 2.0, 3.0), (1, 3.0, 4.0), (1, 4.0, 7.0)],
                                   "g int, actual double, prediction double")
